@@ -22,3 +22,5 @@ SELECT file, line_no, pos, word,
        row_number() OVER (PARTITION BY word ORDER BY file, line_no, pos) AS count
 FROM ({TOKENS_SQL})
 """
+
+PER_TOKEN_TOTALS_SQL = f"SELECT word, unnest(range(1, count + 1)) AS count FROM ({WORD_COUNT_SQL})"
