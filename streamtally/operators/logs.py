@@ -27,8 +27,9 @@ def parse_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
     parsed = _with_groups(lines).where(F.col("_time_text") != "")
     if strict:
         parsed = parsed.where(valid_time_text(F.col("_time_text")))
+    keys = [c for c in ("file", "line_no") if c in lines.columns]
     return parsed.select(
-        "file", "line_no",
+        *keys,
         lenient_epoch_ms(F.col("_time_text")).alias("ts_ms"),
         request_group(v, 2).alias("method"),
         request_group(v, 3).alias("path"),

@@ -124,27 +124,38 @@ def late_click_writer(root: str, size_ms: int = 10_000, slide_ms: int = 5_000):
     With a zero-delay watermark, micro-batch k judges lateness against the largest event
     time of batches up to k-2 (the watermark in force when the previous batch ran). A click
     of batch k misses each of its windows whose end is at or before that time. Each batch
-    also logs the largest time seen so far, for the batches after it."""
+    logs the largest click time seen so far (one number per batch) for the batches after
+    it; the log is read back only when the query restarts."""
     marks_root, dropped_root = f"{root}/marks", f"{root}/dropped"
     per_click = size_ms // slide_ms
+    known: dict[int, int | None] = {}
+
+    def mark(spark, batch_id: int) -> int | None:
+        if batch_id < 0:
+            return None
+        if batch_id not in known:
+            for r in read_batches(spark, marks_root, _MARK_SCHEMA).collect():
+                known[r["batch_id"]] = r["max_time"]
+        return known.get(batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         clicks = batch.where(F.col("url").isNotNull())
-        marks = read_batches(spark, marks_root, _MARK_SCHEMA)
-        judged_by = marks.where(F.col("batch_id") <= batch_id - 2).select(F.max("max_time")).scalar()
-        last = F.floor(F.col("time") / slide_ms).cast("long") * slide_ms
-        windows = clicks.select(
-            "user", "url", "time", "received_at",
-            F.explode(F.sequence(F.lit(0), F.lit(per_click - 1))).alias("_i"),
-        ).withColumn("window_start", last - F.col("_i") * slide_ms).withColumn(
-            "window_end", F.col("window_start") + size_ms
-        )
-        dropped = windows.where(F.col("window_end") <= judged_by).select(*_DROPPED_COLUMNS)
-        write_batch(dropped, dropped_root, batch_id)
-        seen = marks.where(F.col("batch_id") < batch_id).select(F.max("max_time").alias("m")).scalar()
-        mark = clicks.agg(F.greatest(F.max("time"), seen).alias("max_time"))
-        write_batch(mark, marks_root, batch_id)
+        judged_by = mark(spark, batch_id - 2)
+        if judged_by is not None:
+            last = F.floor(F.col("time") / slide_ms).cast("long") * slide_ms
+            windows = clicks.select(
+                "user", "url", "time", "received_at",
+                F.explode(F.sequence(F.lit(0), F.lit(per_click - 1))).alias("_i"),
+            ).withColumn("window_start", last - F.col("_i") * slide_ms).withColumn(
+                "window_end", F.col("window_start") + size_ms
+            )
+            dropped = windows.where(F.col("window_end") <= F.lit(judged_by)).select(*_DROPPED_COLUMNS)
+            write_batch(dropped, dropped_root, batch_id)
+        batch_max = clicks.agg(F.max("time")).first()[0]
+        seen = [v for v in (mark(spark, batch_id - 1), batch_max) if v is not None]
+        known[batch_id] = max(seen) if seen else None
+        write_batch(spark.createDataFrame([(known[batch_id],)], _MARK_SCHEMA), marks_root, batch_id)
 
     return write
 
