@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -23,11 +24,11 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) if v.utcoffset() is None else (v - v.utcoffset()).replace(tzinfo=None)
+        return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     return v
 
 
@@ -40,8 +41,8 @@ def spark_rows(df, columns: list[str]):
 
 
 def sql_rows(con, sql: str, columns: list[str]):
-    rel = con.sql(sql)
-    return [tuple(r) for r in con.sql(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})").fetchall()] if rel is not None else []
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return [tuple(r) for r in con.sql(f"SELECT {cols} FROM ({sql})").fetchall()]
 
 
 def diff(spark_df, con, sql: str, limit: int = 5) -> tuple[int, int, list, list]:
