@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.workspace import checkpointed
+
 
 def _misra_gries(item: str, k: int):
     """Per-partition Misra-Gries summary with ``k`` counters.
@@ -47,7 +49,9 @@ def frequent_items(df: DataFrame, item: str, support: float = 0.001) -> DataFram
     k = math.ceil(2.0 / support)
     schema = T.StructType([T.StructField(item, df.schema[item].dataType), T.StructField("estimate", T.LongType())])
     summaries = df.select(item).mapInPandas(_misra_gries(item, k), schema)
-    merged = summaries.groupBy(item).agg(F.sum("estimate").alias("estimate"))
+    # At most k + 1 rows per task: checkpointed, so the total and the filter below read the
+    # same small table instead of running the input pipeline twice.
+    merged = checkpointed(summaries.groupBy(item).agg(F.sum("estimate").alias("estimate")))
     total = merged.where(F.col(item).isNull()).select(F.sum("estimate")).scalar()
     return merged.where(F.col(item).isNotNull() & (F.col("estimate") * 2 >= total * F.lit(support)))
 

@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.operators.logs import parse_requests
 from streamtally.operators.words import tokenize, word_count
 from streamtally.plans.logs import page_views
-from streamtally.sinks import write_table
+from streamtally.sinks import read_version, write_version
 from streamtally.sources.files import read_text_folder, stream_text_folder
 from streamtally.streaming import jobs as J
 from streamtally.streaming.runner import run_to_end, start, state_partitions
@@ -32,48 +31,28 @@ WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 def page_views_job(spark: SparkSession, log_dir: str, output_table: str,
                    size: str = "10 seconds", slide: str | None = "5 seconds") -> None:
     """Reads every log file under ``log_dir`` as lines and writes requests per method and
-    window to ``output_table`` (replacing an earlier run)."""
+    window as a new snapshot of the versioned table ``output_table``, replacing the
+    earlier run's snapshot for readers (``read_version``)."""
     requests = parse_requests(read_text_folder(spark, log_dir))
-    write_table(page_views(requests, size, slide), output_table)
+    write_version(page_views(requests, size, slide), output_table)
 
 
 def word_count_job(spark: SparkSession, text_dir: str, output_table: str) -> None:
-    """Reads every text file under ``text_dir`` and writes ``word, count`` to
-    ``output_table``, replacing an earlier run."""
-    write_table(word_count(tokenize(read_text_folder(spark, text_dir))), output_table)
+    """Reads every text file under ``text_dir`` and writes ``word, count`` as a new snapshot
+    of the versioned table ``output_table``, replacing the earlier run's for readers."""
+    write_version(word_count(tokenize(read_text_folder(spark, text_dir))), output_table)
 
 
 # ---------------------------------------------------------------- incremental totals
 #
-# Layout of a totals table folder:
-#   versions/<id>/   one complete snapshot of the totals per successful run
-#   files/           the file stream's own log of input files already counted
-#   CURRENT          the id of the committed snapshot, replaced in one rename
-#
-# A run that fails before the rename leaves CURRENT, and so the table, unchanged; the
-# stream's checkpoint has not committed the batch either, so the next run recounts it.
-
-def _current_version(table_dir: str) -> str | None:
-    path = os.path.join(table_dir, "CURRENT")
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as f:
-        return f.read().strip() or None
-
-
-def _commit_version(table_dir: str, version: str) -> None:
-    tmp = os.path.join(table_dir, f".CURRENT.{uuid.uuid4().hex}")
-    with open(tmp, "w", encoding="utf-8") as f:
-        f.write(version)
-    os.replace(tmp, os.path.join(table_dir, "CURRENT"))
-
+# The totals folder is a versioned table (see ``streamtally.sinks``) plus ``files/``, the
+# file stream's own log of input files already counted. A run that fails before its commit
+# leaves the committed totals unchanged; the stream's checkpoint has not committed the batch
+# either, so the next run counts those files again, once.
 
 def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed word totals of a table kept by ``word_count_merge``."""
-    version = _current_version(table_dir)
-    if version is None:
-        return spark.createDataFrame([], WORD_TOTALS)
-    return spark.read.schema(WORD_TOTALS).parquet(os.path.join(table_dir, "versions", version))
+    return read_version(spark, table_dir, WORD_TOTALS)
 
 
 def merge_counts(totals: DataFrame, increments: DataFrame) -> DataFrame:
@@ -92,10 +71,8 @@ def word_count_merge(spark: SparkSession, text_dir: str, table_dir: str) -> None
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         increments = word_count(tokenize(batch))
-        version = f"{batch_id:012d}"
         merged = merge_counts(read_word_totals(spark, table_dir), increments)
-        write_table(merged, os.path.join(table_dir, "versions", version))
-        _commit_version(table_dir, version)
+        write_version(merged, table_dir, f"{batch_id:012d}")
 
     lines = stream_text_folder(spark, text_dir)
     q = start(lines.writeStream.foreachBatch(merge_batch), os.path.join(table_dir, "files"))

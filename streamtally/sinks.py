@@ -2,23 +2,66 @@
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.render import url_view_count_line
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Parquet table at ``path``; ``overwrite`` replaces an earlier run as one job commit."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def export_text(lines: DataFrame, path: str) -> None:
+    """UTF-8 text files, one ``value`` per line, in the new folder ``path`` (an existing
+    folder is an error, never overwritten)."""
+    lines.select("value").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-def export_text(lines: DataFrame, path: str) -> None:
-    """UTF-8 text files, one ``value`` per line, under ``path``."""
-    lines.select("value").write.mode("overwrite").option("lineSep", "\n").text(path)
+# A versioned table folder holds one complete snapshot per run under versions/<id> and a
+# CURRENT file naming the committed one, replaced by a single rename. Readers see the old
+# snapshot until the new one is complete; nothing is deleted, so a caller's folder never
+# loses data it had.
+
+def _version_pointer(table_dir: str) -> str:
+    return os.path.join(table_dir, "CURRENT")
+
+
+def current_version(table_dir: str) -> str | None:
+    """Id of the committed snapshot of a versioned table, or None before the first commit."""
+    path = _version_pointer(table_dir)
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as f:
+        return f.read().strip() or None
+
+
+def commit_version(table_dir: str, version: str) -> None:
+    os.makedirs(table_dir, exist_ok=True)
+    tmp = os.path.join(table_dir, f".CURRENT.{uuid.uuid4().hex}")
+    with open(tmp, "w", encoding="utf-8") as f:
+        f.write(version)
+    os.replace(tmp, _version_pointer(table_dir))
+
+
+def write_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
+    """Writes ``df`` as a new snapshot of the versioned table at ``table_dir`` and commits
+    it; returns the version id. A failed write leaves the committed snapshot in place."""
+    vid = version or f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("overwrite").parquet(os.path.join(table_dir, "versions", vid))
+    commit_version(table_dir, vid)
+    return vid
+
+
+def read_version(spark, table_dir: str, schema=None) -> DataFrame:
+    """The committed snapshot of a versioned table (empty with ``schema`` before any)."""
+    vid = current_version(table_dir)
+    if vid is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed snapshot in {table_dir}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(os.path.join(table_dir, "versions", vid))
 
 
 def url_view_lines(counts: DataFrame) -> DataFrame:

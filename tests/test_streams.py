@@ -4,6 +4,7 @@ import time
 
 
 from streamtally.plans import jobs
+from streamtally.sinks import current_version, read_version
 from streamtally.sources.tables import stream_table
 from streamtally.streaming import jobs as J
 from streamtally.streaming.late import count_with_late_drops, read_late_clicks, record_late_clicks
@@ -132,5 +133,9 @@ def test_word_count_job_replaces_earlier_run(spark, workdir):
     with open(os.path.join(land, "x.txt"), "w") as f:
         f.write("x y x\n")
     jobs.word_count_job(spark, land, out)
+    first = current_version(out)
+    with open(os.path.join(land, "x.txt"), "a") as f:
+        f.write("y\n")
     jobs.word_count_job(spark, land, out)
-    assert sorted((r.word, r["count"]) for r in spark.read.parquet(out).collect()) == [("x", 2), ("y", 1)]
+    assert current_version(out) != first
+    assert sorted((r.word, r["count"]) for r in read_version(spark, out).collect()) == [("x", 2), ("y", 2)]
