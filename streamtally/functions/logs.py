@@ -42,6 +42,29 @@ def request_group(value: Column, idx: int) -> Column:
     return F.regexp_extract(value, REQUEST_PATTERN, idx)
 
 
+# One regex pass yields all three groups: the line, behind a NUL, is rewritten to
+# "time NUL method NUL path" when it holds a request. The lazy prefix makes the match start
+# at the leftmost position, exactly as find() does, and the trailing part always matches,
+# so the groups are those of find(). A line that holds no request comes back unchanged,
+# still starting with the NUL, which a rewritten line never does (it starts with a digit).
+_SEP = "\u0000"
+_PACK_PATTERN = "^(?s:.*?)" + REQUEST_PATTERN + "(?s:.*)$"
+
+
+def packed_request(value: Column) -> Column:
+    """``time NUL method NUL path`` for a request line; the line behind a NUL otherwise."""
+    return F.regexp_replace(F.concat(F.lit(_SEP), value), _PACK_PATTERN, "$1" + _SEP + "$2" + _SEP + "$3")
+
+
+def is_packed_request(packed: Column) -> Column:
+    return ~packed.startswith(_SEP)
+
+
+def unpack_request(packed: Column) -> Column:
+    """``array(time text, method, path)`` of a packed request (the path may hold a NUL)."""
+    return F.split(packed, _SEP, 3)
+
+
 def has_marker(value: Column) -> Column:
     """The line carries ``get url ->`` or ``post url ->`` (case-sensitive, anywhere)."""
     return value.contains(MARKER_TEXTS[0]) | value.contains(MARKER_TEXTS[1])

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.logs import (
-    has_marker, lenient_epoch_ms, may_be_request, request_group, valid_time_text,
+    has_marker, is_packed_request, lenient_epoch_ms, may_be_request, packed_request,
+    unpack_request, valid_time_text,
 )
 
 
-def _with_groups(lines: DataFrame) -> DataFrame:
+def _packed(lines: DataFrame) -> Column:
     v = F.col("value")
-    return lines.withColumn(
-        "_time_text", F.when(may_be_request(v), request_group(v, 1)).otherwise(F.lit(""))
-    )
+    return F.when(may_be_request(v), packed_request(v)).otherwise(F.concat(F.lit("\u0000"), v))
 
 
 def parse_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -22,23 +21,26 @@ def parse_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     Lenient by default: an impossible time rolls over (month 13 is next January).
     ``strict=True`` drops lines whose time names no real date or clock time instead.
-    The text is projected away before any shuffle, so long lines never travel."""
-    v = F.col("value")
-    parsed = _with_groups(lines).where(F.col("_time_text") != "")
-    if strict:
-        parsed = parsed.where(valid_time_text(F.col("_time_text")))
+    Each line goes through the regex once: the request, if any, is generated as a
+    one-element array, so no filter re-evaluates the pattern. The text is projected away
+    before any shuffle, so long lines never travel."""
     keys = [c for c in ("file", "line_no") if c in lines.columns]
-    return parsed.select(
+    packed = lines.select(*keys, _packed(lines).alias("_p"))
+    req = F.when(is_packed_request(F.col("_p")), F.array(unpack_request(F.col("_p"))))
+    parts = packed.select(*keys, F.explode(req).alias("_g"))
+    if strict:
+        parts = parts.where(valid_time_text(F.col("_g")[0]))
+    return parts.select(
         *keys,
-        lenient_epoch_ms(F.col("_time_text")).alias("ts_ms"),
-        request_group(v, 2).alias("method"),
-        request_group(v, 3).alias("path"),
+        lenient_epoch_ms(F.col("_g")[0]).alias("ts_ms"),
+        F.col("_g")[1].alias("method"),
+        F.col("_g")[2].alias("path"),
     )
 
 
 def unparsed_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not requests, unchanged (``file, line_no, value``)."""
-    return _with_groups(lines).where(F.col("_time_text") == "").select("file", "line_no", "value")
+    return lines.where(~is_packed_request(_packed(lines))).select("file", "line_no", "value")
 
 
 def marker_lines(lines: DataFrame) -> DataFrame:

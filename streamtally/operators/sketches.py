@@ -56,11 +56,12 @@ def frequent_items(df: DataFrame, item: str, support: float = 0.001) -> DataFram
     return merged.where(F.col(item).isNotNull() & (F.col("estimate") * 2 >= total * F.lit(support)))
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:
-    """One row, ``distinct_<column>s``: HyperLogLog++ estimate of the distinct values,
-    relative standard deviation ``rsd``. Registers are merged map-side, so only one sketch
-    per task is shuffled."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(f"distinct_{column}s"))
+def approx_distinct(df: DataFrame, column: str, lg_k: int = 16) -> DataFrame:
+    """One row, ``distinct_<column>s``: HLL sketch estimate of the distinct values.
+
+    lg_k=16 gives about 0.4 % relative standard error (a 3 % bound is over seven standard
+    errors). Each task builds one sketch and only the sketches are merged."""
+    return df.agg(distinct_sketch_estimate(column, lg_k).alias(f"distinct_{column}s"))
 
 
 def distinct_sketch_estimate(column: str, lg_k: int = 12) -> F.Column:

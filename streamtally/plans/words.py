@@ -47,5 +47,5 @@ def top_words_approx(spark: SparkSession, folder: str, support: float = 0.001) -
 
 
 def distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, 0.5 % standard error)."""
+    """Estimated number of distinct words (HLL sketch, about 0.4 % standard error)."""
     return approx_distinct(tokens(spark, folder), "word")
