@@ -179,12 +179,16 @@ _PER_RECORD_STATE = T.StructType([T.StructField("count", T.LongType())])
 
 
 def _token_numberer():
-    # Built in a factory so that the function ships to Python workers by value.
+    # Built in a factory so that the function ships to Python workers by value. Output is
+    # yielded per input batch, so a very common word never builds one huge frame.
     def number(key, batches, state):
         seen = state.get[0] if state.exists else 0
-        n = sum(len(b) for b in batches)
-        state.update((seen + n,))
-        yield pd.DataFrame({"word": [key[0]] * n, "count": range(seen + 1, seen + n + 1)})
+        for b in batches:
+            n = len(b)
+            if n:
+                yield pd.DataFrame({"word": [key[0]] * n, "count": range(seen + 1, seen + n + 1)})
+                seen += n
+        state.update((seen,))
     return number
 
 
@@ -219,6 +223,19 @@ def screen_writer(result_root: str, quarantine_root: str, label: str = RESULT_LA
     return write
 
 
+def start_topic_screen(spark, bootstrap_servers: str, topic: str, group_id: str, result_root: str,
+                       quarantine_root: str, checkpoint: str, label: str = RESULT_LABEL):
+    """Starts the live screen of a Kafka topic. Without a checkpoint it joins the topic at
+    its latest offsets and follows new messages; with one it resumes where it stopped. Hot
+    messages go, labelled, to ``result_root``, rejects to ``quarantine_root``."""
+    from streamtally.sources.kafka import read_kafka
+    from streamtally.streaming.runner import start
+
+    records = read_kafka(spark, bootstrap_servers, topic, group_id, starting_offsets="latest")
+    writer = screen_writer(result_root, quarantine_root, label)
+    return start(records.writeStream.foreachBatch(writer), checkpoint, available_now=False)
+
+
 def metrics_writer(table_root: str, quarantine_root: str):
     """``foreachBatch`` function: every message's volume and cap to the table, messages that
     are not one JSON object (or have no value) also to the quarantine table."""
