@@ -91,7 +91,7 @@ def url_views_export(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Writes the URL window counts as UTF-8 ``UrlViewCount{...}`` text lines to ``out_dir``
     (by default a fresh folder under the session's shared work folder) and returns the
     lines read back from the written files."""
-    target = out_dir or new_work_dir(spark, "url_views_export")
+    target = out_dir or f"{new_work_dir(spark, 'url_views_export')}/lines"
     export_text(url_view_lines(url_views(spark, folder)), target)
     return spark.read.option("lineSep", "\n").text(target)
 
