@@ -139,3 +139,31 @@ def test_word_count_job_replaces_earlier_run(spark, workdir):
     jobs.word_count_job(spark, land, out)
     assert current_version(out) != first
     assert sorted((r.word, r["count"]) for r in read_version(spark, out).collect()) == [("x", 2), ("y", 2)]
+
+
+def test_request_stream_writes_each_line_once_across_restarts(spark, workdir):
+    src, sink, ck = (os.path.join(workdir, n) for n in ("in", "out", "ck"))
+    line = "2024-03-01 10:00:01.500 [exec-1] INFO app - get /home -> 200"
+    _land(spark, src, [[("f", 0, line), ("f", 1, "noise")]], LINE_SCHEMA)
+    run_available(J.request_stream(stream_table(spark, src, 1)), parquet_append(sink), ck, 2)
+    # The same line is delivered again after a restart, next to a new one.
+    _land(spark, src, [[("f", 0, line), ("f", 2, line.replace("get", "post"))]], LINE_SCHEMA)
+    run_available(J.request_stream(stream_table(spark, src, 1)), parquet_append(sink), ck, 2)
+    got = sorted((r.line_no, r.method) for r in spark.read.parquet(sink).collect())
+    assert got == [(0, "get"), (2, "post")]
+
+
+def test_ranked_windows_are_written_once_across_restarts(spark, workdir):
+    src, out, ck = (os.path.join(workdir, n) for n in ("in", "out", "ck"))
+    _land(spark, src, [_clicks([("a", 1000), ("b", 2000), ("b", 3000)])], CLICK_SCHEMA)
+    writer = J.rank_writer(out, 2)
+    def stream():
+        return J.closed_url_views(stream_table(spark, src, 1))
+
+    run_available(stream(), lambda w: w.outputMode("append").foreachBatch(writer), ck, 2)
+    _land(spark, src, [_clicks([("c", 12000)])], CLICK_SCHEMA)
+    run_available(stream(), lambda w: w.outputMode("append").foreachBatch(writer), ck, 2)
+    from streamtally.plans.streams import _TOP
+    rows = read_batches(spark, out, _TOP).collect()
+    got = sorted((r.window_start, r["rank"], r.url, r["count"]) for r in rows)
+    assert got == [(-5000, 1, "b", 2), (-5000, 2, "a", 1), (0, 1, "b", 2), (0, 2, "a", 1)]
