@@ -37,11 +37,6 @@ def may_be_request(value: Column) -> Column:
     return cond & (value.contains(_METHOD_TEXTS[0]) | value.contains(_METHOD_TEXTS[1]))
 
 
-def request_group(value: Column, idx: int) -> Column:
-    """Group ``idx`` of the request pattern, or ``''`` when the line is not a request."""
-    return F.regexp_extract(value, REQUEST_PATTERN, idx)
-
-
 # One regex pass yields all three groups: the line, behind a NUL, is rewritten to
 # "time NUL method NUL path" when it holds a request. The lazy prefix makes the match start
 # at the leftmost position, exactly as find() does, and the trailing part always matches,

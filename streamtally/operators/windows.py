@@ -15,7 +15,6 @@ def windowed_count(
     size: str = "10 seconds",
     slide: str | None = "5 seconds",
     extra: list[Column] | None = None,
-    keep_window: bool = False,
 ) -> DataFrame:
     """Rows per key and event-time window, with the window bounds in epoch ms.
 
@@ -23,9 +22,8 @@ def windowed_count(
     ``s <= ts < s+size``. The count is a partial-then-final hash aggregate, so a hot key is
     combined map-side before the shuffle. On a watermarked stream the same plan becomes a
     stateful aggregation that emits each window when the watermark closes it.
-    ``keep_window`` keeps the ``window`` struct for a later stateful stage on a stream.
     """
     aggs = [F.count(F.lit(1)).alias("count")] + (extra or [])
     counted = df.groupBy(time_window(ts, size, slide).alias("window"), *keys).agg(*aggs)
     measures = [c for c in counted.columns if c not in keys and c != "window"]
-    return counted.select(*keys, *measures, *bounds_ms("window"), *(["window"] if keep_window else []))
+    return counted.select(*keys, *measures, *bounds_ms("window"))

@@ -60,6 +60,7 @@ def upsert_writer(root: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
 
 
 def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], target: str) -> None:
-    """Write the current state of an upsert log as one snapshot table at ``target``."""
-    read_upserts(spark, root, schema, keys).write.mode("overwrite").parquet(target)
+    """Write the current state of an upsert log as one snapshot table at the new folder
+    ``target``."""
+    read_upserts(spark, root, schema, keys).write.mode("errorifexists").parquet(target)
 

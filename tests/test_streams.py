@@ -167,3 +167,15 @@ def test_ranked_windows_are_written_once_across_restarts(spark, workdir):
     rows = read_batches(spark, out, _TOP).collect()
     got = sorted((r.window_start, r["rank"], r.url, r["count"]) for r in rows)
     assert got == [(-5000, 1, "b", 2), (-5000, 2, "a", 1), (0, 1, "b", 2), (0, 2, "a", 1)]
+
+
+def test_upsert_log_compaction_keeps_latest(spark, workdir):
+    from streamtally.streaming.tables import compact_upserts, write_batch
+    schema = _COUNT("word")
+    log = os.path.join(workdir, "log")
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, 0)
+    write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)
+    write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)  # a replayed batch replaces itself
+    snap = os.path.join(workdir, "snapshot")
+    compact_upserts(spark, log, schema, ["word"], snap)
+    assert sorted(tuple(r) for r in spark.read.parquet(snap).collect()) == [("a", 3), ("b", 1)]
