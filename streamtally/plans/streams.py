@@ -134,9 +134,10 @@ def running_word_count_per_record_stream(spark: SparkSession, folder: str,
     """One row per token with its word's running total, numbered across micro-batches."""
     p = job_paths(spark, "running_word_count_per_record_stream")
     lines = _table_stream(spark, folder, "text_lines", max_files_per_trigger)
-    stream = J.per_token_totals(J.line_tokens(lines))
-    run_available(stream, parquet_append(p.table()), p.checkpoint, _parts(spark, partitions))
-    return spark.read.schema(_COUNT("word")).parquet(p.table())
+    writer = J.per_token_writer(p.table(), p.table("totals"))
+    run_available(J.line_tokens(lines).select("word"), lambda w: w.outputMode("append").foreachBatch(writer),
+                  p.checkpoint, _parts(spark, partitions))
+    return read_batches(spark, p.table(), _COUNT("word")).drop("batch_id")
 
 
 def message_tap_stream(spark: SparkSession, folder: str,

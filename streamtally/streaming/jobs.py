@@ -6,18 +6,17 @@ Each job is a transform of a streaming DataFrame plus the writer that fits its o
 * per-window rankings run in ``foreachBatch`` over the windows a micro-batch closed, which
   are complete by construction (append mode emits each window once, when the watermark
   passes its end), so ranking there is exact and bounded by the closed windows;
-* running totals run in update mode into upsert logs.
+* running totals run in update mode into upsert logs; per-token numbering keeps its
+  per-word totals as snapshot tables keyed by micro-batch.
 
 Every writer is exactly-once across restarts from the same checkpoint.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamtally.functions.windows import event_time
 from streamtally.operators.feeds import HOT, REJECTED, screen
@@ -174,30 +173,53 @@ def word_totals(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-_PER_RECORD_OUT = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-_PER_RECORD_STATE = T.StructType([T.StructField("count", T.LongType())])
+_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("total", T.LongType())])
+_NUMBERS_PER_TASK_ROW = 1_000_000
 
 
-def _token_numberer():
-    # Built in a factory so that the function ships to Python workers by value. Output is
-    # yielded per input batch, so a very common word never builds one huge frame.
-    def number(key, batches, state):
-        seen = state.get[0] if state.exists else 0
-        for b in batches:
-            n = len(b)
-            if n:
-                yield pd.DataFrame({"word": [key[0]] * n, "count": range(seen + 1, seen + n + 1)})
-                seen += n
-        state.update((seen,))
-    return number
+def per_token_writer(out_root: str, totals_root: str, chunk: int = _NUMBERS_PER_TASK_ROW):
+    """``foreachBatch`` function numbering every token of a micro-batch with its word's
+    running total: a word with ``n`` tokens in the batch and ``t`` before it gets the
+    numbers ``t+1 .. t+n``.
 
+    The per-word totals are the query's state, kept as one snapshot per micro-batch under
+    ``totals_root/versions/<batch id>``; batch k reads snapshot k-1, so a replayed batch
+    numbers exactly as its first attempt did and replaces what that attempt wrote. A word's
+    numbers are cut into ranges of at most ``chunk`` and the ranges are spread over tasks
+    before they are expanded, so a word holding a large share of the tokens is numbered in
+    parallel."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        prev_path = f"{totals_root}/versions/{batch_id - 1:012d}"
+        prev = (spark.read.schema(_TOTALS).parquet(prev_path) if batch_id > 0 and _exists(spark, prev_path)
+                else spark.createDataFrame([], _TOTALS))
+        known = counts.join(prev, "word", "left").select(
+            "word", "n", F.coalesce("total", F.lit(0)).alias("before")
+        ).persist()
+        try:
+            ranges = known.select(
+                "word", "n", "before",
+                F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk).cast("long"))).alias("c"),
+            ).repartition("word", "c")
+            first = F.col("before") + F.col("c") * chunk + 1
+            last = F.least(F.col("before") + (F.col("c") + 1) * chunk, F.col("before") + F.col("n"))
+            numbers = ranges.select("word", F.explode(F.sequence(first, last)).alias("count"))
+            write_batch(numbers, out_root, batch_id)
+            totals = prev.join(known.select("word", "n"), "word", "full_outer").select(
+                "word", (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total")
+            )
+            totals.write.mode("overwrite").parquet(f"{totals_root}/versions/{batch_id:012d}")
+        finally:
+            known.unpersist()
 
-def per_token_totals(tokens: DataFrame) -> DataFrame:
-    """One row per token with its word's running total, 1, 2, 3, ... across micro-batches.
-    The per-word total is kept in the query's state store."""
-    return tokens.select("word").groupBy("word").applyInPandasWithState(
-        _token_numberer(), _PER_RECORD_OUT, _PER_RECORD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return write
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 # ---------------------------------------------------------------- token topic

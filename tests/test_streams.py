@@ -83,10 +83,27 @@ def test_running_totals_update_and_per_record(spark, workdir):
     assert latest == [("a", 3), ("b", 1)]
 
     out = os.path.join(workdir, "per_record")
-    per = J.per_token_totals(J.line_tokens(stream_table(spark, src, 1)))
-    run_available(per, parquet_append(out), os.path.join(workdir, "ck2"), 2)
-    got = sorted((r.word, r["count"]) for r in spark.read.parquet(out).collect())
-    assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    writer = J.per_token_writer(out, os.path.join(workdir, "totals"), chunk=2)
+    per = J.line_tokens(stream_table(spark, src, 1)).select("word")
+    run_available(per, lambda w: w.foreachBatch(writer), os.path.join(workdir, "ck2"), 2)
+    got = sorted((r.batch_id, r.word, r["count"]) for r in read_batches(spark, out, _COUNT("word")).collect())
+    assert got == [(0, "a", 1), (0, "a", 2), (0, "b", 1), (1, "a", 3)]
+
+
+def test_per_token_numbers_split_a_hot_word(spark, workdir):
+    src = os.path.join(workdir, "in")
+    hot = " ".join(["w"] * 50 + ["x"] * 3)
+    _land(spark, src, [[("f", i, hot) for i in range(4)], [("g", 0, "w x y")]], LINE_SCHEMA)
+    out = os.path.join(workdir, "out")
+    writer = J.per_token_writer(out, os.path.join(workdir, "totals"), chunk=7)
+    run_available(J.line_tokens(stream_table(spark, src, 1)).select("word"), lambda w: w.foreachBatch(writer),
+                  os.path.join(workdir, "ck"), 2)
+    got = {}
+    for r in read_batches(spark, out, _COUNT("word")).collect():
+        got.setdefault(r.word, []).append(r["count"])
+    assert sorted(got["w"]) == list(range(1, 202))
+    assert sorted(got["x"]) == list(range(1, 14))
+    assert got["y"] == [1]
 
 
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
