@@ -192,8 +192,8 @@ def per_token_writer(out_root: str, totals_root: str, chunk: int = _NUMBERS_PER_
         spark = batch.sparkSession
         counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         prev_path = f"{totals_root}/versions/{batch_id - 1:012d}"
-        prev = (spark.read.schema(_TOTALS).parquet(prev_path) if batch_id > 0 and _exists(spark, prev_path)
-                else spark.createDataFrame([], _TOTALS))
+        # Every micro-batch writes its snapshot before the next one starts.
+        prev = spark.read.schema(_TOTALS).parquet(prev_path) if batch_id > 0 else spark.createDataFrame([], _TOTALS)
         known = counts.join(prev, "word", "left").select(
             "word", "n", F.coalesce("total", F.lit(0)).alias("before")
         ).persist()
@@ -216,12 +216,6 @@ def per_token_writer(out_root: str, totals_root: str, chunk: int = _NUMBERS_PER_
     return write
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # ---------------------------------------------------------------- token topic
 
 def tapped_messages(records: DataFrame, label: str = RECEIVED_LABEL) -> DataFrame:
