@@ -80,10 +80,19 @@ def _python_outcome(text):
     return vol, cap, HOT if vol > 1e7 and cap is not None and cap < 1e8 else DROPPED
 
 
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return a == b or (math.isnan(a) and math.isnan(b))
+
+
 def test_screen_matches_python_reading(spark, sf001):
     judged = screen(spark.read.parquet(f"{sf001}/token_feed.parquet").select(F.col("value").cast("string")))
-    rows = judged.select("value", "outcome").collect()
-    mismatches = [(r.value, r.outcome, _python_outcome(r.value)[2]) for r in rows if r.outcome != _python_outcome(r.value)[2]]
+    mismatches = []
+    for r in judged.select("value", "outcome", "volume", "market_cap").collect():
+        vol, cap, outcome = _python_outcome(r.value)
+        if outcome != r.outcome or not _same(vol, r.volume) or (outcome != REJECTED and not _same(cap, r.market_cap)):
+            mismatches.append((r.value, r.outcome, outcome))
     assert not mismatches[:5]
 
 
@@ -102,3 +111,30 @@ def test_metrics_keep_non_finite(spark):
     df = spark.createDataFrame([('{"volumn24":"NaN","circulatingMarketCap":"-Infinity"}',)], "value string")
     r = screen(df).first()
     assert math.isnan(r.volume) and r.market_cap == float("-inf")
+
+
+def _python_hot_counts(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/token_feed.parquet").select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.unix_millis("timestamp").alias("ms"),
+    ).collect()
+    counts = {}
+    for r in rows:
+        if r.key is None or _python_outcome(r.value)[2] != HOT:
+            continue
+        last = (r.ms // 5000) * 5000
+        for start in (last, last - 5000):
+            counts[(r.key, start)] = counts.get((r.key, start), 0) + 1
+    return counts
+
+
+def test_hot_token_windows_match_python(spark, sf001):
+    expected = _python_hot_counts(spark, sf001)
+    got = {(r.token, r.window_start): r["count"] for r in tokens.hot_token_counts_sliding(spark, sf001).collect()}
+    assert got == expected
+    ranked = {}
+    for (tok, start), c in expected.items():
+        ranked.setdefault(start, []).append((-c, tok))
+    want = sorted((start, i + 1, tok) for start, v in ranked.items() for i, (_, tok) in enumerate(sorted(v)[:2]))
+    have = sorted((r.window_start, r["rank"], r.token) for r in tokens.top_hot_tokens(spark, sf001).collect())
+    assert have == want
