@@ -75,24 +75,28 @@ def _parts(text: Column) -> dict[str, Column]:
     }
 
 
-def lenient_epoch_ms(text: Column) -> Column:
-    """Epoch ms of a ``yyyy-MM-dd HH:mm:ss.SSS`` text read as UTC, rolling over out-of-range
-    fields: year-01-01 plus (month-1) months, (day-1) days, then the clock fields.
-    Month 13 is next January, 02-30 is 03-01 or 03-02, hour 25 is the next day's 01.
-    Pure integer arithmetic, so nothing throws under ANSI mode."""
+def lenient_epoch_ms(text: Column, tz: str = "UTC") -> Column:
+    """Epoch ms of a ``yyyy-MM-dd HH:mm:ss.SSS`` text, rolling over out-of-range fields:
+    year-01-01 plus (month-1) months, (day-1) days, then the clock fields. Month 13 is next
+    January, 02-30 is 03-01 or 03-02, hour 25 is the next day's 01. The wall-clock time is
+    read in zone ``tz`` (UTC by default). Integer arithmetic, so nothing throws under ANSI
+    mode."""
     p = _parts(text)
     m0 = p["month"] - 1
     first_of_month = F.make_date(
         p["year"] + F.floor(m0 / 12).cast("int"), F.pmod(m0, F.lit(12)) + 1, F.lit(1)
     )
     days = F.unix_date(first_of_month) + p["day"] - 1
-    return (
+    wall_ms = (
         days.cast("long") * _MS_PER_DAY
         + p["hour"].cast("long") * 3_600_000
         + p["minute"].cast("long") * 60_000
         + p["second"].cast("long") * 1_000
         + p["milli"].cast("long")
     )
+    if tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
+        return wall_ms
+    return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_ms), tz))
 
 
 def valid_time_text(text: Column) -> Column:

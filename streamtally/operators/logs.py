@@ -16,11 +16,12 @@ def _packed(lines: DataFrame) -> Column:
     return F.when(may_be_request(v), packed_request(v)).otherwise(F.concat(F.lit("\u0000"), v))
 
 
-def parse_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
+def parse_requests(lines: DataFrame, strict: bool = False, tz: str = "UTC") -> DataFrame:
     """``file, line_no, ts_ms, method, path`` for every request line of ``lines``.
 
     Lenient by default: an impossible time rolls over (month 13 is next January).
     ``strict=True`` drops lines whose time names no real date or clock time instead.
+    Times are wall-clock times in zone ``tz``.
     Each line goes through the regex once: the request, if any, is generated as a
     one-element array, so no filter re-evaluates the pattern. The text is projected away
     before any shuffle, so long lines never travel."""
@@ -32,7 +33,7 @@ def parse_requests(lines: DataFrame, strict: bool = False) -> DataFrame:
         parts = parts.where(valid_time_text(F.col("_g")[0]))
     return parts.select(
         *keys,
-        lenient_epoch_ms(F.col("_g")[0]).alias("ts_ms"),
+        lenient_epoch_ms(F.col("_g")[0], tz).alias("ts_ms"),
         F.col("_g")[1].alias("method"),
         F.col("_g")[2].alias("path"),
     )

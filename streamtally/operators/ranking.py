@@ -15,6 +15,11 @@ def top_n(df: DataFrame, group: list[str], item: str, n: int = 2, measure: str =
 
     ``row_number() <= n`` is planned as a partial window-group limit before the shuffle and
     a final one after it, so a group with very many items never travels whole."""
+    if df.isStreaming:
+        raise ValueError(
+            "top_n needs a batch DataFrame; on a stream rank each micro-batch's closed windows "
+            "(streamtally.streaming.jobs.rank_writer)"
+        )
     w = Window.partitionBy(*group).orderBy(F.col(measure).desc(), F.col(item).asc())
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 

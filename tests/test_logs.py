@@ -74,3 +74,10 @@ def test_strict_rows_are_a_subset(spark, sf001):
     strict = logs.log_requests_strict(spark, sf001)
     lenient = logs.log_requests(spark, sf001)
     assert strict.exceptAll(lenient).count() == 0
+
+
+def test_lenient_times_in_another_zone(spark):
+    df = spark.createDataFrame([("f", 0, LINES[0]), ("f", 1, LINES[8])], "file string, line_no long, value string")
+    utc = {r.line_no: r.ts_ms for r in parse_requests(df).collect()}
+    tokyo = {r.line_no: r.ts_ms for r in parse_requests(df, tz="Asia/Tokyo").collect()}
+    assert {k: utc[k] - tokyo[k] for k in utc} == {0: 9 * 3_600_000, 1: 9 * 3_600_000}

@@ -79,3 +79,11 @@ def test_top_n_keeps_short_groups(spark):
     df = spark.createDataFrame([("w", "b", 1), ("w", "a", 1), ("v", "z", 5)], "g string, item string, count long")
     got = sorted((r.g, r["rank"], r.item) for r in top_n(df, ["g"], "item", 2).collect())
     assert got == [("v", 1, "z"), ("w", 1, "a"), ("w", 2, "b")]
+
+
+def test_top_n_refuses_streams(spark, sf001):
+    import pytest
+    from streamtally.sources.tables import stream_table
+    stream = stream_table(spark, f"{sf001}/click_log.parquet")
+    with pytest.raises(ValueError):
+        top_n(stream, ["url"], "user", 2)
