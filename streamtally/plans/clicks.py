@@ -10,8 +10,8 @@ from streamtally.operators.running import running_count
 from streamtally.operators.sketches import distinct_sketch_estimate
 from streamtally.operators.windows import windowed_count
 from streamtally.sinks import export_text, url_view_lines
-from streamtally.workspace import new_work_dir
 from streamtally.sources.tables import clicks, read_table, table_path
+from streamtally.workspace import new_work_dir, shuffle_partitions
 
 URL_VIEW_COLUMNS = ["url", "count", "window_start", "window_end"]
 TOP_COLUMNS = ["window_start", "window_end", "rank", "url", "count"]
@@ -82,7 +82,7 @@ def running_url_count(spark: SparkSession, folder: str, partitions: int | None =
     """For every click, the running number of clicks on its URL in event-time order
     (time, then received_at, then user with nulls first)."""
     df = _clicks(spark, folder).select("user", "url", "time", "received_at")
-    parts = partitions or spark.sparkContext.defaultParallelism
+    parts = partitions or shuffle_partitions(spark)
     order = [F.col("time").asc(), F.col("received_at").asc(), F.col("user").asc_nulls_first()]
     return running_count(df, "url", order, parts).select("user", "url", "time", "received_at", "count")
 

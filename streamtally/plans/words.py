@@ -9,6 +9,7 @@ from streamtally.operators.running import running_count
 from streamtally.operators.sketches import approx_distinct, frequent_items
 from streamtally.operators.words import tokenize, top_words as rank_words, word_count as count_words
 from streamtally.sources.tables import distinct_lines, read_table, table_path
+from streamtally.workspace import shuffle_partitions
 
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,7 @@ def top_words(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def running_word_count(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """Per token, the running total of its word in reading order (file, line_no, pos)."""
-    parts = partitions or spark.sparkContext.defaultParallelism
+    parts = partitions or shuffle_partitions(spark)
     order = [F.col("file").asc(), F.col("line_no").asc(), F.col("pos").asc()]
     return running_count(tokens(spark, folder), "word", order, parts).select(
         "file", "line_no", F.col("pos").cast("int"), "word", "count"

@@ -44,3 +44,9 @@ def checkpointed(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return df.checkpoint(eager=True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, the size users tune to their data."""
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(value) if value and value.isdigit() else spark.sparkContext.defaultParallelism
