@@ -239,6 +239,18 @@ def screen_writer(result_root: str, quarantine_root: str, label: str = RESULT_LA
     return write
 
 
+def start_topic_tap(spark, bootstrap_servers: str, topic: str, sink: str, checkpoint: str,
+                    label: str = RECEIVED_LABEL):
+    """Starts the live echo of a Kafka topic into the Parquet table ``sink``: every message
+    with a value, ``label`` in front of its text, each written once across restarts."""
+    from streamtally.sources.kafka import read_kafka
+    from streamtally.streaming.runner import start
+    from streamtally.streaming.tables import parquet_append
+
+    tapped = tapped_messages(read_kafka(spark, bootstrap_servers, topic), label)
+    return start(parquet_append(sink)(tapped.writeStream), checkpoint, available_now=False)
+
+
 def start_topic_screen(spark, bootstrap_servers: str, topic: str, group_id: str, result_root: str,
                        quarantine_root: str, checkpoint: str, label: str = RESULT_LABEL):
     """Starts the live screen of a Kafka topic. Without a checkpoint it joins the topic at
