@@ -25,8 +25,9 @@ from streamtally.operators.ranking import leaderboard_reports, top_n
 from streamtally.operators.windows import windowed_count
 from streamtally.operators.words import tokenize
 from streamtally.sinks import labelled
-from streamtally.sources.kafka import decode_messages
-from streamtally.streaming.tables import read_batches, write_batch
+from streamtally.sources.kafka import decode_messages, read_kafka
+from streamtally.streaming.runner import start
+from streamtally.streaming.tables import parquet_append, read_batches, write_batch
 
 LINE_KEY = ["file", "line_no"]
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -243,10 +244,6 @@ def start_topic_tap(spark, bootstrap_servers: str, topic: str, sink: str, checkp
                     label: str = RECEIVED_LABEL):
     """Starts the live echo of a Kafka topic into the Parquet table ``sink``: every message
     with a value, ``label`` in front of its text, each written once across restarts."""
-    from streamtally.sources.kafka import read_kafka
-    from streamtally.streaming.runner import start
-    from streamtally.streaming.tables import parquet_append
-
     tapped = tapped_messages(read_kafka(spark, bootstrap_servers, topic), label)
     return start(parquet_append(sink)(tapped.writeStream), checkpoint, available_now=False)
 
@@ -256,9 +253,6 @@ def start_topic_screen(spark, bootstrap_servers: str, topic: str, group_id: str,
     """Starts the live screen of a Kafka topic. Without a checkpoint it joins the topic at
     its latest offsets and follows new messages; with one it resumes where it stopped. Hot
     messages go, labelled, to ``result_root``, rejects to ``quarantine_root``."""
-    from streamtally.sources.kafka import read_kafka
-    from streamtally.streaming.runner import start
-
     records = read_kafka(spark, bootstrap_servers, topic, group_id, starting_offsets="latest")
     writer = screen_writer(result_root, quarantine_root, label)
     return start(records.writeStream.foreachBatch(writer), checkpoint, available_now=False)
