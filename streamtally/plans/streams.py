@@ -20,6 +20,11 @@ _REQUESTS = T.StructType([
     T.StructField("ts_ms", T.LongType()), T.StructField("method", T.StringType()),
     T.StructField("path", T.StringType()),
 ])
+_PAGE_VIEWS = T.StructType([
+    T.StructField("method", T.StringType()), T.StructField("count", T.LongType()),
+    T.StructField("first_ts_ms", T.LongType()), T.StructField("window_start", T.LongType()),
+    T.StructField("window_end", T.LongType()),
+])
 _URL_VIEWS = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("count", T.LongType()),
     T.StructField("window_start", T.LongType()), T.StructField("window_end", T.LongType()),
@@ -65,7 +70,7 @@ def page_views_stream(spark: SparkSession, folder: str,
     p = job_paths(spark, "page_views_stream")
     stream = J.closed_page_views(_table_stream(spark, folder, "access_log", max_files_per_trigger))
     run_available(stream, parquet_append(p.table()), p.checkpoint, _parts(spark, partitions))
-    return spark.read.parquet(p.table())
+    return spark.read.schema(_PAGE_VIEWS).parquet(p.table())
 
 
 def url_views_stream(spark: SparkSession, folder: str,

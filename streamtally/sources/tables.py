@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.functions.windows import event_time
 
@@ -24,10 +25,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
     """The table at ``path`` as a file stream; files that land later arrive in later
-    micro-batches. The schema is taken from the table as it is now."""
-    schema = spark.read.parquet(path).schema
+    micro-batches. Without ``schema`` the schema is taken from the table as it is now."""
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
