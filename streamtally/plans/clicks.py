@@ -14,7 +14,6 @@ from streamtally.sources.tables import clicks, read_table, table_path
 from streamtally.workspace import new_work_dir, shuffle_partitions
 
 URL_VIEW_COLUMNS = ["url", "count", "window_start", "window_end"]
-TOP_COLUMNS = ["window_start", "window_end", "rank", "url", "count"]
 
 
 def _clicks(spark: SparkSession, folder: str) -> DataFrame:

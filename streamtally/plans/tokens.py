@@ -18,23 +18,19 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return decode_messages(read_table(spark, table_path(folder, "token_feed")))
 
 
-def screened(messages: DataFrame) -> DataFrame:
-    return screen(messages)
-
-
 def token_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every message with its 24 h volume and circulating market cap as doubles."""
-    return screened(_messages(spark, folder)).select(*ID, "value", "volume", "market_cap")
+    return screen(_messages(spark, folder)).select(*ID, "value", "volume", "market_cap")
 
 
 def hot_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with volume above 10 M and cap below 100 M, text unchanged."""
-    return screened(_messages(spark, folder)).where(F.col("outcome") == HOT).select(*ID, "value")
+    return screen(_messages(spark, folder)).where(F.col("outcome") == HOT).select(*ID, "value")
 
 
 def token_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the screen cannot judge (malformed, non-numeric, missing or non-finite)."""
-    return screened(_messages(spark, folder)).where(F.col("outcome") == REJECTED).select(*ID, "value")
+    return screen(_messages(spark, folder)).where(F.col("outcome") == REJECTED).select(*ID, "value")
 
 
 def hot_counts(hot: DataFrame, size: str = "10 seconds", slide: str | None = "5 seconds") -> DataFrame:
@@ -47,7 +43,7 @@ def hot_counts(hot: DataFrame, size: str = "10 seconds", slide: str | None = "5
 
 def hot_token_counts_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """Hot messages per token in 10 s windows every 5 s of broker time."""
-    return hot_counts(screened(_messages(spark, folder)).where(F.col("outcome") == HOT))
+    return hot_counts(screen(_messages(spark, folder)).where(F.col("outcome") == HOT))
 
 
 def top_hot_tokens(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
