@@ -6,7 +6,6 @@ folder on the machine itself."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,20 +18,15 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="streamtally-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(local)
-        return local
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamtally-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared work folder for one run of job ``name``."""
-    base = shared_dir(spark)
-    path = f"{base}/streamtally/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder path under the shared work folder for one run of job ``name``
+    (not created yet: Spark's writers create what they write)."""
+    return f"{shared_dir(spark)}/streamtally/{name}/{uuid.uuid4().hex}"
 
 
 def checkpointed(df):
