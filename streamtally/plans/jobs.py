@@ -3,14 +3,12 @@
 * ``page_views_job``: log files to per-method window counts.
 * ``word_count_job``: text files to word totals, replacing an earlier run.
 * ``word_count_merge``: incremental word totals; each run counts only files it has not
-  seen and commits a new version of the totals atomically.
+  seen and commits a new snapshot of the totals.
 * ``start_word_count_stream``: word totals kept current while files land.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +44,9 @@ def word_count_job(spark: SparkSession, text_dir: str, output_table: str) -> Non
 # ---------------------------------------------------------------- incremental totals
 #
 # The totals folder is a versioned table (see ``streamtally.sinks``) plus ``files/``, the
-# file stream's own log of input files already counted. A run that fails before its commit
-# leaves the committed totals unchanged; the stream's checkpoint has not committed the batch
-# either, so the next run counts those files again, once.
+# file stream's checkpoint, which logs the input files already counted. A run that fails
+# before its snapshot is committed leaves the committed totals unchanged; the checkpoint has
+# not committed the batch either, so the next run counts those files again, once.
 
 def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed word totals of a table kept by ``word_count_merge``."""
@@ -62,20 +60,25 @@ def merge_counts(totals: DataFrame, increments: DataFrame) -> DataFrame:
     return joined.select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("_inc", F.lit(0))).alias("count"))
 
 
+def totals_merger(spark: SparkSession, table_dir: str):
+    """``foreachBatch`` function adding a micro-batch's word counts to the totals at
+    ``table_dir`` as the snapshot of that batch. A replayed batch merges onto the totals
+    before it, never onto its own snapshot, so it cannot count twice."""
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        increments = word_count(tokenize(batch))
+        version = f"{batch_id:020d}"
+        before = read_version(spark, table_dir, WORD_TOTALS, before=version)
+        write_version(merge_counts(before, increments), table_dir, version)
+    return merge_batch
+
+
 def word_count_merge(spark: SparkSession, text_dir: str, table_dir: str) -> None:
     """One incremental run: counts the files of ``text_dir`` not counted before and merges
     their word counts into the totals at ``table_dir``. A rerun with no new files changes
     nothing; a file is never counted twice. The file stream's checkpoint records which
     files were counted, committed only after the new totals are."""
-    os.makedirs(table_dir, exist_ok=True)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        increments = word_count(tokenize(batch))
-        merged = merge_counts(read_word_totals(spark, table_dir), increments)
-        write_version(merged, table_dir, f"{batch_id:012d}")
-
     lines = stream_text_folder(spark, text_dir)
-    q = start(lines.writeStream.foreachBatch(merge_batch), os.path.join(table_dir, "files"))
+    q = start(lines.writeStream.foreachBatch(totals_merger(spark, table_dir)), f"{table_dir.rstrip('/')}/files")
     run_to_end(q)
 
 

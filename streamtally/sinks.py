@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import time
-import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,50 +17,59 @@ def export_text(lines: DataFrame, path: str) -> None:
     lines.select("value").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-# A versioned table folder holds one complete snapshot per run under versions/<id> and a
-# CURRENT file naming the committed one, replaced by a single rename. Readers see the old
-# snapshot until the new one is complete; nothing is deleted, so a caller's folder never
-# loses data it had.
+# A versioned table folder holds one complete snapshot per run under versions/<id>, ids
+# ordered as text, and commits/, a table with one row per committed snapshot, appended only
+# after the snapshot is fully written. Readers take the newest committed snapshot, so they
+# see the old one until a new one is complete; nothing is deleted, and all reads and writes
+# go through Spark, so the folder may live on any file system Spark can write to.
 
-def _version_pointer(table_dir: str) -> str:
-    return os.path.join(table_dir, "CURRENT")
+def _versions(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/versions"
 
 
-def current_version(table_dir: str) -> str | None:
-    """Id of the committed snapshot of a versioned table, or None before the first commit."""
-    path = _version_pointer(table_dir)
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as f:
-        return f.read().strip() or None
+def _commits(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/commits"
 
 
-def commit_version(table_dir: str, version: str) -> None:
-    os.makedirs(table_dir, exist_ok=True)
-    tmp = os.path.join(table_dir, f".CURRENT.{uuid.uuid4().hex}")
-    with open(tmp, "w", encoding="utf-8") as f:
-        f.write(version)
-    os.replace(tmp, _version_pointer(table_dir))
+def current_version(spark, table_dir: str, before: str | None = None) -> str | None:
+    """Id of the newest committed snapshot (older than ``before`` if given), or None."""
+    try:
+        commits = spark.read.schema("version string").parquet(_commits(table_dir))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    return commits.agg(F.max("version")).first()[0]
+
+
+def new_version_id() -> str:
+    """A version id that sorts after those made earlier."""
+    return f"{time.time_ns():020d}"
 
 
 def write_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
     """Writes ``df`` as a new snapshot of the versioned table at ``table_dir`` and commits
-    it; returns the version id. A failed write leaves the committed snapshot in place."""
-    vid = version or f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, "versions", vid))
-    commit_version(table_dir, vid)
+    it; returns its id. A failed write commits nothing, so readers keep the old snapshot."""
+    vid = version or new_version_id()
+    df.write.mode("overwrite").parquet(f"{_versions(table_dir)}/{vid}")
+    df.sparkSession.createDataFrame([(vid,)], "version string").coalesce(1).write.mode("append").parquet(
+        _commits(table_dir)
+    )
     return vid
 
 
-def read_version(spark, table_dir: str, schema=None) -> DataFrame:
-    """The committed snapshot of a versioned table (empty with ``schema`` before any)."""
-    vid = current_version(table_dir)
+def read_version(spark, table_dir: str, schema=None, before: str | None = None) -> DataFrame:
+    """The newest committed snapshot of a versioned table (older than ``before`` if given);
+    empty with ``schema`` when there is none."""
+    vid = current_version(spark, table_dir, before)
     if vid is None:
         if schema is None:
             raise FileNotFoundError(f"no committed snapshot in {table_dir}")
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(os.path.join(table_dir, "versions", vid))
+    return reader.parquet(f"{_versions(table_dir)}/{vid}")
 
 
 def url_view_lines(counts: DataFrame) -> DataFrame:

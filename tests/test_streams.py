@@ -150,11 +150,11 @@ def test_word_count_job_replaces_earlier_run(spark, workdir):
     with open(os.path.join(land, "x.txt"), "w") as f:
         f.write("x y x\n")
     jobs.word_count_job(spark, land, out)
-    first = current_version(out)
+    first = current_version(spark, out)
     with open(os.path.join(land, "x.txt"), "a") as f:
         f.write("y\n")
     jobs.word_count_job(spark, land, out)
-    assert current_version(out) != first
+    assert current_version(spark, out) != first
     assert sorted((r.word, r["count"]) for r in read_version(spark, out).collect()) == [("x", 2), ("y", 2)]
 
 
@@ -196,3 +196,14 @@ def test_upsert_log_compaction_keeps_latest(spark, workdir):
     snap = os.path.join(workdir, "snapshot")
     compact_upserts(spark, log, schema, ["word"], snap)
     assert sorted(tuple(r) for r in spark.read.parquet(snap).collect()) == [("a", 3), ("b", 1)]
+
+
+def test_replayed_merge_batch_does_not_count_twice(spark, workdir):
+    table = os.path.join(workdir, "table")
+    merge = jobs.totals_merger(spark, table)
+    lines = spark.createDataFrame([("f", "a b a")], "file string, value string")
+    merge(lines, 0)
+    merge(spark.createDataFrame([("g", "b")], "file string, value string"), 1)
+    merge(spark.createDataFrame([("g", "b")], "file string, value string"), 1)  # replay after a crash
+    got = sorted((r.word, r["count"]) for r in jobs.read_word_totals(spark, table).collect())
+    assert got == [("a", 2), ("b", 2)]
