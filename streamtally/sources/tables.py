@@ -7,8 +7,6 @@ pick its files by name, so a table directory of many part files or a single file
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +16,7 @@ from streamtally.functions.windows import event_time
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder`` (``<folder>/<name>.parquet``)."""
-    return os.path.join(folder, f"{name}.parquet")
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -27,16 +25,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
-    """The table at ``path`` as a file stream; files that land later arrive in later
-    micro-batches. Without ``schema`` the schema is taken from the table as it is now."""
-    schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    """The table at ``path`` (a Parquet file or a folder of them) as a file stream; files that
+    land later arrive in later micro-batches. Without ``schema`` the schema is taken from
+    the table as it is now."""
+    batch = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    folder, name = os.path.split(path)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        # A single-file table: watch its folder for files of that name.
+        return reader.option("pathGlobFilter", name).parquet(path.rstrip("/").rsplit("/", 1)[0])
+    return reader.parquet(path)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
