@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.feeds import DROPPED, HOT, REJECTED, screen
 from streamtally.plans import tokens
 
+# Market messages made up for the test, including deliberately corrupted JSON.
 CASES = [
     ('{"volumn24":2e7,"circulatingMarketCap":5e7,"holders":1}', HOT),
     ('{"volumn24":10000000,"circulatingMarketCap":5e7}', DROPPED),

@@ -5,6 +5,7 @@ import pytest
 from streamtally.operators.logs import marker_lines, parse_requests, total_requests, unparsed_lines
 from streamtally.plans import logs
 
+# Log lines made up for the test, including deliberately malformed ones.
 LINES = [
     "2024-03-01 10:00:01.500 [exec-1] INFO app - get /home -> 200",
     "2024-03-01 10:00:06.000 [exec-2] INFO app - post url -> /pay",

@@ -6,7 +6,7 @@ from streamtally.operators.running import running_count
 
 
 def test_running_count_splits_a_hot_key(spark):
-    rnd = random.Random(7)
+    rnd = random.Random(7)  # rows made up for the test, one key holding about 40 %
     rows = []
     for i in range(3000):
         key = "hot" if rnd.random() < 0.4 else f"k{rnd.randint(0, 50)}"

@@ -33,6 +33,7 @@ def _clicks(rows):
     return [("u", url, t, None) for url, t in rows]
 
 
+# Clicks made up for the test: one list per micro-batch.
 LATE_BATCHES = [
     _clicks([("a", 1000), ("a", 12000)]),
     _clicks([("a", 12500)]),
@@ -110,6 +111,7 @@ MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset
 
 
 def _msg(offset, text):
+    """A topic record made up for the test."""
     return (b"K", None if text is None else text.encode(), "token", 0, offset, None, 0)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import space_tokens, strip_cr
 from streamtally.operators.words import tokenize, word_count
 
+# Lines made up for the test.
 CASES = [
     ("a b a", ["a", "b", "a"]),
     ("a  b", ["a", "", "b"]),

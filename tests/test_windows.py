@@ -6,6 +6,7 @@ from streamtally.plans.clicks import ranked_urls, url_view_counts
 from streamtally.sinks import url_view_lines
 from streamtally.sources.tables import clicks as as_clicks
 
+# Clicks made up for the test.
 CLICKS = [("u", "./home", 0), ("u", "./cart", 1000), ("u", "./home", 4999), ("u", "./fav", 5000),
           ("u", "./cart", 9999), ("u", "./fav", 10000)]
 
