@@ -14,6 +14,7 @@ Every writer is exactly-once across restarts from the same checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,8 @@ from streamtally.operators.windows import windowed_count
 from streamtally.operators.words import tokenize
 from streamtally.sinks import labelled
 from streamtally.sources.kafka import decode_messages, read_kafka
-from streamtally.streaming.runner import start
+from streamtally.sources.tables import stream_table
+from streamtally.streaming.runner import run_to_end, start
 from streamtally.streaming.tables import parquet_append, read_batches, write_batch
 
 LINE_KEY = ["file", "line_no"]
@@ -248,6 +250,17 @@ def start_topic_tap(spark, bootstrap_servers: str, topic: str, sink: str, checkp
     return start(parquet_append(sink)(tapped.writeStream), checkpoint, available_now=False)
 
 
+def screen_topic_table_from_latest(spark, table: str, root: str, label: str = RESULT_LABEL) -> None:
+    """The live screen over a topic kept as a Parquet table folder (one row per record, the
+    Kafka columns): joins at the latest records when ``root`` holds no checkpoint yet, then
+    screens every record that lands after them. Each call consumes what has landed and
+    stops; hot messages go to ``root/result``, rejects to ``root/quarantine``."""
+    positions = latest_positions(spark, spark.read.parquet(table), f"{root}/positions")
+    writer = screen_writer(f"{root}/result", f"{root}/quarantine", label)
+    records = after_positions(stream_table(spark, table), positions)
+    run_to_end(start(records.writeStream.foreachBatch(writer), f"{root}/checkpoint"))
+
+
 def start_topic_screen(spark, bootstrap_servers: str, topic: str, group_id: str, result_root: str,
                        quarantine_root: str, checkpoint: str, label: str = RESULT_LABEL):
     """Starts the live screen of a Kafka topic. Without a checkpoint it joins the topic at
@@ -258,6 +271,37 @@ def start_topic_screen(spark, bootstrap_servers: str, topic: str, group_id: str,
     return start(records.writeStream.foreachBatch(writer), checkpoint, available_now=False)
 
 
+_POSITIONS = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("start_after", T.LongType()),
+])
+
+
+def latest_positions(spark, present: DataFrame, path: str) -> DataFrame:
+    """Start positions of a topic-shaped table stream that joins at the latest records.
+
+    On the first start the largest offset present per (topic, partition) is recorded at
+    ``path``; every later start reuses the recorded positions, as a Kafka reader with
+    ``startingOffsets=latest`` only looks at the topic when it has no checkpoint. The table
+    has one row per topic partition, so it is broadcast."""
+    try:
+        return spark.read.schema(_POSITIONS).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+    positions = present.groupBy("topic", "partition").agg(F.max("offset").alias("start_after"))
+    positions.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(_POSITIONS).parquet(path)
+
+
+def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records after the start positions; partitions without one are read from the start."""
+    joined = records.join(F.broadcast(positions), ["topic", "partition"], "left")
+    return joined.where(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))).drop(
+        "start_after"
+    )
+
+
 def metrics_writer(table_root: str, quarantine_root: str):
     """``foreachBatch`` function: every message's volume and cap to the table, messages that
     are not one JSON object (or have no value) also to the quarantine table."""

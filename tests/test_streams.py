@@ -209,3 +209,16 @@ def test_replayed_merge_batch_does_not_count_twice(spark, workdir):
     merge(spark.createDataFrame([("g", "b")], "file string, value string"), 1)  # replay after a crash
     got = sorted((r.word, r["count"]) for r in jobs.read_word_totals(spark, table).collect())
     assert got == [("a", 2), ("b", 2)]
+
+
+def test_topic_screen_joins_at_the_latest_records(spark, workdir):
+    topic, root = os.path.join(workdir, "topic"), os.path.join(workdir, "screen")
+    hot = '{"volumn24":2e7,"circulatingMarketCap":5e7}'
+    _land(spark, topic, [[_msg(0, hot), _msg(1, hot)]], MESSAGE_SCHEMA)
+    J.screen_topic_table_from_latest(spark, topic, root)  # first start: joins after offset 1
+    _land(spark, topic, [[_msg(2, hot), _msg(3, "not json")]], MESSAGE_SCHEMA)
+    J.screen_topic_table_from_latest(spark, topic, root)  # restart: resumes from the checkpoint
+    from streamtally.plans.streams import _MESSAGE
+    got = sorted(r.offset for r in read_batches(spark, os.path.join(root, "result"), _MESSAGE).collect())
+    quarantined = sorted(r.offset for r in read_batches(spark, os.path.join(root, "quarantine"), _MESSAGE).collect())
+    assert (got, quarantined) == ([2], [3])
