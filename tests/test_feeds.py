@@ -27,6 +27,7 @@ CASES = [
     ('{volumn24:2e7, circulatingMarketCap:1}', HOT),
     ('{"volumn24":1,"volumn24":2e7,"circulatingMarketCap":1}', HOT),
     ('{"volumn24":"1.5d","circulatingMarketCap":1}', REJECTED),
+    ('{"volumn24":"2e7\\n","circulatingMarketCap":1}', REJECTED),
     ('{"volumn24":2e7,"circulatingMarketCap":null}', REJECTED),
     ('{"volumn24":2e7,"circulatingMarketCap":"Infinity"}', REJECTED),
     ('{"volumn24":5,"circulatingMarketCap":"NaN"}', DROPPED),
@@ -42,7 +43,7 @@ def test_screen_outcomes(spark, value, outcome):
 
 
 # A brute-force reading of the same rules in plain Python, used as a second opinion.
-_NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^[+-]?(NaN|Infinity)$")
+_NUM = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\Z|^[+-]?(NaN|Infinity)\Z")
 
 
 def _field(obj, name):
