@@ -5,13 +5,15 @@
 * Batch-keyed tables are written from ``foreachBatch`` into ``<root>/batch_id=<id>`` with
   overwrite: a replayed micro-batch replaces exactly what its first attempt wrote.
 * Upsert logs are batch-keyed tables of changed rows; the table's current state is the
-  latest row per key. A compaction folds the log into one snapshot.
+  latest row per key. A compaction folds the log into a snapshot that later reads start
+  from, so reads stay proportional to the table, not to its history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +50,25 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _snapshot_root(root: str) -> str:
+    # Names starting with "_" are skipped when Spark lists the batch folders beside it.
+    return f"{root.rstrip('/')}/_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    try:
+        marks = spark.read.schema("upto long").parquet(f"{_snapshot_root(root)}/commits")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise
+    return marks.agg(F.max("upto")).first()[0]
+
+
 def read_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current rows of an upsert log written by ``upsert_writer``."""
-    return latest_per_key(read_batches(spark, root, schema), keys)
+    """The current rows of an upsert log written by ``upsert_writer``: the newest compacted
+    snapshot, if any, overlaid with the batches written after it."""
+    return latest_per_key(_overlay(spark, root, schema), keys)
 
 
 def upsert_writer(root: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
@@ -59,8 +77,29 @@ def upsert_writer(root: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
     return lambda w: w.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, root, bid))
 
 
-def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], target: str) -> None:
-    """Write the current state of an upsert log as one snapshot table at the new folder
-    ``target``."""
-    read_upserts(spark, root, schema, keys).write.mode("errorifexists").parquet(target)
-
+def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Folds the upsert log at ``root`` into a snapshot of its current rows, up to the newest
+    batch written so far; later reads start from it and skip the batches it covers. Returns
+    the batch id the snapshot covers (None for an empty log). Safe to run beside the writer:
+    batches written meanwhile have higher ids and stay in the log."""
+    upto = read_batches(spark, root, schema).agg(F.max(BATCH_COL)).first()[0]
+    if upto is None:
+        return None
+    current = latest_per_key(_overlay(spark, root, schema, upto), keys)
+    current.write.mode("overwrite").parquet(f"{_snapshot_root(root)}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("append").parquet(
+        f"{_snapshot_root(root)}/commits"
+    )
+    return upto
+
+
+def _overlay(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """The newest snapshot plus the batches after it (up to ``upto`` when given)."""
+    log = read_batches(spark, root, schema)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COL) <= upto)
+    prev = _latest_snapshot(spark, root)
+    if prev is not None:
+        snap = spark.read.schema(schema).parquet(f"{_snapshot_root(root)}/upto={prev}")
+        log = snap.withColumn(BATCH_COL, F.lit(prev).cast("long")).unionByName(log.where(F.col(BATCH_COL) > prev))
+    return log

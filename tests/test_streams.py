@@ -195,10 +195,12 @@ def test_upsert_log_compaction_keeps_latest(spark, workdir):
     write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, 0)
     write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)
     write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)  # a replayed batch replaces itself
-    snap = os.path.join(workdir, "snapshot")
-    compact_upserts(spark, log, schema, ["word"], snap)
-    assert sorted(tuple(r) for r in spark.read.parquet(snap).collect()) == [("a", 3), ("b", 1)]
-
+    assert compact_upserts(spark, log, schema, ["word"]) == 1
+    write_batch(spark.createDataFrame([("b", 4), ("c", 1)], schema), log, 2)
+    assert compact_upserts(spark, log, schema, ["word"]) == 2
+    write_batch(spark.createDataFrame([("a", 5)], schema), log, 3)
+    got = sorted(tuple(r) for r in read_upserts(spark, log, schema, ["word"]).collect())
+    assert got == [("a", 5), ("b", 4), ("c", 1)]
 
 def test_replayed_merge_batch_does_not_count_twice(spark, workdir):
     table = os.path.join(workdir, "table")
