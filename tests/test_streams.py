@@ -224,3 +224,18 @@ def test_topic_screen_joins_at_the_latest_records(spark, workdir):
     got = sorted(r.offset for r in read_batches(spark, os.path.join(root, "result"), _MESSAGE).collect())
     quarantined = sorted(r.offset for r in read_batches(spark, os.path.join(root, "quarantine"), _MESSAGE).collect())
     assert (got, quarantined) == ([2], [3])
+
+
+def test_page_views_job_reads_text_folders(spark, workdir):
+    logs_dir, out = os.path.join(workdir, "logs", "gw-1"), os.path.join(workdir, "out")
+    os.makedirs(logs_dir)
+    # Log files made up for the test: CR LF line ends, a lone CR inside a line, a non-request.
+    with open(os.path.join(logs_dir, "a.log"), "w", newline="") as f:
+        f.write("2024-03-01 10:00:01.000 [t] INFO x - get /a -> 200\r\n")
+        f.write("2024-03-01 10:00:04.000 [t] INFO x - post /b\r -> 200\n")
+        f.write("2024-03-01 10:00:06.000 [t] DEBUG x - get /c -> 200\n")
+    jobs.page_views_job(spark, os.path.join(workdir, "logs"), out)
+    got = sorted((r.method, r.window_start, r["count"], r.first_ts_ms) for r in read_version(spark, out).collect())
+    t0, w = 1709287201000, 1709287200000  # 10:00:01.000 and the 10:00:00 window start
+    assert got == [("get", w - 5000, 1, t0), ("get", w, 1, t0),
+                   ("post", w - 5000, 1, t0 + 3000), ("post", w, 1, t0 + 3000)]
