@@ -50,13 +50,21 @@ def _parts(spark: SparkSession, partitions: int | None) -> int:
     return partitions or spark.sparkContext.defaultParallelism
 
 
-def _table_stream(spark: SparkSession, folder: str,
-                  name: str, max_files: int | None = None) -> DataFrame:
+def _table_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files: int | None = None,
+) -> DataFrame:
     return stream_table(spark, table_path(folder, name), max_files)
 
 
-def log_requests_stream(spark: SparkSession, folder: str,
-                        partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def log_requests_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Log lines to an appended request table, each (file, line_no) written once."""
     p = job_paths(spark, "log_requests_stream")
     stream = J.request_stream(_table_stream(spark, folder, "access_log", max_files_per_trigger))
@@ -64,8 +72,12 @@ def log_requests_stream(spark: SparkSession, folder: str,
     return spark.read.schema(_REQUESTS).parquet(p.table())
 
 
-def page_views_stream(spark: SparkSession, folder: str,
-                      partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def page_views_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Requests per method in 10 s / 5 s windows, appended once each window closes."""
     p = job_paths(spark, "page_views_stream")
     stream = J.closed_page_views(_table_stream(spark, folder, "access_log", max_files_per_trigger))
@@ -73,8 +85,12 @@ def page_views_stream(spark: SparkSession, folder: str,
     return spark.read.schema(_PAGE_VIEWS).parquet(p.table())
 
 
-def url_views_stream(spark: SparkSession, folder: str,
-                     partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def url_views_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Clicks per URL in 10 s / 5 s windows, appended once each window closes."""
     p = job_paths(spark, "url_views_stream")
     stream = J.closed_url_views(_table_stream(spark, folder, "click_log", max_files_per_trigger))
@@ -82,8 +98,14 @@ def url_views_stream(spark: SparkSession, folder: str,
     return spark.read.schema(_URL_VIEWS).parquet(p.table())
 
 
-def _ranked_stream(spark: SparkSession, folder: str, name: str, report: bool, partitions: int | None,
-                   max_files_per_trigger: int | None = None) -> str:
+def _ranked_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    report: bool,
+    partitions: int | None,
+    max_files_per_trigger: int | None = None,
+) -> str:
     p = job_paths(spark, name)
     stream = J.closed_url_views(_table_stream(spark, folder, "click_log", max_files_per_trigger))
     writer = J.rank_writer(p.table(), 2, report)
@@ -92,22 +114,34 @@ def _ranked_stream(spark: SparkSession, folder: str, name: str, report: bool, pa
     return p.table()
 
 
-def top_urls_stream(spark: SparkSession, folder: str,
-                    partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def top_urls_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Top-2 URLs of each window, ranked once the window has closed."""
     root = _ranked_stream(spark, folder, "top_urls_stream", False, partitions, max_files_per_trigger)
     return read_batches(spark, root, _TOP).drop("batch_id")
 
 
-def top_urls_report_stream(spark: SparkSession, folder: str,
-                           partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def top_urls_report_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Leaderboard text of each window's top-2 URLs, written once the window has closed."""
     root = _ranked_stream(spark, folder, "top_urls_report_stream", True, partitions, max_files_per_trigger)
     return read_batches(spark, root, _REPORT).drop("batch_id")
 
 
-def running_url_count_stream(spark: SparkSession, folder: str,
-                             partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def running_url_count_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Changed click totals per URL each micro-batch, upserted; returns the latest per URL."""
     p = job_paths(spark, "running_url_count_stream")
     stream = J.url_totals(_table_stream(spark, folder, "click_log", max_files_per_trigger))
@@ -115,8 +149,12 @@ def running_url_count_stream(spark: SparkSession, folder: str,
     return read_upserts(spark, p.table(), _COUNT("url"), ["url"])
 
 
-def url_view_counts_merge(spark: SparkSession, folder: str,
-                          partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def url_view_counts_merge(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Window counts per URL upserted each micro-batch; late clicks correct old windows."""
     p = job_paths(spark, "url_view_counts_merge")
     stream = J.url_window_totals(_table_stream(spark, folder, "click_log", max_files_per_trigger))
@@ -125,8 +163,12 @@ def url_view_counts_merge(spark: SparkSession, folder: str,
     return latest.select(*_URL_VIEWS.fieldNames())
 
 
-def running_word_count_stream(spark: SparkSession, folder: str,
-                              partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def running_word_count_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Changed word totals each micro-batch, upserted; returns the latest per word."""
     p = job_paths(spark, "running_word_count_stream")
     stream = J.word_totals(J.line_tokens(_table_stream(spark, folder, "text_lines", max_files_per_trigger)))
@@ -134,8 +176,12 @@ def running_word_count_stream(spark: SparkSession, folder: str,
     return read_upserts(spark, p.table(), _COUNT("word"), ["word"])
 
 
-def running_word_count_per_record_stream(spark: SparkSession, folder: str,
-                                         partitions: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def running_word_count_per_record_stream(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """One row per token with its word's running total, numbered across micro-batches."""
     p = job_paths(spark, "running_word_count_per_record_stream")
     lines = _table_stream(spark, folder, "text_lines", max_files_per_trigger)
@@ -145,8 +191,12 @@ def running_word_count_per_record_stream(spark: SparkSession, folder: str,
     return read_batches(spark, p.table(), _COUNT("word")).drop("batch_id")
 
 
-def message_tap_stream(spark: SparkSession, folder: str,
-                       label: str = J.RECEIVED_LABEL, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_tap_stream(
+    spark: SparkSession,
+    folder: str,
+    label: str = J.RECEIVED_LABEL,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Every message of the topic echoed with the received-data label."""
     p = job_paths(spark, "message_tap_stream")
     stream = J.tapped_messages(_table_stream(spark, folder, "token_feed", max_files_per_trigger), label)
@@ -162,15 +212,22 @@ def _screen(spark: SparkSession, folder: str, label: str, max_files_per_trigger:
     return p
 
 
-def hot_token_screen_stream(spark: SparkSession, folder: str,
-                            label: str = J.RESULT_LABEL, max_files_per_trigger: int | None = None) -> DataFrame:
+def hot_token_screen_stream(
+    spark: SparkSession,
+    folder: str,
+    label: str = J.RESULT_LABEL,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Hot messages of the topic with the result label; rejects go to a quarantine table."""
     p = _screen(spark, folder, label, max_files_per_trigger)
     return read_batches(spark, p.table("result"), _MESSAGE).drop("batch_id")
 
 
-def token_metrics_stream(spark: SparkSession, folder: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+def token_metrics_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Volume and cap of every message appended to a table; unparseable ones quarantined."""
     p = job_paths(spark, "token_metrics_stream")
     writer = J.metrics_writer(p.table(), p.table("quarantine"))
