@@ -42,7 +42,7 @@ _MESSAGE = T.StructType([
 _METRICS = T.StructType(_MESSAGE.fields + [
     T.StructField("volume", T.DoubleType()), T.StructField("market_cap", T.DoubleType()),
 ])
-def _COUNT(key: str) -> T.StructType:
+def _counts_schema(key: str) -> T.StructType:
     return T.StructType([T.StructField(key, T.StringType()), T.StructField("count", T.LongType())])
 
 
@@ -146,7 +146,7 @@ def running_url_count_stream(
     p = job_paths(spark, "running_url_count_stream")
     stream = J.url_totals(_table_stream(spark, folder, "click_log", max_files_per_trigger))
     run_available(stream, upsert_writer(p.table()), p.checkpoint, _parts(spark, partitions))
-    return read_upserts(spark, p.table(), _COUNT("url"), ["url"])
+    return read_upserts(spark, p.table(), _counts_schema("url"), ["url"])
 
 
 def url_view_counts_merge(
@@ -173,7 +173,7 @@ def running_word_count_stream(
     p = job_paths(spark, "running_word_count_stream")
     stream = J.word_totals(J.line_tokens(_table_stream(spark, folder, "text_lines", max_files_per_trigger)))
     run_available(stream, upsert_writer(p.table()), p.checkpoint, _parts(spark, partitions))
-    return read_upserts(spark, p.table(), _COUNT("word"), ["word"])
+    return read_upserts(spark, p.table(), _counts_schema("word"), ["word"])
 
 
 def running_word_count_per_record_stream(
@@ -188,7 +188,7 @@ def running_word_count_per_record_stream(
     writer = J.per_token_writer(p.table(), p.table("totals"))
     run_available(J.line_tokens(lines).select("word"), lambda w: w.outputMode("append").foreachBatch(writer),
                   p.checkpoint, _parts(spark, partitions))
-    return read_batches(spark, p.table(), _COUNT("word")).drop("batch_id")
+    return read_batches(spark, p.table(), _counts_schema("word")).drop("batch_id")
 
 
 def message_tap_stream(

@@ -10,7 +10,7 @@ from streamtally.streaming import jobs as J
 from streamtally.streaming.late import count_with_late_drops, read_late_clicks, record_late_clicks
 from streamtally.streaming.runner import run_available
 from streamtally.streaming.tables import parquet_append, read_batches, read_upserts, upsert_writer
-from streamtally.plans.streams import _COUNT
+from streamtally.plans.streams import _counts_schema
 
 CLICK_SCHEMA = "user string, url string, time long, received_at timestamp"
 
@@ -77,17 +77,17 @@ def test_running_totals_update_and_per_record(spark, workdir):
     log = os.path.join(workdir, "log")
     totals = J.word_totals(J.line_tokens(stream_table(spark, src, 1)))
     run_available(totals, upsert_writer(log), os.path.join(workdir, "ck"), 2)
-    batches = read_batches(spark, log, _COUNT("word")).collect()
+    batches = read_batches(spark, log, _counts_schema("word")).collect()
     emitted = sorted((r.batch_id, r.word, r["count"]) for r in batches)
     assert emitted == [(0, "a", 2), (0, "b", 1), (1, "a", 3)]
-    latest = sorted((r.word, r["count"]) for r in read_upserts(spark, log, _COUNT("word"), ["word"]).collect())
+    latest = sorted((r.word, r["count"]) for r in read_upserts(spark, log, _counts_schema("word"), ["word"]).collect())
     assert latest == [("a", 3), ("b", 1)]
 
     out = os.path.join(workdir, "per_record")
     writer = J.per_token_writer(out, os.path.join(workdir, "totals"), chunk=2)
     per = J.line_tokens(stream_table(spark, src, 1)).select("word")
     run_available(per, lambda w: w.foreachBatch(writer), os.path.join(workdir, "ck2"), 2)
-    got = sorted((r.batch_id, r.word, r["count"]) for r in read_batches(spark, out, _COUNT("word")).collect())
+    got = sorted((r.batch_id, r.word, r["count"]) for r in read_batches(spark, out, _counts_schema("word")).collect())
     assert got == [(0, "a", 1), (0, "a", 2), (0, "b", 1), (1, "a", 3)]
 
 
@@ -100,7 +100,7 @@ def test_per_token_numbers_split_a_hot_word(spark, workdir):
     run_available(J.line_tokens(stream_table(spark, src, 1)).select("word"), lambda w: w.foreachBatch(writer),
                   os.path.join(workdir, "ck"), 2)
     got = {}
-    for r in read_batches(spark, out, _COUNT("word")).collect():
+    for r in read_batches(spark, out, _counts_schema("word")).collect():
         got.setdefault(r.word, []).append(r["count"])
     assert sorted(got["w"]) == list(range(1, 202))
     assert sorted(got["x"]) == list(range(1, 14))
@@ -190,7 +190,7 @@ def test_ranked_windows_are_written_once_across_restarts(spark, workdir):
 
 def test_upsert_log_compaction_keeps_latest(spark, workdir):
     from streamtally.streaming.tables import compact_upserts, write_batch
-    schema = _COUNT("word")
+    schema = _counts_schema("word")
     log = os.path.join(workdir, "log")
     write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, 0)
     write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)
