@@ -17,21 +17,22 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "access_log")).select("file", "line_no", "value")
 
 
-def requests(lines: DataFrame, strict: bool = False) -> DataFrame:
+def requests(lines: DataFrame, strict: bool = False, tz: str = "UTC") -> DataFrame:
     """Requests of the log lines, one per (file, line_no). The lines are parsed before the
     de-duplication shuffle, so only the short request columns are shuffled; copies of a
     line parse to identical rows, so whole-row de-duplication suffices."""
-    return L.parse_requests(lines, strict=strict).distinct()
+    return L.parse_requests(lines, strict=strict, tz=tz).distinct()
 
 
-def log_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw log lines to a request table: time (lenient, epoch ms), method and path."""
-    return requests(_lines(spark, folder))
+def log_requests(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Raw log lines to a request table: time (lenient, epoch ms; log clocks in zone ``tz``),
+    method and path."""
+    return requests(_lines(spark, folder), tz=tz)
 
 
-def log_requests_strict(spark: SparkSession, folder: str) -> DataFrame:
+def log_requests_strict(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Requests whose time text is a real date and clock time; other lines are dropped."""
-    return requests(_lines(spark, folder), strict=True)
+    return requests(_lines(spark, folder), strict=True, tz=tz)
 
 
 def log_unparsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +60,14 @@ def page_views(requests_df: DataFrame, size: str = "10 seconds", slide: str | No
     ).select("method", "count", "first_ts_ms", "window_start", "window_end")
 
 
-def page_views_sliding(spark: SparkSession, folder: str) -> DataFrame:
+def page_views_sliding(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Requests per method in 10 s windows every 5 s."""
-    return page_views(log_requests(spark, folder))
+    return page_views(log_requests(spark, folder, tz))
 
 
-def page_views_daily(spark: SparkSession, folder: str) -> DataFrame:
+def page_views_daily(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Requests per method per UTC day."""
-    return page_views(log_requests(spark, folder), "1 day", None)
+    return page_views(log_requests(spark, folder, tz), "1 day", None)
 
 
 def total_page_views_sliding(spark: SparkSession, folder: str) -> DataFrame:
