@@ -82,3 +82,31 @@ def test_lenient_times_in_another_zone(spark):
     utc = {r.line_no: r.ts_ms for r in parse_requests(df).collect()}
     tokyo = {r.line_no: r.ts_ms for r in parse_requests(df, tz="Asia/Tokyo").collect()}
     assert {k: utc[k] - tokyo[k] for k in utc} == {0: 9 * 3_600_000, 1: 9 * 3_600_000}
+
+
+@pytest.mark.parametrize("text,valid", [
+    ("2024-02-29 00:00:00.000", True), ("2023-02-29 00:00:00.000", False),
+    ("1900-02-29 00:00:00.000", False), ("2000-02-29 23:59:59.999", True),
+    ("2024-04-31 00:00:00.000", False), ("2024-12-31 24:00:00.000", False),
+    ("2024-00-10 00:00:00.000", False), ("2024-01-00 00:00:00.000", False),
+    ("2024-01-01 00:60:00.000", False), ("2024-01-01 00:00:60.000", False),
+])
+def test_valid_time_text(spark, text, valid):
+    from pyspark.sql import functions as F
+
+    from streamtally.functions.logs import valid_time_text
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(valid_time_text(F.col("t"))).first()[0] is valid
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("2024-00-10 00:00:00.000", (2023, 12, 10, 0)), ("2024-01-00 00:00:00.000", (2023, 12, 31, 0)),
+    ("2024-12-32 00:00:00.000", (2025, 1, 1, 0)), ("2023-02-29 99:00:00.000", (2023, 3, 5, 3)),
+])
+def test_lenient_rollover(spark, text, expected):
+    from pyspark.sql import functions as F
+
+    from streamtally.functions.logs import lenient_epoch_ms
+    df = spark.createDataFrame([(text,)], "t string")
+    y, m, d, h = expected
+    assert df.select(lenient_epoch_ms(F.col("t"))).first()[0] == _ms(y, m, d, h, 0, 0)
