@@ -84,13 +84,16 @@ def word_count_merge(spark: SparkSession, text_dir: str, table_dir: str) -> None
 
 def start_word_count_stream(spark: SparkSession, text_dir: str, table_root: str, checkpoint: str,
                             available_now: bool = False, max_files_per_trigger: int | None = None,
-                            partitions: int | None = None) -> StreamingQuery:
+                            partitions: int | None = None,
+                            compact_every: int | None = 100) -> StreamingQuery:
     """Starts the running word count over files landing in ``text_dir``; each micro-batch
     upserts the changed totals into the upsert log at ``table_root``. Each file is read
-    once across restarts (the file source logs it in the checkpoint)."""
+    once across restarts (the file source logs it in the checkpoint). The log is folded into
+    a snapshot every ``compact_every`` micro-batches."""
     tokens = J.line_tokens(stream_text_folder(spark, text_dir, max_files_per_trigger), dedupe=False)
     with state_partitions(spark, partitions):
-        return start(upsert_writer(table_root)(J.word_totals(tokens).writeStream), checkpoint, available_now)
+        writer = upsert_writer(table_root, ["word"], compact_every)
+        return start(writer(J.word_totals(tokens).writeStream), checkpoint, available_now)
 
 
 def read_streamed_word_totals(spark: SparkSession, table_root: str) -> DataFrame:

@@ -42,6 +42,10 @@ _MESSAGE = T.StructType([
 _METRICS = T.StructType(_MESSAGE.fields + [
     T.StructField("volume", T.DoubleType()), T.StructField("market_cap", T.DoubleType()),
 ])
+# Upsert logs are folded into a snapshot every this many micro-batches.
+COMPACT_EVERY = 100
+
+
 def _counts_schema(key: str) -> T.StructType:
     return T.StructType([T.StructField(key, T.StringType()), T.StructField("count", T.LongType())])
 
@@ -145,7 +149,8 @@ def running_url_count_stream(
     """Changed click totals per URL each micro-batch, upserted; returns the latest per URL."""
     p = job_paths(spark, "running_url_count_stream")
     stream = J.url_totals(_table_stream(spark, folder, "click_log", max_files_per_trigger))
-    run_available(stream, upsert_writer(p.table()), p.checkpoint, _parts(spark, partitions))
+    writer = upsert_writer(p.table(), ["url"], COMPACT_EVERY)
+    run_available(stream, writer, p.checkpoint, _parts(spark, partitions))
     return read_upserts(spark, p.table(), _counts_schema("url"), ["url"])
 
 
@@ -158,7 +163,8 @@ def url_view_counts_merge(
     """Window counts per URL upserted each micro-batch; late clicks correct old windows."""
     p = job_paths(spark, "url_view_counts_merge")
     stream = J.url_window_totals(_table_stream(spark, folder, "click_log", max_files_per_trigger))
-    run_available(stream, upsert_writer(p.table()), p.checkpoint, _parts(spark, partitions))
+    writer = upsert_writer(p.table(), ["url", "window_start"], COMPACT_EVERY)
+    run_available(stream, writer, p.checkpoint, _parts(spark, partitions))
     latest = read_upserts(spark, p.table(), _URL_VIEWS, ["url", "window_start"])
     return latest.select(*_URL_VIEWS.fieldNames())
 
@@ -172,7 +178,8 @@ def running_word_count_stream(
     """Changed word totals each micro-batch, upserted; returns the latest per word."""
     p = job_paths(spark, "running_word_count_stream")
     stream = J.word_totals(J.line_tokens(_table_stream(spark, folder, "text_lines", max_files_per_trigger)))
-    run_available(stream, upsert_writer(p.table()), p.checkpoint, _parts(spark, partitions))
+    writer = upsert_writer(p.table(), ["word"], COMPACT_EVERY)
+    run_available(stream, writer, p.checkpoint, _parts(spark, partitions))
     return read_upserts(spark, p.table(), _counts_schema("word"), ["word"])
 
 

@@ -71,10 +71,18 @@ def read_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: lis
     return latest_per_key(_overlay(spark, root, schema), keys)
 
 
-def upsert_writer(root: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
+def upsert_writer(root: str, keys: list[str] | None = None,
+                  compact_every: int | None = None) -> Callable[[DataStreamWriter], DataStreamWriter]:
     """Writer configuration for update-mode output: each micro-batch's changed rows are
-    appended to the upsert log at ``root``, keyed by batch id."""
-    return lambda w: w.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, root, bid))
+    appended to the upsert log at ``root``, keyed by batch id. With ``keys`` and
+    ``compact_every``, every that many batches the log is folded into a snapshot, so reads
+    stay proportional to the table while the stream runs for a long time."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, root, batch_id)
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            compact_upserts(df.sparkSession, root, df.schema, keys)
+
+    return lambda w: w.outputMode("update").foreachBatch(write)
 
 
 def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> int | None:

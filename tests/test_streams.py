@@ -239,3 +239,13 @@ def test_page_views_job_reads_text_folders(spark, workdir):
     t0, w = 1709287201000, 1709287200000  # 10:00:01.000 and the 10:00:00 window start
     assert got == [("get", w - 5000, 1, t0), ("get", w, 1, t0),
                    ("post", w - 5000, 1, t0 + 3000), ("post", w, 1, t0 + 3000)]
+
+
+def test_update_stream_with_compaction(spark, workdir):
+    src, log = os.path.join(workdir, "in"), os.path.join(workdir, "log")
+    _land(spark, src, [[("f", 0, "a b a")], [("g", 0, "a c")], [("h", 0, "b")]], LINE_SCHEMA)
+    totals = J.word_totals(J.line_tokens(stream_table(spark, src, 1)))
+    run_available(totals, upsert_writer(log, ["word"], compact_every=2), os.path.join(workdir, "ck"), 2)
+    got = sorted((r.word, r["count"]) for r in read_upserts(spark, log, _counts_schema("word"), ["word"]).collect())
+    assert got == [("a", 3), ("b", 2), ("c", 1)]
+    assert os.path.isdir(os.path.join(log, "_snapshots"))
