@@ -15,7 +15,7 @@ Every writer is exactly-once across restarts from the same checkpoint.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,8 +142,10 @@ def late_click_writer(root: str, size_ms: int = 10_000, slide_ms: int = 5_000):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clicks = batch.where(F.col("url").isNotNull())
         judged_by = mark(spark, batch_id - 2)
+        seen = Observation(f"late_clicks_{batch_id}")
+        # The batch's largest time is collected while the dropped rows are written.
+        clicks = batch.where(F.col("url").isNotNull()).observe(seen, F.max("time").alias("m"))
         if judged_by is not None:
             last = F.floor(F.col("time") / slide_ms).cast("long") * slide_ms
             windows = clicks.select(
@@ -154,9 +156,11 @@ def late_click_writer(root: str, size_ms: int = 10_000, slide_ms: int = 5_000):
             )
             dropped = windows.where(F.col("window_end") <= F.lit(judged_by)).select(*_DROPPED_COLUMNS)
             write_batch(dropped, dropped_root, batch_id)
-        batch_max = clicks.agg(F.max("time")).first()[0]
-        seen = [v for v in (mark(spark, batch_id - 1), batch_max) if v is not None]
-        known[batch_id] = max(seen) if seen else None
+        else:
+            clicks.write.format("noop").mode("overwrite").save()
+        batch_max = seen.get.get("m")
+        marks = [v for v in (mark(spark, batch_id - 1), batch_max) if v is not None]
+        known[batch_id] = max(marks) if marks else None
         write_batch(spark.createDataFrame([(known[batch_id],)], _MARK_SCHEMA), marks_root, batch_id)
 
     return write
