@@ -6,16 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.languages import identify_languages, learn_profiles
+from streamtally.llm.licences import find_licences
 from streamtally.llm.line_templates import drop_recurring_lines
 from streamtally.llm.mixing import cycling_weights, mix_sources
 from streamtally.llm.near_documents import near_duplicates
+from streamtally.llm.near_vectors import near_vectors
 from streamtally.llm.packing import pack_documents
+from streamtally.llm.toxicity import grade_severity, learn_severity
+from streamtally.llm.url_rules import Rule, judge_urls
+
+SITE_RULES = [
+    Rule("com/", block=False),
+    Rule("example.com/en/", block=True),
+    Rule("www.example.com/en/", block=False),
+    Rule("net/es/", block=True),
+    Rule("net/fr/", block=True),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url with the rule that fits it best and the verdict."""
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def document_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document.
+
+    Labels grade the documents that the model learns from: 0 harmless, 1 toxic, 2 toxic and of poor
+    quality besides.
+    """
+    docs = _table(spark, folder, "documents")
+    poor = F.coalesce(1 - F.col("quality"), F.lit(0))
+    grades = _table(spark, folder, "labels").select("doc_id", F.when(F.col("toxic") > 0, 1 + poor).when(F.col("toxic") == 0, 0).alias("grade"))
+    return grade_severity(docs, learn_severity(docs, grades))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence sentences and licences of every document."""
+    return find_licences(_table(spark, folder, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between near-duplicate embeddings, and the vector of each group to keep."""
+    return near_vectors(_table(spark, folder, "embeddings"))
+
+
 def near_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, with the one of each group to keep."""
     return near_duplicates(_table(spark, folder, "documents"))

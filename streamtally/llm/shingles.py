@@ -57,8 +57,8 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the bounds of each text's words in that array."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, or of its first `most` bytes, and the bounds of each text's words in that array."""
     word = ~_SPACE[data]
     start, end = word.copy(), word.copy()
     start[1:] &= ~word[:-1]
@@ -68,6 +68,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     start[edges] = word[edges]
     end[edges - 1] = word[edges - 1]
     start, end = np.flatnonzero(start), np.flatnonzero(end)
+    if most:
+        end = np.minimum(end, start + most - 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[_LOWER[data]] * _powers(_BASE, len(data)), out=total[1:])
     hashes = (total[end + 1] - total[start]) * _powers(_BASE_INVERSE, len(data))[start]
