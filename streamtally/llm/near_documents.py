@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
 from streamtally.llm.shingles import mix, shingle_sets, slices
-from streamtally.llm.tables import stored
+from streamtally.llm.tables import sent_if_small, stored
 
 BINS = 128
 BAND_ROWS = 4  # 32 bands: a pair at similarity 0.75 shares a bucket with probability 0.999995
@@ -125,11 +125,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = (
         signed.join(classes.select("id", *own), ["id", *own], "left_semi")
         .select("id", "n", F.explode("buckets").alias("bucket"))
-        .distinct()
     )
     members = stored(members, "near_documents")
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1"), "near_documents")
-    members = stored(members.join(sizes, "bucket"), "near_documents")
+    members = stored(members.join(sent_if_small(sizes), "bucket"), "near_documents")
     met = stored(members.groupBy("id").agg(F.sum("met").alias("score")), "near_documents")
     centre = members.join(met, "id").groupBy("bucket").agg(F.max(F.struct("score", "id", "n")).alias("centre"))
     pairs = (
@@ -141,7 +140,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     pairs = stored(pairs, "near_documents")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near_documents")
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles array<long>")
+    sets = texts.join(sent_if_small(wanted), "id", "left_semi").mapInArrow(_sets(size), f"id {id_type}, shingles array<long>")
     sets = stored(sets, "near_documents")
     links = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamtally.workspace import new_work_dir
 
@@ -17,3 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few narrow columns, marked for broadcasting if it has at most `rows` rows.
+
+    Joining documents with it then moves no text; beyond that size both sides are shuffled.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
