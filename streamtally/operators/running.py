@@ -7,7 +7,7 @@ one key holds a large share of the data. Instead:
 1. range-partition on ``(key, order...)``: Spark samples the data for balanced bounds,
    so a hot key is spread over several consecutive partitions;
 2. number the rows of each key inside each partition (one vectorized pass per Arrow batch);
-3. checkpoint the numbered rows, take the row count per (partition, key) and prefix-sum
+3. store the numbered rows, take the row count per (partition, key) and prefix-sum
    those counts over the partitions of each key; only the first key of a partition can continue an earlier partition, so the offset
    table has at most one row per partition and is safe to broadcast;
 4. add the offset of the row's (partition, key).
@@ -15,31 +15,33 @@ one key holds a large share of the data. Instead:
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.workspace import checkpointed
+from streamtally.workspace import stored
 
 _PID, _LOCAL, _OFF = "_pid", "_local", "_offset"
 
 
 def _local_numbers(key: str):
     def number(batches):
-        carry_key, carry_n = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{_LOCAL: pd.Series([], dtype="int64")})
+        last, upto = None, 0
+        for batch in batches:
+            if not len(batch):
                 continue
-            keys = pdf[key]
-            local = keys.groupby(keys, sort=False).cumcount().astype("int64") + 1
-            if carry_key is not None:
-                local = local + (keys == carry_key).astype("int64") * carry_n
-            last = keys.iloc[-1]
-            carry_n = int(local.iloc[-1])
-            carry_key = last
-            yield pdf.assign(**{_LOCAL: local.values})
+            keys = batch[key]
+            first = np.ones(len(keys), bool)
+            first[1:] = pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
+            starts, place = np.flatnonzero(first), np.arange(len(keys))
+            local = place - starts[np.cumsum(first) - 1] + 1
+            if keys[0] == last:
+                local[: starts[1] if len(starts) > 1 else None] += upto
+            last, upto = keys[-1], int(local[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(local)], [*batch.schema.names, _LOCAL])
     return number
 
 
@@ -55,12 +57,12 @@ def running_count(df: DataFrame, key: str, order: list[Column], partitions: int,
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PID, F.spark_partition_id())
     )
-    numbered = ranged.mapInPandas(
+    numbered = ranged.mapInArrow(
         _local_numbers(key), T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType())])
     )
     # Both uses below must see the same partitioning: a second sampling of the input could
-    # draw other range bounds, so the numbered rows are checkpointed once.
-    numbered = checkpointed(numbered)
+    # draw other range bounds, so the numbered rows are stored once.
+    numbered = stored(numbered, "running_count")
     per_part = numbered.groupBy(_PID, key).agg(F.max(_LOCAL).alias("_n"))
     earlier = Window.partitionBy(key).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

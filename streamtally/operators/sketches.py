@@ -4,56 +4,24 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from streamtally.workspace import checkpointed
-
-
-def _misra_gries(item: str, k: int):
-    """Per-partition Misra-Gries summary with ``k`` counters.
-
-    Each counter under-counts its item by at most (tokens seen) / (k + 1). The partition's
-    token total is emitted as a row with a null item."""
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += len(pdf)
-            counters = counters.add(pdf[item].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({item: counters.index.astype(object), "estimate": counters.values.astype("int64")})
-        yield pd.concat(
-            [out, pd.DataFrame({item: [None], "estimate": [total]})], ignore_index=True
-        )
-
-    return summarize
 
 
 def frequent_items(df: DataFrame, item: str, support: float = 0.001) -> DataFrame:
-    """Items whose share of rows may reach ``support``, with lower-bound estimates.
+    """Items whose share of rows may reach ``support``, with estimated counts.
 
-    Guarantees, with T the number of rows and c the exact count of an item: every item with
-    c >= support*T is reported, none with c < support*T/2 is, and each estimate lies in
-    [c - support*T/2, c]. Each partition keeps k = ceil(2/support) counters (mergeable
-    Misra-Gries summaries); summaries are summed per item across partitions, so the total
-    under-count stays below T/(k+1). Memory is O(k) per task and at most k rows per task
-    enter the shuffle, however large or skewed the input."""
-    k = math.ceil(2.0 / support)
-    schema = T.StructType([T.StructField(item, df.schema[item].dataType), T.StructField("estimate", T.LongType())])
-    summaries = df.select(item).mapInPandas(_misra_gries(item, k), schema)
-    # At most k + 1 rows per task: checkpointed, so the total and the filter below read the
-    # same small table instead of running the input pipeline twice.
-    merged = checkpointed(summaries.groupBy(item).agg(F.sum("estimate").alias("estimate")))
-    total = merged.where(F.col(item).isNull()).select(F.sum("estimate")).scalar()
-    return merged.where(F.col(item).isNotNull() & (F.col("estimate") * 2 >= total * F.lit(support)))
+    With T the number of rows and c an item's exact count: every item with c >= support*T is
+    reported, none with c < support*T/2 is, and each estimate lies in [c, c + support*T/2]. The
+    sketch overcounts by at most 3.5 T over its size, which is therefore at least 8/support;
+    at most 2/support items can pass. Memory is bounded by that size in each task, and only the
+    sketches are merged."""
+    tracked = 2 ** math.ceil(math.log2(8 / support))
+    sketch = F.expr(f"approx_top_k(`{item}`, {math.ceil(2 / support)}, {tracked})")
+    found = df.agg(F.count(item).alias("_total"), sketch.alias("_top")).select("_total", F.explode("_top").alias("_x"))
+    return found.select(F.col("_x.item").alias(item), F.col("_x.count").alias("estimate"), "_total").where(
+        F.col("estimate") >= F.col("_total") * F.lit(support)
+    ).drop("_total")
 
 
 def approx_distinct(df: DataFrame, column: str, lg_k: int = 16) -> DataFrame:
@@ -68,5 +36,6 @@ def distinct_sketch_estimate(column: str, lg_k: int = 12) -> F.Column:
     """Aggregate expression: HLL sketch estimate of distinct ``column`` values in a group.
 
     Sketches start sparse, so small groups stay small; lg_k=12 gives about 1.6 % relative
-    standard error on large groups."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+    standard error on large groups. The sketch skips empty strings, so every value enters it behind
+    a sign."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k)).cast("double")

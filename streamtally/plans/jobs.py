@@ -27,11 +27,13 @@ WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 
 
 def page_views_job(spark: SparkSession, log_dir: str, output_table: str,
-                   size: str = "10 seconds", slide: str | None = "5 seconds") -> None:
+                   size: str = "10 seconds", slide: str | None = "5 seconds",
+                   strict: bool = False, tz: str = "UTC") -> None:
     """Reads every log file under ``log_dir`` as lines and writes requests per method and
     window as a new snapshot of the versioned table ``output_table``, replacing the
-    earlier run's snapshot for readers (``read_version``)."""
-    requests = parse_requests(read_text_folder(spark, log_dir))
+    earlier run's snapshot for readers (``read_version``). ``strict`` and ``tz`` as in
+    ``parse_requests``."""
+    requests = parse_requests(read_text_folder(spark, log_dir), strict, tz)
     write_version(page_views(requests, size, slide), output_table)
 
 

@@ -49,4 +49,5 @@ def top_words_approx(spark: SparkSession, folder: str, support: float = 0.001) -
 
 def distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct words (HLL sketch, about 0.4 % standard error)."""
-    return approx_distinct(tokens(spark, folder), "word")
+    lines = read_table(spark, table_path(folder, "text_lines")).select("file", "line_no", "value")
+    return approx_distinct(tokenize(lines), "word")  # repeated lines bring no new words

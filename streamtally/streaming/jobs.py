@@ -15,7 +15,7 @@ Every writer is exactly-once across restarts from the same checkpoint.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from streamtally.sinks import labelled
 from streamtally.sources.kafka import decode_messages, read_kafka
 from streamtally.sources.tables import stream_table
 from streamtally.streaming.runner import run_to_end, start
-from streamtally.streaming.tables import parquet_append, read_batches, write_batch
+from streamtally.streaming.tables import parquet_append, write_batch
 
 LINE_KEY = ["file", "line_no"]
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -41,22 +41,21 @@ RECEIVED_LABEL = "接受到数据："
 
 # ---------------------------------------------------------------- access logs
 
-def request_stream(lines: DataFrame) -> DataFrame:
-    """Parsed requests of a stream of log lines (file, line_no, value), each line once even
-    when it is delivered again later; the key state lives in the checkpoint."""
-    return parse_requests(lines).dropDuplicates(LINE_KEY)
+def request_stream(lines: DataFrame, strict: bool = False, tz: str = "UTC") -> DataFrame:
+    """Parsed requests of a stream of log lines. Lines with ``file`` and ``line_no`` count once
+    even when they are delivered again later (the key state lives in the checkpoint); lines of
+    landed text files have neither, and each file is read once. ``strict`` and ``tz`` as in
+    ``parse_requests``."""
+    requests = parse_requests(lines, strict, tz)
+    return requests.dropDuplicates(LINE_KEY) if set(LINE_KEY) <= set(requests.columns) else requests
 
 
 def closed_page_views(lines: DataFrame, delay: str = "0 seconds", size: str = "10 seconds",
-                      slide: str | None = "5 seconds") -> DataFrame:
+                      slide: str | None = "5 seconds", strict: bool = False, tz: str = "UTC") -> DataFrame:
     """Requests per method and event-time window, emitted once the watermark closes each
-    window (append mode)."""
-    req = (
-        parse_requests(lines)
-        .withColumn("ts", event_time("ts_ms"))
-        .withWatermark("ts", delay)
-        .dropDuplicates(LINE_KEY)
-    )
+    window (append mode). Repeated lines are removed before the watermark applies: a request
+    behind it still counts in every window that is open."""
+    req = request_stream(lines, strict, tz).withColumn("ts", event_time("ts_ms")).withWatermark("ts", delay)
     return windowed_count(req, ["method"], "ts", size, slide, extra=[F.min("ts_ms").alias("first_ts_ms")]).select(
         "method", "count", "first_ts_ms", "window_start", "window_end"
     )
@@ -116,56 +115,6 @@ def url_totals(click_stream: DataFrame) -> DataFrame:
     return click_stream.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("count"))
 
 
-_MARK_SCHEMA = T.StructType([T.StructField("max_time", T.LongType())])
-_DROPPED_COLUMNS = ["user", "url", "time", "received_at", "window_start", "window_end"]
-
-
-def late_click_writer(root: str, size_ms: int = 10_000, slide_ms: int = 5_000):
-    """``foreachBatch`` function that records the clicks a watermarked window count drops.
-
-    With a zero-delay watermark, micro-batch k judges lateness against the largest event
-    time of batches up to k-2 (the watermark in force when the previous batch ran). A click
-    of batch k misses each of its windows whose end is at or before that time. Each batch
-    logs the largest click time seen so far (one number per batch) for the batches after
-    it; the log is read back only when the query restarts."""
-    marks_root, dropped_root = f"{root}/marks", f"{root}/dropped"
-    per_click = size_ms // slide_ms
-    known: dict[int, int | None] = {}
-
-    def mark(spark, batch_id: int) -> int | None:
-        if batch_id < 0:
-            return None
-        if batch_id not in known:
-            for r in read_batches(spark, marks_root, _MARK_SCHEMA).collect():
-                known[r["batch_id"]] = r["max_time"]
-        return known.get(batch_id)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        judged_by = mark(spark, batch_id - 2)
-        seen = Observation(f"late_clicks_{batch_id}")
-        # The batch's largest time is collected while the dropped rows are written.
-        clicks = batch.where(F.col("url").isNotNull()).observe(seen, F.max("time").alias("m"))
-        if judged_by is not None:
-            last = F.floor(F.col("time") / slide_ms).cast("long") * slide_ms
-            windows = clicks.select(
-                "user", "url", "time", "received_at",
-                F.explode(F.sequence(F.lit(0), F.lit(per_click - 1))).alias("_i"),
-            ).withColumn("window_start", last - F.col("_i") * slide_ms).withColumn(
-                "window_end", F.col("window_start") + size_ms
-            )
-            dropped = windows.where(F.col("window_end") <= F.lit(judged_by)).select(*_DROPPED_COLUMNS)
-            write_batch(dropped, dropped_root, batch_id)
-        else:
-            clicks.write.format("noop").mode("overwrite").save()
-        batch_max = seen.get.get("m")
-        marks = [v for v in (mark(spark, batch_id - 1), batch_max) if v is not None]
-        known[batch_id] = max(marks) if marks else None
-        write_batch(spark.createDataFrame([(known[batch_id],)], _MARK_SCHEMA), marks_root, batch_id)
-
-    return write
-
-
 # ---------------------------------------------------------------- words
 
 def line_tokens(lines: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -1,36 +1,70 @@
 """Window counts that drop late clicks, and the side table of what was dropped.
 
-Both queries read the same click stream with the same micro-batch boundaries (for a file
-stream: ``maxFilesPerTrigger``), so the side table can name, per click, the windows the
-counting query refused it."""
+One query judges every click once per window and writes the counted and the dropped pairs of a
+micro-batch under the same batch id, so together they always hold every click. A click of batch k
+is too late for a window that ends at or before the largest time of batches up to k-2, which each
+batch records for those after it. The query keeps no Spark state and no watermark: a stop between
+batches adds no batch and changes no judgement."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.streaming.jobs import closed_url_views, late_click_writer
 from streamtally.streaming.runner import run_available
-from streamtally.streaming.tables import parquet_append, read_batches
+from streamtally.streaming.tables import read_batches, write_batch
 
 DROPPED = T.StructType([
     T.StructField("user", T.StringType()), T.StructField("url", T.StringType()),
     T.StructField("time", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("window_start", T.LongType()), T.StructField("window_end", T.LongType()),
 ])
+_COUNTED = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("window_start", T.LongType()),
+    T.StructField("window_end", T.LongType()), T.StructField("count", T.LongType()),
+])
+_MARKS = T.StructType([T.StructField("latest", T.LongType())])
+
+
+def late_click_judge(root: str, size_ms: int = 10_000, slide_ms: int = 5_000):
+    """``foreachBatch`` function writing counts, dropped clicks and the batch's mark under ``root``."""
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = read_batches(spark, f"{root}/marks", _MARKS).where(F.col("batch_id").isin(batch_id - 1, batch_id - 2))
+        marks = {row["batch_id"]: row["latest"] for row in before.collect()}
+        batch = batch.persist()
+        try:
+            last = F.floor(F.col("time") / slide_ms).cast("long") * slide_ms
+            starts = F.sequence(last - (size_ms // slide_ms - 1) * slide_ms, last, F.lit(slide_ms).cast("long"))
+            pairs = batch.where("url is not null").select("*", F.explode(starts).alias("window_start"))
+            pairs = pairs.withColumn("window_end", F.col("window_start") + size_ms)
+            closed = F.lit(marks.get(batch_id - 2)).cast("long")
+            late = F.coalesce(F.col("window_end") <= closed, F.lit(False))
+            counted = pairs.where(~late).groupBy("url", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+            write_batch(counted, f"{root}/counted", batch_id)
+            write_batch(pairs.where(late).select(*DROPPED.names), f"{root}/dropped", batch_id)
+            latest = F.greatest(F.max("time"), F.lit(marks.get(batch_id - 1)).cast("long"))
+            write_batch(batch.agg(latest.alias("latest")), f"{root}/marks", batch_id)
+        finally:
+            batch.unpersist()
+    return judge
 
 
-def count_with_late_drops(click_stream: DataFrame, sink: str, checkpoint: str, partitions: int | None = None) -> None:
-    """Runs the zero-delay watermarked URL window count over the available clicks,
-    appending closed windows to ``sink``."""
-    run_available(closed_url_views(click_stream), parquet_append(sink), checkpoint, partitions)
+def judge_clicks(click_stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Judges the clicks that have arrived; called again, it goes on where it stopped."""
+    run_available(click_stream, lambda w: w.foreachBatch(late_click_judge(root)), checkpoint)
 
 
-def record_late_clicks(click_stream: DataFrame, root: str, checkpoint: str) -> None:
-    """Runs the side query that writes each (click, window) pair too late to count."""
-    writer = late_click_writer(root)
-    run_available(click_stream, lambda w: w.outputMode("append").foreachBatch(writer), checkpoint)
+def read_counted_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per URL and closed window, without those that came too late."""
+    latest = read_batches(spark, f"{root}/marks", _MARKS).agg(F.max("latest").alias("latest"))
+    counted = read_batches(spark, f"{root}/counted", _COUNTED).join(F.broadcast(latest), F.col("window_end") <= F.col("latest"))
+    return counted.groupBy("url", "window_start", "window_end").agg(F.sum("count").alias("count")).select(
+        "url", "count", "window_start", "window_end"
+    )
 
 
 def read_late_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Each click and window in which it came too late to count."""
     return read_batches(spark, f"{root}/dropped", DROPPED).drop("batch_id")

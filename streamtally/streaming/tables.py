@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -55,14 +57,19 @@ def _snapshot_root(root: str) -> str:
     return f"{root.rstrip('/')}/_snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+_SNAPSHOT = "upto long, folder string, at long"
+
+
+def _latest_snapshot(spark: SparkSession, root: str, below: int | None = None):
     try:
-        marks = spark.read.schema("upto long").parquet(f"{_snapshot_root(root)}/commits")
+        marks = spark.read.schema(_SNAPSHOT).parquet(f"{_snapshot_root(root)}/commits")
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return None
         raise
-    return marks.agg(F.max("upto")).first()[0]
+    if below is not None:
+        marks = marks.where(F.col("upto") < below)
+    return marks.agg(F.max(F.struct("upto", "at", "folder"))).first()[0]
 
 
 def read_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
@@ -94,8 +101,9 @@ def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, keys:
     if upto is None:
         return None
     current = latest_per_key(_overlay(spark, root, schema, upto), keys)
-    current.write.mode("overwrite").parquet(f"{_snapshot_root(root)}/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("append").parquet(
+    folder = f"{upto}-{uuid.uuid4().hex}"  # of this attempt alone: a replay leaves committed snapshots as they are
+    current.write.parquet(f"{_snapshot_root(root)}/{folder}")
+    spark.createDataFrame([(upto, folder, time.time_ns())], _SNAPSHOT).coalesce(1).write.mode("append").parquet(
         f"{_snapshot_root(root)}/commits"
     )
     return upto
@@ -106,8 +114,8 @@ def _overlay(spark: SparkSession, root: str, schema: T.StructType, upto: int | N
     log = read_batches(spark, root, schema)
     if upto is not None:
         log = log.where(F.col(BATCH_COL) <= upto)
-    prev = _latest_snapshot(spark, root)
+    prev = _latest_snapshot(spark, root, upto)
     if prev is not None:
-        snap = spark.read.schema(schema).parquet(f"{_snapshot_root(root)}/upto={prev}")
-        log = snap.withColumn(BATCH_COL, F.lit(prev).cast("long")).unionByName(log.where(F.col(BATCH_COL) > prev))
+        snap = spark.read.schema(schema).parquet(f"{_snapshot_root(root)}/{prev['folder']}")
+        log = snap.withColumn(BATCH_COL, F.lit(prev["upto"]).cast("long")).unionByName(log.where(F.col(BATCH_COL) > prev["upto"]))
     return log

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,15 +29,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/streamtally/{name}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df):
-    """``df`` written once to the shared checkpoint folder and read back, cutting its
-    lineage: every later use sees the very same rows, and a lost executor re-reads the
-    files instead of recomputing upstream shuffles."""
-    spark = df.sparkSession
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Every later use sees the very same rows and reads only the columns it needs, a lost executor
+    costs a read and not a recomputation, and Spark knows the table's size: it broadcasts a small
+    one and can split a hot key of a large one in joins."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

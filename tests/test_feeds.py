@@ -140,3 +140,20 @@ def test_hot_token_windows_match_python(spark, sf001):
     want = sorted((start, i + 1, tok) for start, v in ranked.items() for i, (_, tok) in enumerate(sorted(v)[:2]))
     have = sorted((r.window_start, r["rank"], r.token) for r in tokens.top_hot_tokens(spark, sf001).collect())
     assert have == want
+
+
+def test_only_one_whole_object_is_read(spark):
+    # Messages made up for the test: a hot one, then the same with something more or other quotes.
+    good = '{"volumn24": 20000000, "circulatingMarketCap": 5}'
+    bad = [good + " trash", good + '{"a":1}', good + "]", good + "," + good, good.replace('"', "'"), "null", "[]", ""]
+    got = screen(spark.createDataFrame([(x,) for x in [good, *bad]], "value string")).collect()
+    assert [r.outcome for r in got] == ["hot"] + ["rejected"] * len(bad)
+
+
+def test_message_is_parsed_once_and_can_fail_the_job(spark, tmp_path):
+    spark.createDataFrame([("{}",)], "value string").write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    plan = screen(feed).where("outcome = 'hot'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    with pytest.raises(Exception, match="cannot judge message: {}"):
+        screen(feed, fail_on_reject=True).collect()

@@ -26,3 +26,15 @@ def test_running_count_splits_a_hot_key(spark):
 def test_running_count_empty(spark):
     df = spark.createDataFrame([], "key string, t long")
     assert running_count(df, "key", [F.col("t").asc()], partitions=4).count() == 0
+
+
+def test_running_count_keeps_times_around_the_clock_change(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = [1730611800000000, 1730615400000000]  # 2024-11-03 05:30 and 06:30 UTC
+        df = spark.createDataFrame([("k", m) for m in micros], "key string, m long").withColumn("at", F.timestamp_micros("m"))
+        got = running_count(df, "key", [F.col("m").asc()], partitions=2).select("m", F.unix_micros("at"), "count").orderBy("m")
+        assert [tuple(r) for r in got.collect()] == [(micros[0], micros[0], 1), (micros[1], micros[1], 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

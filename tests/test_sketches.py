@@ -58,3 +58,9 @@ def test_unique_visitors_estimates_within_ten_percent(spark, sf001):
     assert joined.where(F.col("visitors").isNull() | F.col("visitors_estimate").isNull()).count() == 0
     assert joined.where(F.abs(F.col("visitors_estimate") - F.col("visitors")) > 0.1 * F.col("visitors")).count() == 0
     assert exact.where("visitors > clicks").count() == 0
+
+
+def test_empty_strings_count_as_values(spark):
+    words = spark.createDataFrame([("",), ("a",), ("",)], "word string")
+    assert round(approx_distinct(words, "word").first()[0]) == 2
+    assert round(approx_distinct(words.where("word = ''"), "word").first()[0]) == 1

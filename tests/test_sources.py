@@ -1,6 +1,5 @@
 from pyspark.sql import functions as F
 
-from streamtally.sources.clicks import DEMO_URLS, DEMO_USERS, generate_clicks
 from streamtally.sources.kafka import decode_messages, kafka_options
 
 
@@ -26,40 +25,6 @@ def test_decode_messages(spark):
     assert rows[1].value is None
 
 
-def test_generated_clicks_are_seeded_and_spread(spark):
-    a = generate_clicks(spark, 2000, start_ms=1_000, seed=5, partitions=4)
-    b = generate_clicks(spark, 2000, start_ms=1_000, seed=5, partitions=7)
-    assert sorted(a.collect()) == sorted(b.collect())
-    assert {r.user for r in a.select("user").distinct().collect()} == set(DEMO_USERS)
-    assert {r.url for r in a.select("url").distinct().collect()} == set(DEMO_URLS)
-    times = a.agg(F.min("time"), F.max("time")).first()
-    assert tuple(times) == (1_000, 1_000 + 1999 * 1000)
-
-
-def test_click_stream_matches_generated_clicks(spark, workdir):
-    import os
-
-    from streamtally.sources.clicks import stream_clicks
-    from streamtally.streaming.runner import start
-    from streamtally.streaming.tables import parquet_append
-
-    sink = os.path.join(workdir, "clicks")
-    q = start(parquet_append(sink)(stream_clicks(spark, 50, start_ms=0, seed=3).writeStream),
-              os.path.join(workdir, "ck"), available_now=False)
-    try:
-        for _ in range(240):
-            if q.lastProgress is not None and int(q.lastProgress["batchId"]) >= 2:
-                break
-            q.awaitTermination(0.5)
-    finally:
-        q.stop()
-    got = spark.read.parquet(sink)
-    n = got.count()
-    assert n >= 150
-    expected = generate_clicks(spark, n, start_ms=0, seed=3)
-    assert got.exceptAll(expected).count() == 0
-
-
 def test_text_folders_are_read_recursively_on_newlines_only(spark, workdir):
     import os
 

@@ -1,13 +1,15 @@
 import os
 import time
 
-
+import pytest
+from pyspark.sql import functions as F
 
 from streamtally.plans import jobs
 from streamtally.sinks import current_version, read_version
+from streamtally.sources.files import stream_text_folder
 from streamtally.sources.tables import stream_table
 from streamtally.streaming import jobs as J
-from streamtally.streaming.late import count_with_late_drops, read_late_clicks, record_late_clicks
+from streamtally.streaming.late import judge_clicks, read_counted_windows, read_late_clicks
 from streamtally.streaming.runner import run_available
 from streamtally.streaming.tables import parquet_append, read_batches, read_upserts, upsert_writer
 from streamtally.plans.streams import _counts_schema
@@ -42,19 +44,70 @@ LATE_BATCHES = [
 ]
 
 
-def test_late_clicks_follow_the_watermark(spark, workdir):
-    src = os.path.join(workdir, "in")
-    _land(spark, src, LATE_BATCHES, CLICK_SCHEMA)
-    stream = stream_table(spark, src, max_files_per_trigger=1)
-    count_with_late_drops(stream, os.path.join(workdir, "out"), os.path.join(workdir, "ck"), 2)
-    got = sorted((r.window_start, r.url, r["count"]) for r in spark.read.parquet(os.path.join(workdir, "out")).collect())
+@pytest.mark.parametrize("stops", [False, True])
+def test_late_clicks_are_dropped_alike_with_and_without_stops(spark, workdir, stops):
+    src, out, ck = (os.path.join(workdir, n) for n in ("in", "out", "ck"))
+    for arrived in [[batch] for batch in LATE_BATCHES] if stops else [LATE_BATCHES]:
+        _land(spark, src, arrived, CLICK_SCHEMA)
+        judge_clicks(stream_table(spark, src, max_files_per_trigger=1), out, ck)
+    got = sorted((r.window_start, r.url, r["count"]) for r in read_counted_windows(spark, out).collect())
     assert got == [(-5000, "a", 1), (0, "a", 1), (5000, "a", 2), (5000, "late", 1), (10000, "a", 2)]
-    record_late_clicks(stream_table(spark, src, max_files_per_trigger=1), os.path.join(workdir, "late"),
-                       os.path.join(workdir, "ck2"))
-    dropped = sorted((r.url, r.window_start) for r in read_late_clicks(spark, os.path.join(workdir, "late")).collect())
+    dropped = sorted((r.url, r.window_start) for r in read_late_clicks(spark, out).collect())
     assert dropped == [("late", 0), ("old", -5000), ("old", 0)]
 
 
+def test_out_of_order_requests_count_alike_in_one_or_many_batches(spark, workdir):
+    # Log lines made up for the test; second 11 arrives after second 13 while its window is open.
+    lines = [(f"2024-03-01 00:00:{s:02d}.000 [main] INFO  a.B - get url -> /x",) for s in (12, 13, 11, 40, 59)]
+    src = os.path.join(workdir, "in")
+    _land(spark, src, [[("f", i, *line)] for i, line in enumerate(lines)], "file string, line_no long, value string")
+    found = []
+    for files in (1, 10):
+        out = os.path.join(workdir, f"out{files}")
+        stream = J.closed_page_views(stream_table(spark, src, max_files_per_trigger=files))
+        run_available(stream, parquet_append(out), f"{out}-ck", 2)
+        found.append(sorted((r.window_start, r["count"]) for r in spark.read.parquet(out).collect()))
+    assert found[0] == found[1]
+    assert 3 in [n for _, n in found[0]]
+
+
+def test_page_views_from_landed_text_files(spark, workdir):
+    # Log lines made up for the test, in server time two hours ahead of UTC; one names an impossible date.
+    src, out = os.path.join(workdir, "logs"), os.path.join(workdir, "out")
+    for times in (["2024-03-01 02:00:01", "2024-02-30 02:00:02"], ["2024-03-01 02:00:31"]):
+        text = [(f"{t}.000 [main] INFO  a.B - get url -> /x",) for t in times]
+        spark.createDataFrame(text, "value string").coalesce(1).write.mode("append").text(src)
+        stream = J.closed_page_views(stream_text_folder(spark, src), strict=True, tz="Europe/Helsinki")
+        run_available(stream, parquet_append(out), f"{out}-ck", 2)
+    got = sorted((r.window_start, r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(1709251195000, 1), (1709251200000, 1)]
+
+
+def test_failed_replay_leaves_the_committed_snapshot(spark, workdir):
+    from streamtally.sinks import write_version
+    table = os.path.join(workdir, "table")
+    write_version(spark.range(1000), table, "1")
+    broken = spark.range(10).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_version(broken, table, "1")
+    assert read_version(spark, table).count() == 1000
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_replayed_compaction_keeps_the_log_readable(spark, workdir, adaptive):
+    from streamtally.streaming.tables import compact_upserts, write_batch
+    schema, log = _counts_schema("word"), os.path.join(workdir, "log")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), log, 0)
+        for _ in range(3):
+            compact_upserts(spark, log, schema, ["word"])
+        assert sorted(map(tuple, read_upserts(spark, log, schema, ["word"]).collect())) == [("a", 1), ("b", 2)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_closed_windows_survive_a_restart(spark, workdir):
     src, sink, ck = (os.path.join(workdir, n) for n in ("in", "out", "ck"))
     _land(spark, src, [_clicks([("a", 1000), ("b", 3000)]), _clicks([("a", 8000)])], CLICK_SCHEMA)

@@ -7,8 +7,8 @@ from streamtally.sinks import url_view_lines
 from streamtally.sources.tables import clicks as as_clicks
 
 # Clicks made up for the test.
-CLICKS = [("u", "./home", 0), ("u", "./cart", 1000), ("u", "./home", 4999), ("u", "./fav", 5000),
-          ("u", "./cart", 9999), ("u", "./fav", 10000)]
+CLICKS = [("u", "./start", 0), ("u", "./basket", 1000), ("u", "./start", 4999), ("u", "./saved", 5000),
+          ("u", "./basket", 9999), ("u", "./saved", 10000)]
 
 
 def _clicks(spark, rows=CLICKS):
@@ -19,17 +19,17 @@ def test_sliding_windows_and_top2(spark):
     counts = url_view_counts(_clicks(spark))
     got = {(r.window_start, r.url): r["count"] for r in counts.collect()}
     assert got == {
-        (-5000, "./home"): 2, (-5000, "./cart"): 1,
-        (0, "./cart"): 2, (0, "./home"): 2, (0, "./fav"): 1,
-        (5000, "./fav"): 2, (5000, "./cart"): 1,
-        (10000, "./fav"): 1,
+        (-5000, "./start"): 2, (-5000, "./basket"): 1,
+        (0, "./basket"): 2, (0, "./start"): 2, (0, "./saved"): 1,
+        (5000, "./saved"): 2, (5000, "./basket"): 1,
+        (10000, "./saved"): 1,
     }
     top = {(r.window_start, r["rank"]): r.url for r in ranked_urls(counts).collect()}
     assert top == {
-        (-5000, 1): "./home", (-5000, 2): "./cart",
-        (0, 1): "./cart", (0, 2): "./home",
-        (5000, 1): "./fav", (5000, 2): "./cart",
-        (10000, 1): "./fav",
+        (-5000, 1): "./start", (-5000, 2): "./basket",
+        (0, 1): "./basket", (0, 2): "./start",
+        (5000, 1): "./saved", (5000, 2): "./basket",
+        (10000, 1): "./saved",
     }
 
 
@@ -50,13 +50,13 @@ def test_top_n_is_prefix_of_top_n_plus_one(spark, sf001):
 
 def test_report_layout(spark):
     ranked = spark.createDataFrame(
-        [(1678676045000, 1678676055000, 1, "./prod?id=2", 3), (1678676045000, 1678676055000, 2, "./a", 1)],
+        [(1709287195000, 1709287205000, 1, "./item?no=7", 3), (1709287195000, 1709287205000, 2, "./a", 1)],
         "window_start long, window_end long, rank int, url string, count long",
     )
     report = leaderboard_reports(ranked).first()["report"]
     rule = "=" * 49
     assert report == (
-        f"{rule}\n窗口结束时间:2023-03-13 02:54:15.0\nNo.1 url:./prod?id=2 浏览量:3\nNo.2 url:./a 浏览量:1\n{rule}\n"
+        f"{rule}\n窗口结束时间:2024-03-01 10:00:05.0\nNo.1 url:./item?no=7 浏览量:3\nNo.2 url:./a 浏览量:1\n{rule}\n"
     )
 
 
@@ -69,10 +69,10 @@ def test_report_time_fraction(spark):
 
 
 def test_url_view_count_record(spark):
-    df = spark.createDataFrame([("./prod?id=2", 3, 1678676045000, 1678676055000)],
+    df = spark.createDataFrame([("./item?no=7", 3, 1709287195000, 1709287205000)],
                                "url string, count long, window_start long, window_end long")
     assert url_view_lines(df).first()["value"] == (
-        "UrlViewCount{url='./prod?id=2', count=3, windowStart=1678676045000, windowEnd=1678676055000}"
+        "UrlViewCount{url='./item?no=7', count=3, windowStart=1709287195000, windowEnd=1709287205000}"
     )
 
 
