@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
 from streamtally.llm.shingles import mix, shingle_sets, slices
-from streamtally.llm.tables import sent_if_small, stored
+from streamtally.llm.tables import sent_if_small
+from streamtally.workspace import stored
 
 BINS = 128
 BAND_ROWS = 4  # 32 bands: a pair at similarity 0.75 shares a bucket with probability 0.999995

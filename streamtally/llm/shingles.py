@@ -82,7 +82,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[n
     counts = np.diff(ends)
     runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for k in range(size):
-        runs += words[k : len(words) - size + 1 + k] * _PLACE[k]
+        runs += words[k : k + len(runs)] * _PLACE[k]
     runs = mix(runs)
     sets = []
     for first, count in zip(ends.tolist(), counts.tolist()):

@@ -1,24 +1,10 @@
-"""Intermediate tables of multi-step operators."""
+"""Joining with intermediate tables of multi-step operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.workspace import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` written once to the session's shared work folder and read back.
-
-    Later steps then see the same rows however often they read them, a lost executor costs a read
-    and not a recomputation, and Spark knows the table's size: it broadcasts a small one and can
-    split a hot key of a large one in joins.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def sent_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """A stored table of a few narrow columns, marked for broadcasting if it has at most `rows` rows.
