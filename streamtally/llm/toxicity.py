@@ -92,9 +92,9 @@ def learn_severity(docs: DataFrame, grades: DataFrame, id_column: str = "doc_id"
             grade = batch["grade"].to_numpy()
             for first, data, bounds in slices(batch["text"]):
                 hashes, text = _features(data, bounds)
-                pairs = np.unique(np.stack([text.astype(np.uint64), hashes]), axis=1) if len(text) else np.empty((2, 0), np.uint64)
-                toxic = grade[first:][pairs[0].astype(np.int64)] > 0
-                names, where = np.unique(pairs[1], return_inverse=True)
+                _, once = np.unique(mix(hashes ^ mix(text.astype(np.uint64) + np.uint64(1))), return_index=True)
+                toxic = grade[first:][text[once]] > 0
+                names, where = np.unique(hashes[once], return_inverse=True)
                 yield pa.RecordBatch.from_pydict(
                     {"feature": names.view(np.int64), "n": np.bincount(where, minlength=len(names)), "toxic": np.bincount(where, toxic, len(names)).astype(np.int64)}
                 )
