@@ -17,6 +17,10 @@ REQUEST_PATTERN = (
     r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}).*?\[.*?\] INFO.*?\s+(get|post)\s+(\S+)\s+->"
 )
 
+# The response-line pattern: a time, then status and duration.
+RESPONSE_MARK = "resp <- "
+RESPONSE_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}.*?resp <- \d{3} in \d{1,9} ms"
+
 # Literal texts that any request line must contain: cheap substring tests run before the
 # regex so that most non-request lines never reach the regex engine.
 _REQUIRED_TEXTS = ("] INFO", "->")

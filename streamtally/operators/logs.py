@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.logs import (
-    has_marker, is_packed_request, lenient_epoch_ms, may_be_request, packed_request,
+    RESPONSE_MARK, RESPONSE_PATTERN, has_marker, is_packed_request, lenient_epoch_ms, may_be_request, packed_request,
     unpack_request, valid_time_text,
 )
 
@@ -39,6 +39,21 @@ def parse_requests(lines: DataFrame, strict: bool = False, tz: str = "UTC") -> D
     )
 
 
+def parse_responses(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``file, line_no, ts_ms, status, duration_ms`` for every response line of ``lines``."""
+    found = lines.where(F.col("value").contains(RESPONSE_MARK)).select(
+        "file", "line_no", F.regexp_extract("value", RESPONSE_PATTERN, 0).alias("_r")
+    )
+    numbers = F.split(F.substring_index("_r", RESPONSE_MARK, -1), " ")  # status, "in", duration, "ms"
+    return found.where("_r <> ''").select(
+        "file",
+        "line_no",
+        lenient_epoch_ms(F.col("_r"), tz).alias("ts_ms"),
+        numbers[0].cast("int").alias("status"),
+        numbers[2].cast("long").alias("duration_ms"),
+    )
+
+
 def unparsed_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not requests, unchanged (``file, line_no, value``)."""
     return lines.where(~is_packed_request(_packed(lines))).select("file", "line_no", "value")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.windows import event_time
@@ -75,3 +75,29 @@ def total_page_views_sliding(spark: SparkSession, folder: str) -> DataFrame:
     return windowed_count(
         log_requests(spark, folder).withColumn("ts", event_time("ts_ms")), [], "ts", "10 seconds", "5 seconds"
     ).select("window_start", "window_end", "count")
+
+
+def service_health_hourly(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Requests, responses, server errors, median and 95th percentile response time per UTC hour.
+
+    Lines are counted per hour, status and duration first, so the percentiles are exact and come from
+    running totals over the distinct durations of an hour."""
+    lines = _lines(spark, folder)
+    responses = L.parse_responses(lines, tz).distinct().select("ts_ms", "status", "duration_ms")
+    seen = requests(lines, tz=tz).select("ts_ms").unionByName(responses, allowMissingColumns=True)
+    hour = F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000))
+    counts = seen.groupBy(hour.alias("window_start"), "status", "duration_ms").agg(F.count(F.lit(1)).alias("n"))
+    answered = F.when(F.col("status").isNotNull(), F.col("n")).otherwise(0)
+    of_hour = Window.partitionBy("window_start")
+    counts = counts.withColumn("upto", F.sum(answered).over(of_hour.orderBy("duration_ms"))).withColumn("all", F.sum(answered).over(of_hour))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("duration_ms")))
+
+    return counts.groupBy("window_start").agg(
+        F.sum(F.col("n") - answered).alias("requests"),
+        F.sum(answered).alias("responses"),
+        F.sum(F.when(F.col("status").between(500, 599), F.col("n")).otherwise(0)).alias("server_errors"),
+        percentile(50).alias("median_ms"),
+        percentile(95).alias("p95_ms"),
+    ).select("window_start", (F.col("window_start") + 3_600_000).alias("window_end"), "requests", "responses", "server_errors", "median_ms", "p95_ms")

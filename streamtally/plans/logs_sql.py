@@ -86,3 +86,23 @@ PAGE_VIEWS_CLOSED_SQL = f"""
 SELECT * FROM ({PAGE_VIEWS_SLIDING_SQL})
 WHERE window_end <= (SELECT max(ts_ms) FROM ({REQUESTS_SQL}))
 """
+
+_RESPONSE_RE2 = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3})" + _DOT + r"*?resp <- (\d{3}) in (\d{1,9}) ms"
+
+SERVICE_HEALTH_HOURLY_SQL = f"""
+WITH requests AS ({REQUESTS_SQL}),
+matched AS (SELECT regexp_extract(value, '{_RESPONSE_RE2}', 1) AS t, regexp_extract(value, '{_RESPONSE_RE2}', 2) AS status,
+                   regexp_extract(value, '{_RESPONSE_RE2}', 3) AS duration FROM ({DISTINCT_LINES_SQL})),
+parts AS ({_PARTS}),
+seen AS (
+  SELECT ts_ms, NULL::INT AS status, NULL::BIGINT AS duration FROM requests
+  UNION ALL
+  SELECT ((make_date(y + floor((mo - 1) / 12.0)::INT, ((mo - 1) % 12 + 12) % 12 + 1, 1) - DATE '1970-01-01')
+           + d - 1)::BIGINT * 86400000 + h * 3600000 + mi * 60000 + s * 1000 + ms, status::INT, duration::BIGINT FROM parts),
+hours AS (SELECT floor(ts_ms / 3600000.0)::BIGINT * 3600000 AS window_start, count(*) FILTER (status IS NULL) AS requests,
+                 count(status) AS responses, count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors,
+                 list_sort(list(duration) FILTER (duration IS NOT NULL)) AS sorted
+          FROM seen GROUP BY 1)
+SELECT window_start, window_start + 3600000 AS window_end, requests, responses, server_errors,
+       sorted[(responses + 1) // 2] AS median_ms, sorted[(95 * responses + 99) // 100] AS p95_ms FROM hours
+"""

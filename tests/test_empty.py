@@ -4,13 +4,14 @@ import os
 
 import pytest
 
-from streamtally.plans import clicks, logs, streams, tokens, words
+from streamtally.plans import clicks, logs, streams, tokens, visits, words
 
 BATCH = [
     logs.log_requests, logs.log_requests_strict, logs.log_unparsed_lines, logs.log_marker_lines,
     logs.page_views_sliding, logs.page_views_daily, logs.total_page_views_sliding,
     clicks.url_views, clicks.url_views_daily, clicks.url_views_export, clicks.top_urls, clicks.top_urls_daily,
     clicks.top_urls_report, clicks.unique_visitors_daily, clicks.unique_visitors_daily_approx,
+    logs.service_health_hourly, visits.click_sessions, visits.page_transitions, visits.visitor_retention,
     clicks.running_url_count, tokens.token_metrics, tokens.hot_tokens, tokens.token_rejects,
     tokens.hot_token_counts_sliding, tokens.top_hot_tokens, words.word_tokens, words.word_count,
     words.top_words, words.running_word_count, words.top_words_approx,

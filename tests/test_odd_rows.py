@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from streamtally.plans import clicks, clicks_sql, logs, logs_sql, words, words_sql
+from streamtally.plans import clicks, clicks_sql, logs, logs_sql, visits, visits_sql, words, words_sql
 from tests.oracle import diff, duck
 
 CASES = [
@@ -15,6 +15,10 @@ CASES = [
     (clicks.top_urls, clicks_sql.TOP_URLS_SQL),
     (clicks.unique_visitors_daily, clicks_sql.UNIQUE_VISITORS_DAILY_SQL),
     (clicks.running_url_count, clicks_sql.RUNNING_URL_COUNT_SQL),
+    (logs.service_health_hourly, logs_sql.SERVICE_HEALTH_HOURLY_SQL),
+    (visits.click_sessions, visits_sql.CLICK_SESSIONS_SQL),
+    (visits.page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
+    (visits.visitor_retention, visits_sql.VISITOR_RETENTION_SQL),
     (words.word_count, words_sql.WORD_COUNT_SQL),
     (words.running_word_count, words_sql.RUNNING_WORD_COUNT_SQL),
 ]
