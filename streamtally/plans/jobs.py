@@ -5,6 +5,7 @@
 * ``word_count_merge``: incremental word totals; each run counts only files it has not
   seen and commits a new snapshot of the totals.
 * ``start_word_count_stream``: word totals kept current while files land.
+* ``start_page_views_stream``: per-method window counts kept current while log files land.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from streamtally.streaming import jobs as J
 from streamtally.streaming.runner import run_to_end, start, state_partitions
 from streamtally.streaming.tables import read_upserts, upsert_writer
 
+PAGE_VIEWS = T.StructType([
+    T.StructField("method", T.StringType()), T.StructField("count", T.LongType()),
+    T.StructField("first_ts_ms", T.LongType()), T.StructField("window_start", T.LongType()),
+    T.StructField("window_end", T.LongType()),
+])
 WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
@@ -101,3 +107,23 @@ def start_word_count_stream(spark: SparkSession, text_dir: str, table_root: str,
 def read_streamed_word_totals(spark: SparkSession, table_root: str) -> DataFrame:
     """Latest total per word in the upsert log of ``start_word_count_stream``."""
     return read_upserts(spark, table_root, WORD_TOTALS, ["word"])
+
+
+def start_page_views_stream(spark: SparkSession, log_dir: str, table_root: str, checkpoint: str,
+                            size: str = "10 seconds", slide: str | None = "5 seconds",
+                            strict: bool = False, tz: str = "UTC", available_now: bool = False,
+                            max_files_per_trigger: int | None = None, partitions: int | None = None,
+                            compact_every: int | None = 100) -> StreamingQuery:
+    """Starts counting requests per method and window over log files landing in ``log_dir``.
+    No request is too late: each micro-batch upserts the counts it changed into the log at
+    ``table_root``. ``strict`` and ``tz`` as in ``parse_requests``, the rest as in
+    ``start_word_count_stream``."""
+    requests = parse_requests(stream_text_folder(spark, log_dir, max_files_per_trigger), strict, tz)
+    with state_partitions(spark, partitions):
+        writer = upsert_writer(table_root, ["method", "window_start"], compact_every)
+        return start(writer(page_views(requests, size, slide).writeStream), checkpoint, available_now)
+
+
+def read_streamed_page_views(spark: SparkSession, table_root: str) -> DataFrame:
+    """Latest count per method and window in the upsert log of ``start_page_views_stream``."""
+    return read_upserts(spark, table_root, PAGE_VIEWS, ["method", "window_start"]).select(*PAGE_VIEWS.fieldNames())

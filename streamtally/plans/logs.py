@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.windows import event_time
 from streamtally.operators import logs as L
+from streamtally.operators.traces import stack_traces
 from streamtally.operators.windows import windowed_count
 from streamtally.sources.tables import read_table, table_path
 
@@ -77,6 +78,20 @@ def total_page_views_sliding(spark: SparkSession, folder: str) -> DataFrame:
     ).select("window_start", "window_end", "count")
 
 
+def exception_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stack traces per day of the log clocks and error line: how many, in how many files, from when to when."""
+    return (
+        stack_traces(_lines(spark, folder))
+        .groupBy(F.substring("time", 1, 10).alias("day"), "error")
+        .agg(
+            F.count(F.lit(1)).alias("traces"),
+            F.count_distinct("file").alias("files"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
+    )
+
+
 def service_health_hourly(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Requests, responses, server errors, median and 95th percentile response time per UTC hour.
 

@@ -106,3 +106,13 @@ hours AS (SELECT floor(ts_ms / 3600000.0)::BIGINT * 3600000 AS window_start, cou
 SELECT window_start, window_start + 3600000 AS window_end, requests, responses, server_errors,
        sorted[(responses + 1) // 2] AS median_ms, sorted[(95 * responses + 99) // 100] AS p95_ms FROM hours
 """
+
+EXCEPTION_DIGEST_SQL = rf"""
+WITH lines AS (SELECT file, line_no, regexp_extract(value, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}') AS t,
+                      regexp_replace(value, '\r\z', '') AS text FROM ({DISTINCT_LINES_SQL})),
+entries AS (SELECT *, max(CASE WHEN t <> '' THEN line_no END) OVER (PARTITION BY file ORDER BY line_no) AS entry FROM lines),
+traces AS (SELECT file, max(t) AS t, arg_min(text, line_no) FILTER (t = '' AND regexp_matches(text, '{_NWS}')) AS error
+           FROM entries WHERE entry IS NOT NULL GROUP BY file, entry HAVING bool_or(t = '' AND starts_with(text, chr(9) || 'at ')))
+SELECT substr(t, 1, 10) AS day, error, count(*) AS traces, count(DISTINCT file) AS files, min(t) AS first_time, max(t) AS last_time
+FROM traces GROUP BY ALL
+"""

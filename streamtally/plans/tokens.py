@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators.alerts import hot_runs
 from streamtally.operators.feeds import HOT, REJECTED, screen
 from streamtally.operators.ranking import top_n
 from streamtally.operators.windows import windowed_count
+from streamtally.sinks import write_version
 from streamtally.sources.kafka import decode_messages
 from streamtally.sources.tables import read_table, table_path
+from streamtally.workspace import new_work_dir
 
 ID = ["topic", "partition", "offset"]
 
@@ -53,3 +56,34 @@ def top_hot_tokens(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     )
 
 
+def hot_token_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each token became hot, when it stopped, and its peak volume."""
+    return hot_runs(screen(_messages(spark, folder)))
+
+
+_PUBLISHED = "outcome string, messages long, hot long, rejected long, topic string, partition int, offset long"
+
+
+def publish_hot_tokens(messages: DataFrame, table_dir: str) -> DataFrame:
+    """Publishes the hot messages as a new snapshot of the versioned table at ``table_dir``, if every
+    message can be judged; otherwise the table stays as it is.
+
+    Returns one row: ``outcome`` (``published`` or ``failed``), the numbers of messages, hot and
+    rejected ones, and the position of the first rejected message."""
+    judged = screen(messages)
+    rejected = F.col("outcome") == REJECTED
+    found = judged.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("outcome") == HOT).alias("hot"),
+        F.count_if(rejected).alias("rejected"),
+        F.min(F.when(rejected, F.struct(*ID))).alias("first"),
+    ).first()
+    if not found["rejected"]:
+        write_version(judged.where(F.col("outcome") == HOT).select(*ID, "value"), table_dir)
+    row = ("failed" if found["rejected"] else "published", *found[:3], *(found["first"] or (None,) * 3))
+    return messages.sparkSession.createDataFrame([row], _PUBLISHED)
+
+
+def hot_token_screen_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The screen that publishes all or nothing: a report of its run over the whole feed."""
+    return publish_hot_tokens(_messages(spark, folder), new_work_dir(spark, "hot_token_screen_strict"))

@@ -23,6 +23,7 @@ CASES = [
     ("unique_visitors_daily", clicks.unique_visitors_daily, clicks_sql.UNIQUE_VISITORS_DAILY_SQL),
     ("running_url_count", clicks.running_url_count, clicks_sql.RUNNING_URL_COUNT_SQL),
     ("service_health_hourly", logs.service_health_hourly, logs_sql.SERVICE_HEALTH_HOURLY_SQL),
+    ("exception_digest", logs.exception_digest, logs_sql.EXCEPTION_DIGEST_SQL),
     ("click_sessions", visits.click_sessions, visits_sql.CLICK_SESSIONS_SQL),
     ("page_transitions", visits.page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
     ("visitor_retention", visits.visitor_retention, visits_sql.VISITOR_RETENTION_SQL),
