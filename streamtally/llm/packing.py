@@ -90,7 +90,7 @@ def _tokens(path: str, end_token: int):
 def _sequences(width: int, length: int):
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = 0  # tokens of this task's sequences so far
-        for batch in batches:
+        for batch in (part.slice(first, 500) for part in batches for first in range(0, len(part), 500)):
             bounds = np.frombuffer(batch["tokens"].buffers()[1], np.int32)[batch["tokens"].offset :][: len(batch) + 1].astype(np.int64)
             data = np.frombuffer(batch["tokens"].buffers()[2], f"<u{width}")
             bounds = bounds // width
