@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences in normalised form (see `normalised`), with their identifiers.
+# Known licence sentences as lower-case words and numbers, with their identifiers.
 SENTENCES = {
     "all rights reserved": "RESERVED",
     "licensed under the apache license version 2 0": "APACHE2",
@@ -39,14 +39,29 @@ RULES = [
     ("public-domain", ["PUBLIC"]),
     ("all-rights-reserved", ["RESERVED"]),
 ]
-_HINT = "(?i)licen[cs]e|rights reserved|redistribution|copyright|public domain"
-# A sentence ends at a full stop before white space, or at a line end that a lower-case letter does not carry on.
-_END = r"(?<=[.!?;:])\s+|\s*\n\s*(?![a-z])"
+_HINT = r"(?i)licen[cs]e|rights\W+reserved|redistribution|copyright|public\W+domain"
+# A sentence ends at a full stop before white space, at an empty line, or at a line end that a lower-case letter does not carry on.
+_END = r"(?<=[.!?;:])\s+|\n\s*\n\s*|\s*\n\s*+(?![a-z])"
+# Licences name their own holder here.
+_HOLDER = "neither the name of the copyright holder nor"
+_ANY_HOLDER = r"neither the names? of(?: [a-z0-9]+){1,15}? nor"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case words and numbers of a sentence, single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def _known_sentence() -> str:
+    """Matches a known sentence between two sentence ends, which "|" marks.
+
+    Lines are wrapped anywhere, also before a capital, a bracket or behind a comment mark, so what
+    looks like an end may stand between any two words.
+    """
+    sentences = "|".join(sorted(SENTENCES, key=len, reverse=True)).replace(_HOLDER, _ANY_HOLDER)
+    return rf"(?:^|\|) ?({sentences.replace(' ', '[ |]++')})(?= ?(?:\||$))".replace("[a-z0-9]+", "[a-z0-9]++")
+
+
+def known_sentences(text: Column) -> Column:
+    """The known licence sentences of a text, in order, as lower-case words with single spaces."""
+    words = F.regexp_replace(F.lower(F.regexp_replace(text, _END, "|")), "[^a-z0-9|]+", " ")
+    found = F.regexp_extract_all(words, F.lit(_known_sentence()), F.lit(1))
+    return F.transform(found, lambda x: F.regexp_replace(F.regexp_replace(x, "[ |]+", " "), _ANY_HOLDER, _HOLDER))
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -58,8 +73,7 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     lists are empty for texts that are null, empty or without such sentences.
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    parts = F.transform(F.split(text_column, _END), lambda part: known[normalised(F.when(part.rlike(_HINT) | (F.length(part) > 60), part))])
-    found = F.when(F.col(text_column).rlike(_HINT), F.array_compact(parts))
+    found = F.when(F.col(text_column).rlike(_HINT), F.transform(known_sentences(F.col(text_column)), lambda x: known[x]))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f" {x} " for x in ids)).alias("ids")) for name, ids in RULES])
     start = F.struct(F.array_join(F.transform("sentences", lambda x: F.concat(F.lit(" "), x, F.lit(" "))), "").alias("left"), F.array().cast("array<string>").alias("licences"))
 

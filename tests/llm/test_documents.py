@@ -113,6 +113,31 @@ def test_licences_by_their_sentences(spark):
     assert got == [["BSD-2-Clause"], ["MIT", "all-rights-reserved"], [], [], []]
 
 
+BSD = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_licences_in_wrapped_lines(spark):
+    whole = BSD + BSD_NAMES
+    docs = _docs(spark, [BSD, whole, "\n".join(f" * {line}" for line in whole.split("\n")), whole.replace("the copyright holder", "Example Inc.")])
+    got = [r.licences for r in find_licences(docs).orderBy("doc_id").collect()]
+    assert got == [["BSD-2-Clause"]] + [["BSD-3-Clause"]] * 3
+
+
 def test_severity_rises_with_the_learned_grade(spark):
     rng = random.Random(5)
     grades = [i % 3 for i in range(600)]
