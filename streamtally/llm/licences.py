@@ -5,23 +5,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The GNU licences: identifier, licence, its name, version and date of issue.
+_GNU = [
+    ("GPL2", "GPL-2.0", "general", "2", "june 1991"),
+    ("GPL3", "GPL-3.0", "general", "3", "29 june 2007"),
+    ("LGPL2", "LGPL-2.0", "library general", "2", "june 1991"),
+    ("LGPL21", "LGPL-2.1", "lesser general", "2 1", "february 1999"),
+    ("LGPL3", "LGPL-3.0", "lesser general", "3", "29 june 2007"),
+    ("AGPL3", "AGPL-3.0", "affero general", "3", "19 november 2007"),
+]
+
+
+def _gnu_sentences() -> dict[str, str]:
+    """The title of each GNU licence, and the notices that put a program under it."""
+    found = {}
+    for key, _, name, version, date in _GNU:
+        terms = f"you can redistribute it and or modify it under the terms of the gnu {name} public license"
+        published = "as published by the free software foundation"
+        found[f"gnu {name} public license version {version} {date}"] = f"{key}TEXT"
+        for either in ("either version", "version"):
+            found[f"{terms} {published} {either} {version} of the license or at your option any later version"] = f"{key}LATER"
+        found[f"{terms} {published} version {version} of the license"] = key
+        found[f"{terms} {published} version {version}"] = key
+        found[f"{terms} version {version} as published by the free software foundation"] = key
+        found[f"this work is licensed under the gnu {name} public license version {version}"] = key
+    return found
+
+
 # Known licence sentences as lower-case words and numbers, with their identifiers.
 SENTENCES = {
     "all rights reserved": "RESERVED",
     "licensed under the apache license version 2 0": "APACHE2",
+    "licensed under the apache license version 2 0 the license": "APACHE2",
+    "the asf licenses this file to you under the apache license version 2 0 the license": "APACHE2",
+    "apache license version 2 0 january 2004": "APACHE2",
+    "apache license version 2 0 january 2004 http www apache org licenses": "APACHE2",
+    "apache license version 2 0 january 2004 https www apache org licenses": "APACHE2",
     "released under the mit license": "MIT",
     "this project is licensed under the mit license": "MIT",
     "licensed under the mit license": "MIT",
-    "this work is licensed under the gnu general public license version 2": "GPL2",
-    "this work is licensed under the gnu general public license version 3": "GPL3",
+    **_gnu_sentences(),
     "licensed under cc by 4 0": "CCBY",
     "licensed under cc by sa 4 0": "CCBYSA",
     "licensed under cc by nc 4 0": "CCBYNC",
+    "this work is licensed under a creative commons attribution 4 0 international license": "CCBY",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "CCBYSA",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "CCBYNC",
+    "cc0 1 0 universal": "CC0",
+    "to the extent possible under law the person who associated cc0 with this work has waived all copyright and related or neighboring rights to this work": "CC0",
+    "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide": "CC0",
+    "this is free and unencumbered software released into the public domain": "UNLICENSE",
     "this work is dedicated to the public domain": "PUBLIC",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "MPL2",
+    "mozilla public license version 2 0": "MPL2",
+    "the contents of this file are subject to the mozilla public license version 1 1 the license": "MPL11",
+    "mozilla public license version 1 1": "MPL11",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "ISC",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "ISC",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "BSDUSE",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "BSDSOURCE",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "BSDBINARY",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "BSDNAMES",
+    "the name of the author may not be used to endorse or promote products derived from this software without specific prior written permission": "BSDNAMES",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "MITNOTICE",
 }
 # Licences by the sentences that make them up, in this order in the text; longer rules come first.
@@ -31,15 +76,23 @@ RULES = [
     ("Apache-2.0", ["APACHE2"]),
     ("MIT", ["MITNOTICE"]),
     ("MIT", ["MIT"]),
-    ("GPL-2.0", ["GPL2"]),
-    ("GPL-3.0", ["GPL3"]),
+    # A full text ends with the notice to copy into one's own program.
+    *[(name, [f"{key}TEXT", f"{key}LATER"]) for key, name, *_ in _GNU],
+    *[(name, [f"{key}TEXT"]) for key, name, *_ in _GNU],
+    *[(f"{name}-or-later", [f"{key}LATER"]) for key, name, *_ in _GNU],
+    *[(name, [key]) for key, name, *_ in _GNU],
+    ("MPL-2.0", ["MPL2"]),
+    ("MPL-1.1", ["MPL11"]),
+    ("ISC", ["ISC"]),
+    ("Unlicense", ["UNLICENSE"]),
+    ("CC0-1.0", ["CC0"]),
     ("CC-BY-4.0", ["CCBY"]),
     ("CC-BY-SA-4.0", ["CCBYSA"]),
     ("CC-BY-NC-4.0", ["CCBYNC"]),
     ("public-domain", ["PUBLIC"]),
     ("all-rights-reserved", ["RESERVED"]),
 ]
-_HINT = r"(?i)licen[cs]e|rights\W+reserved|redistribution|copyright|public\W+domain"
+_HINT = r"(?i)licen[cs]e|cc0|rights\W+reserved|redistribution|copyright|public\W+domain"
 # A sentence ends at a full stop before white space, at an empty line, or at a line end that a lower-case letter does not carry on.
 _END = r"(?<=[.!?;:])\s+|\n\s*\n\s*|\s*\n\s*+(?![a-z])"
 # Licences name their own holder here.

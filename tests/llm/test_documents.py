@@ -138,6 +138,39 @@ def test_licences_in_wrapped_lines(spark):
     assert got == [["BSD-2-Clause"]] + [["BSD-3-Clause"]] * 3
 
 
+GNU = """\
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+"""
+PUBLISHED = {
+    "Apache-2.0": """
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+""",
+    "GPL-2.0-or-later": GNU.format("General", "2").replace(",", ";"),
+    "GPL-3.0-or-later": GNU.format("General", "3"),
+    "LGPL-2.1-or-later": GNU.format("Lesser General", "2.1"),
+    "AGPL-3.0-or-later": GNU.format("Affero General", "3"),
+    "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n" + GNU.format("General", "3"),
+    "LGPL-3.0": "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+    "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM",
+}
+
+
+def test_licences_by_their_published_wording(spark):
+    got = [r.licences for r in find_licences(_docs(spark, PUBLISHED.values())).orderBy("doc_id").collect()]
+    assert got == [[name] for name in PUBLISHED]
+
+
 def test_severity_rises_with_the_learned_grade(spark):
     rng = random.Random(5)
     grades = [i % 3 for i in range(600)]
