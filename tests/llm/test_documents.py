@@ -91,6 +91,13 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_of_numbers_recur_only_if_equal(spark):
+    long = "1 2 3 4 5 6 7 8 9 10 11 12"
+    docs = _docs(spark, ["12 15 18\n| 3 | 4 |\n" + long, "7 90 4\n| 5 | 6 |\n" + long.replace("7", "70").replace("2", "20"), f"12 15 18\n{long}\n8 8 8"])
+    got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert got == [r.text for r in docs.orderBy("doc_id").limit(2).collect()] + ["8 8 8"]
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
