@@ -98,6 +98,13 @@ def test_rows_of_numbers_recur_only_if_equal(spark):
     assert got == [r.text for r in docs.orderBy("doc_id").limit(2).collect()] + ["8 8 8"]
 
 
+def test_recurring_lines_without_spaces(spark):
+    lines = ["这是一段在许多网页上反复出现的版权说明文字。", "name\tprice\tcolour", "https://example.com/a/long/address", "Read more"]
+    docs = _docs(spark, ["\n".join([*lines, "", "}", f"own{i}"]) for i in range(2)])
+    got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert got == ["\n".join([*lines, "", "}", "own0"]), "\n}\nown1"]
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
