@@ -43,9 +43,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.select(*COLUMNS).join(stored(gone.distinct(), "pipeline"), "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one document of each group of near duplicates.
+
+    Rows are told apart by a number of their own, since ids may be null or repeated.
+    """
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "pipeline")
+    gone = near_duplicates(rows, id_column="row").where(~F.col("kept")).select("row")
+    return rows.join(stored(gone, "pipeline"), "row", "left_anti").select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamtally.llm.fingerprints import add_fingerprint, likeness
 from streamtally.llm.languages import identify_languages, learn_profiles
 from streamtally.llm.licences import find_licences
@@ -105,6 +106,15 @@ def test_recurring_lines_without_spaces(spark):
     assert got == ["\n".join([*lines, "", "}", "own0"]), "\n}\nown1"]
 
 
+def test_pipeline_tells_rows_with_one_id_apart(spark):
+    rng = random.Random(9)
+    first, second, third = (" ".join(_words(rng, 50)) for _ in range(3))
+    rows = [(1, first), (1, first), (2, second), (3, second + " more"), (3, third), (None, third)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = [r.text.removesuffix(" more") for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(left) == sorted([first, second, third])
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
