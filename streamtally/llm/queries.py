@@ -12,6 +12,7 @@ from streamtally.llm.mixing import cycling_weights, mix_sources
 from streamtally.llm.near_documents import near_duplicates
 from streamtally.llm.near_vectors import near_vectors
 from streamtally.llm.packing import pack_documents
+from streamtally.llm.quality import judge_quality, learn_ratios
 from streamtally.llm.toxicity import grade_severity, learn_severity
 from streamtally.llm.url_rules import Rule, judge_urls
 
@@ -90,3 +91,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(_table(spark, folder, "documents"))
     checksum = F.crc32("tokens").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules for every document; those labelled as good are the trusted text."""
+    docs = _table(spark, folder, "documents")
+    return judge_quality(docs, learn_ratios(docs, _table(spark, folder, "labels").where("quality = 1")))

@@ -20,16 +20,16 @@ _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C1B
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+WORD = ~np.isin(np.arange(256), [32, *range(9, 14)])  # bytes that words are made of
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 _powers_of: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    if len(_powers_of.get(base, ())) < n:
+    if base not in _powers_of or len(_powers_of[base]) < n:
         out = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
         out[0] = 1
         _powers_of[base] = np.multiply.accumulate(out)
@@ -57,9 +57,9 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, or of its first `most` bytes, and the bounds of each text's words in that array."""
-    word = ~_SPACE[data]
+def runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray = WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte of every unbroken run of `inside` bytes, and the bounds of each text's runs."""
+    word = inside[data]
     start, end = word.copy(), word.copy()
     start[1:] &= ~word[:-1]
     end[:-1] &= ~word[1:]
@@ -68,12 +68,21 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, most: int | None = None) -
     start[edges] = word[edges]
     end[edges - 1] = word[edges - 1]
     start, end = np.flatnonzero(start), np.flatnonzero(end)
-    if most:
-        end = np.minimum(end, start + most - 1)
+    return start, end, np.searchsorted(start, bounds)
+
+
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.ndarray = LOWER) -> np.ndarray:
+    """Hash of each run from byte `start` to byte `end`; `fold` says which byte a byte counts as."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[_LOWER[data]] * _powers(_BASE, len(data)), out=total[1:])
+    np.cumsum(_BYTE[fold[data]] * _powers(_BASE, len(data)), out=total[1:])
     hashes = (total[end + 1] - total[start]) * _powers(_BASE_INVERSE, len(data))[start]
-    return mix(hashes + (end - start).astype(np.uint64)), np.searchsorted(start, bounds)
+    return mix(hashes + (end - start).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, or of its first `most` bytes, and the bounds of each text's words in that array."""
+    start, end, ends = runs(data, bounds)
+    return run_hashes(data, start, np.minimum(end, start + most - 1) if most else end), ends
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
