@@ -15,6 +15,7 @@ from streamtally.llm.packing import pack_documents
 from streamtally.llm.quality import judge_quality, learn_ratios
 from streamtally.llm.toxicity import grade_severity, learn_severity
 from streamtally.llm.url_rules import Rule, judge_urls
+from streamtally.llm.whitening import fit_whitening, quantised, whiten
 
 SITE_RULES = [
     Rule("com/", block=False),
@@ -97,3 +98,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality rules for every document; those labelled as good are the trusted text."""
     docs = _table(spark, folder, "documents")
     return judge_quality(docs, learn_ratios(docs, _table(spark, folder, "labels").where("quality = 1")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 strongest components, one row each, with what each component explains."""
+    rows = quantised(_table(spark, folder, "embeddings"))
+    fitted = fit_whitening(rows)
+    explained = [F.lit(float(x / fitted.total)) for x in fitted.variances] if fitted else []
+    found = whiten(rows, fitted).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
+    )
