@@ -75,25 +75,22 @@ def _centred(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
 def _covariance(points: DataFrame, n: int, sums: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """The product of the points' covariance matrix with a block of columns: one pass over the points.
 
-    Each task adds up its share and sends one row per dimension, which Spark adds up in turn.
+    Each task adds up its share and sends one row per entry of the product, which Spark adds up in turn.
     """
 
     def times(block: np.ndarray) -> np.ndarray:
-        names = [f"c{k}" for k in range(block.shape[1])]
-
         def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(block)
             for batch in batches:
                 if len(batch):
                     centred = _centred(_matrix(batch["x"]), n, sums)
                     total += centred.T @ (centred @ block)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T.copy())], ["row", *names])
+            yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "share": total.ravel()})
 
-        schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-        rows = points.mapInArrow(partial, schema).groupBy("row").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-        product = np.empty_like(block)
-        product[rows["row"].to_numpy()] = np.column_stack([rows[name].to_numpy() for name in names])
-        return product / n
+        rows = points.mapInArrow(partial, "place long, share double").groupBy("place").agg(F.sum("share").alias("share")).toArrow()
+        product = np.empty(block.size)
+        product[rows["place"].to_numpy()] = rows["share"].to_numpy()
+        return product.reshape(block.shape) / n
 
     return times
 
