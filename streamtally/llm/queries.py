@@ -13,6 +13,7 @@ from streamtally.llm.near_documents import near_duplicates
 from streamtally.llm.near_vectors import near_vectors
 from streamtally.llm.packing import pack_documents
 from streamtally.llm.quality import judge_quality, learn_ratios
+from streamtally.llm.search import build_index, search
 from streamtally.llm.toxicity import grade_severity, learn_severity
 from streamtally.llm.url_rules import Rule, judge_urls
 from streamtally.llm.whitening import fit_whitening, quantised, whiten
@@ -115,3 +116,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.get(F.array(*explained).cast("array<double>"), "place").alias("explained"),
         F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
     )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to judge leaks and find related reading."""
+    found = search(build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
