@@ -47,3 +47,9 @@ def test_running_count_broadcasts_only_the_offsets(spark, sf001):
     plan = _plan(clicks.running_url_count(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_screen_reads_each_number_once(spark, sf001):
+    plan = tokens.hot_tokens(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert plan.count("RLIKE") <= 2 and plan.count("replace(") <= 4
