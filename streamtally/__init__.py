@@ -10,7 +10,7 @@ Layout:
 * ``sources``    readers for the raw tables, text folders and Kafka topics
 * ``operators``  the analytics themselves (counts, windows, ranking, screens, sketches,
   running totals)
-* ``streaming``  streaming jobs with checkpoints, exactly-once sinks and upsert logs
+* ``streaming``  streaming jobs with checkpoints, exactly-once tables
 * ``plans``      ready-made jobs over a folder of the raw tables, one per named query
 """
 

@@ -2,8 +2,7 @@
 
 * ``page_views_job``: log files to per-method window counts.
 * ``word_count_job``: text files to word totals, replacing an earlier run.
-* ``word_count_merge``: incremental word totals; each run counts only files it has not
-  seen and commits a new snapshot of the totals.
+* ``word_count_merge``: incremental word totals; each run counts only files it has not seen.
 * ``start_word_count_stream``: word totals kept current while files land.
 * ``start_page_views_stream``: per-method window counts kept current while log files land.
 """
@@ -11,18 +10,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators.logs import parse_requests
 from streamtally.operators.words import tokenize, word_count
 from streamtally.plans.logs import page_views
-from streamtally.sinks import read_version, write_version
 from streamtally.sources.files import read_text_folder, stream_text_folder
 from streamtally.streaming import jobs as J
 from streamtally.streaming.runner import run_to_end, start, state_partitions
-from streamtally.streaming.tables import read_upserts, upsert_writer
+from streamtally.streaming.tables import changed_rows, complete_rows, read_changed, read_newest, write_run
 
 PAGE_VIEWS = T.StructType([
     T.StructField("method", T.StringType()), T.StructField("count", T.LongType()),
@@ -36,94 +33,70 @@ def page_views_job(spark: SparkSession, log_dir: str, output_table: str,
                    size: str = "10 seconds", slide: str | None = "5 seconds",
                    strict: bool = False, tz: str = "UTC") -> None:
     """Reads every log file under ``log_dir`` as lines and writes requests per method and
-    window as a new snapshot of the versioned table ``output_table``, replacing the
-    earlier run's snapshot for readers (``read_version``). ``strict`` and ``tz`` as in
-    ``parse_requests``."""
+    window to the table ``output_table``, where they replace an earlier run's
+    (``read_page_views``). ``strict`` and ``tz`` as in ``parse_requests``."""
     requests = parse_requests(read_text_folder(spark, log_dir), strict, tz)
-    write_version(page_views(requests, size, slide), output_table)
+    write_run(page_views(requests, size, slide), output_table)
 
 
 def word_count_job(spark: SparkSession, text_dir: str, output_table: str) -> None:
-    """Reads every text file under ``text_dir`` and writes ``word, count`` as a new snapshot
-    of the versioned table ``output_table``, replacing the earlier run's for readers."""
-    write_version(word_count(tokenize(read_text_folder(spark, text_dir))), output_table)
+    """Reads every text file under ``text_dir`` and writes ``word, count`` to the table
+    ``output_table``, where they replace an earlier run's (``read_word_counts``)."""
+    write_run(word_count(tokenize(read_text_folder(spark, text_dir))), output_table)
 
 
-# ---------------------------------------------------------------- incremental totals
-#
-# The totals folder is a versioned table (see ``streamtally.sinks``) plus ``files/``, the
-# file stream's checkpoint, which logs the input files already counted. A run that fails
-# before its snapshot is committed leaves the committed totals unchanged; the checkpoint has
-# not committed the batch either, so the next run counts those files again, once.
+def read_page_views(spark: SparkSession, table: str) -> DataFrame:
+    """What the newest run of ``page_views_job`` wrote to ``table``."""
+    return read_newest(spark, table, PAGE_VIEWS)
 
-def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed word totals of a table kept by ``word_count_merge``."""
-    return read_version(spark, table_dir, WORD_TOTALS)
 
+def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """What the newest run of ``word_count_job`` or batch of ``start_word_count_stream`` wrote to ``table``."""
+    return read_newest(spark, table, WORD_TOTALS)
 
-def merge_counts(totals: DataFrame, increments: DataFrame) -> DataFrame:
-    """``totals`` with ``increments`` added: new words inserted, known words increased."""
-    inc = increments.withColumnRenamed("count", "_inc")
-    joined = totals.join(inc, "word", "full_outer")
-    return joined.select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("_inc", F.lit(0))).alias("count"))
 
+def word_count_merge(spark: SparkSession, text_dir: str, table_dir: str, partitions: int | None = None) -> None:
+    """One incremental run: counts the files of ``text_dir`` not counted before and adds them to the
+    totals at ``table_dir`` (``read_word_totals``), of which it writes only those that changed.
 
-def totals_merger(spark: SparkSession, table_dir: str):
-    """``foreachBatch`` function adding a micro-batch's word counts to the totals at
-    ``table_dir`` as the snapshot of that batch. A replayed batch merges onto the totals
-    before it, never onto its own snapshot, so it cannot count twice."""
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        increments = word_count(tokenize(batch))
-        version = f"{batch_id:020d}"
-        before = read_version(spark, table_dir, WORD_TOTALS, before=version)
-        write_version(merge_counts(before, increments), table_dir, version)
-    return merge_batch
+    The totals and the files counted so far are kept in the stream's checkpoint beside the table. A
+    run without new files changes nothing; one that fails leaves the table as it was, and the next
+    counts its files, once."""
+    totals = J.word_totals(J.line_tokens(stream_text_folder(spark, text_dir), dedupe=False))
+    with state_partitions(spark, partitions):
+        query = start(changed_rows(table_dir)(totals.writeStream), f"{table_dir.rstrip('/')}/checkpoint")
+    run_to_end(query)
 
 
-def word_count_merge(spark: SparkSession, text_dir: str, table_dir: str) -> None:
-    """One incremental run: counts the files of ``text_dir`` not counted before and merges
-    their word counts into the totals at ``table_dir``. A rerun with no new files changes
-    nothing; a file is never counted twice. The file stream's checkpoint records which
-    files were counted, committed only after the new totals are."""
-    lines = stream_text_folder(spark, text_dir)
-    q = start(lines.writeStream.foreachBatch(totals_merger(spark, table_dir)), f"{table_dir.rstrip('/')}/files")
-    run_to_end(q)
+def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The word totals of a table kept by ``word_count_merge``."""
+    return read_changed(spark, table_dir, WORD_TOTALS, ["word"])
 
 
-def start_word_count_stream(spark: SparkSession, text_dir: str, table_root: str, checkpoint: str,
+def start_word_count_stream(spark: SparkSession, text_dir: str, table: str, checkpoint: str,
                             available_now: bool = False, max_files_per_trigger: int | None = None,
-                            partitions: int | None = None,
-                            compact_every: int | None = 100) -> StreamingQuery:
-    """Starts the running word count over files landing in ``text_dir``; each micro-batch
-    upserts the changed totals into the upsert log at ``table_root``. Each file is read
-    once across restarts (the file source logs it in the checkpoint). The log is folded into
-    a snapshot every ``compact_every`` micro-batches."""
+                            partitions: int | None = None) -> StreamingQuery:
+    """Starts the running word count over files landing in ``text_dir``; each micro-batch writes
+    the complete totals to ``table`` (``read_word_counts``). Each file is read once across restarts
+    (the file source logs it in the checkpoint)."""
     tokens = J.line_tokens(stream_text_folder(spark, text_dir, max_files_per_trigger), dedupe=False)
     with state_partitions(spark, partitions):
-        writer = upsert_writer(table_root, ["word"], compact_every)
-        return start(writer(J.word_totals(tokens).writeStream), checkpoint, available_now)
-
-
-def read_streamed_word_totals(spark: SparkSession, table_root: str) -> DataFrame:
-    """Latest total per word in the upsert log of ``start_word_count_stream``."""
-    return read_upserts(spark, table_root, WORD_TOTALS, ["word"])
+        return start(complete_rows(table)(J.word_totals(tokens).writeStream), checkpoint, available_now)
 
 
 def start_page_views_stream(spark: SparkSession, log_dir: str, table_root: str, checkpoint: str,
                             size: str = "10 seconds", slide: str | None = "5 seconds",
                             strict: bool = False, tz: str = "UTC", available_now: bool = False,
-                            max_files_per_trigger: int | None = None, partitions: int | None = None,
-                            compact_every: int | None = 100) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, partitions: int | None = None) -> StreamingQuery:
     """Starts counting requests per method and window over log files landing in ``log_dir``.
-    No request is too late: each micro-batch upserts the counts it changed into the log at
+    No request is too late: each micro-batch writes the counts it changed to the table at
     ``table_root``. ``strict`` and ``tz`` as in ``parse_requests``, the rest as in
     ``start_word_count_stream``."""
     requests = parse_requests(stream_text_folder(spark, log_dir, max_files_per_trigger), strict, tz)
     with state_partitions(spark, partitions):
-        writer = upsert_writer(table_root, ["method", "window_start"], compact_every)
-        return start(writer(page_views(requests, size, slide).writeStream), checkpoint, available_now)
+        return start(changed_rows(table_root)(page_views(requests, size, slide).writeStream), checkpoint, available_now)
 
 
 def read_streamed_page_views(spark: SparkSession, table_root: str) -> DataFrame:
-    """Latest count per method and window in the upsert log of ``start_page_views_stream``."""
-    return read_upserts(spark, table_root, PAGE_VIEWS, ["method", "window_start"]).select(*PAGE_VIEWS.fieldNames())
+    """Latest count per method and window in the table of ``start_page_views_stream``."""
+    return read_changed(spark, table_root, PAGE_VIEWS, ["method", "window_start"])

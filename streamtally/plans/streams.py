@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from streamtally.streaming import jobs as J
 from streamtally.streaming.runner import job_paths, run_available
-from streamtally.streaming.tables import parquet_append, read_batches, read_upserts, upsert_writer
+from streamtally.streaming.tables import changed_rows, parquet_append, read_batches, read_changed
 from streamtally.sources.tables import stream_table, table_path
 
 _REQUESTS = T.StructType([
@@ -42,8 +42,6 @@ _MESSAGE = T.StructType([
 _METRICS = T.StructType(_MESSAGE.fields + [
     T.StructField("volume", T.DoubleType()), T.StructField("market_cap", T.DoubleType()),
 ])
-# Upsert logs are folded into a snapshot every this many micro-batches.
-COMPACT_EVERY = 100
 
 
 def _counts_schema(key: str) -> T.StructType:
@@ -146,12 +144,11 @@ def running_url_count_stream(
     partitions: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Changed click totals per URL each micro-batch, upserted; returns the latest per URL."""
+    """Changed click totals per URL each micro-batch; returns the latest per URL."""
     p = job_paths(spark, "running_url_count_stream")
     stream = J.url_totals(_table_stream(spark, folder, "click_log", max_files_per_trigger))
-    writer = upsert_writer(p.table(), ["url"], COMPACT_EVERY)
-    run_available(stream, writer, p.checkpoint, _parts(spark, partitions))
-    return read_upserts(spark, p.table(), _counts_schema("url"), ["url"])
+    run_available(stream, changed_rows(p.table()), p.checkpoint, _parts(spark, partitions))
+    return read_changed(spark, p.table(), _counts_schema("url"), ["url"])
 
 
 def url_view_counts_merge(
@@ -160,13 +157,11 @@ def url_view_counts_merge(
     partitions: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Window counts per URL upserted each micro-batch; late clicks correct old windows."""
+    """Changed window counts per URL each micro-batch; late clicks correct old windows."""
     p = job_paths(spark, "url_view_counts_merge")
     stream = J.url_window_totals(_table_stream(spark, folder, "click_log", max_files_per_trigger))
-    writer = upsert_writer(p.table(), ["url", "window_start"], COMPACT_EVERY)
-    run_available(stream, writer, p.checkpoint, _parts(spark, partitions))
-    latest = read_upserts(spark, p.table(), _URL_VIEWS, ["url", "window_start"])
-    return latest.select(*_URL_VIEWS.fieldNames())
+    run_available(stream, changed_rows(p.table()), p.checkpoint, _parts(spark, partitions))
+    return read_changed(spark, p.table(), _URL_VIEWS, ["url", "window_start"])
 
 
 def running_word_count_stream(
@@ -175,12 +170,11 @@ def running_word_count_stream(
     partitions: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Changed word totals each micro-batch, upserted; returns the latest per word."""
+    """Changed word totals each micro-batch; returns the latest per word."""
     p = job_paths(spark, "running_word_count_stream")
     stream = J.word_totals(J.line_tokens(_table_stream(spark, folder, "text_lines", max_files_per_trigger)))
-    writer = upsert_writer(p.table(), ["word"], COMPACT_EVERY)
-    run_available(stream, writer, p.checkpoint, _parts(spark, partitions))
-    return read_upserts(spark, p.table(), _counts_schema("word"), ["word"])
+    run_available(stream, changed_rows(p.table()), p.checkpoint, _parts(spark, partitions))
+    return read_changed(spark, p.table(), _counts_schema("word"), ["word"])
 
 
 def running_word_count_per_record_stream(

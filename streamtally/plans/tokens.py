@@ -9,10 +9,10 @@ from streamtally.operators.alerts import hot_runs
 from streamtally.operators.feeds import HOT, REJECTED, screen
 from streamtally.operators.ranking import top_n
 from streamtally.operators.windows import windowed_count
-from streamtally.sinks import write_version
 from streamtally.sources.kafka import decode_messages
 from streamtally.sources.tables import read_table, table_path
-from streamtally.workspace import new_work_dir
+from streamtally.streaming.tables import write_run
+from streamtally.workspace import new_work_dir, stored
 
 ID = ["topic", "partition", "offset"]
 
@@ -65,12 +65,13 @@ _PUBLISHED = "outcome string, messages long, hot long, rejected long, topic stri
 
 
 def publish_hot_tokens(messages: DataFrame, table_dir: str) -> DataFrame:
-    """Publishes the hot messages as a new snapshot of the versioned table at ``table_dir``, if every
-    message can be judged; otherwise the table stays as it is.
+    """Publishes the hot messages to the table at ``table_dir``, where they replace an earlier run's
+    (``streamtally.streaming.tables.read_newest``), if every message can be judged; otherwise the
+    table stays as it is.
 
     Returns one row: ``outcome`` (``published`` or ``failed``), the numbers of messages, hot and
     rejected ones, and the position of the first rejected message."""
-    judged = screen(messages)
+    judged = stored(screen(messages).select(*ID, "value", "outcome"), "hot_token_screen")
     rejected = F.col("outcome") == REJECTED
     found = judged.agg(
         F.count(F.lit(1)).alias("messages"),
@@ -79,11 +80,12 @@ def publish_hot_tokens(messages: DataFrame, table_dir: str) -> DataFrame:
         F.min(F.when(rejected, F.struct(*ID))).alias("first"),
     ).first()
     if not found["rejected"]:
-        write_version(judged.where(F.col("outcome") == HOT).select(*ID, "value"), table_dir)
+        write_run(judged.where(F.col("outcome") == HOT).select(*ID, "value"), table_dir)
     row = ("failed" if found["rejected"] else "published", *found[:3], *(found["first"] or (None,) * 3))
     return messages.sparkSession.createDataFrame([row], _PUBLISHED)
 
 
-def hot_token_screen_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The screen that publishes all or nothing: a report of its run over the whole feed."""
-    return publish_hot_tokens(_messages(spark, folder), new_work_dir(spark, "hot_token_screen_strict"))
+def hot_token_screen_strict(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """The screen that publishes all or nothing to ``table_dir`` (by default a new folder in the
+    session's work folder): a report of its run over the whole feed."""
+    return publish_hot_tokens(_messages(spark, folder), table_dir or new_work_dir(spark, "hot_token_screen_strict"))

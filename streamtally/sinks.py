@@ -1,11 +1,7 @@
-"""Writers at the end of jobs: tables, text exports, labelled previews."""
+"""Text at the end of jobs: exports and labelled results."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,71 +14,6 @@ def export_text(lines: DataFrame, path: str) -> None:
     lines.select("value").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-# A versioned table folder holds one complete snapshot per run under versions/<id>, ids
-# ordered as text, and commits/, a table with one row per committed snapshot, appended only
-# after the snapshot is fully written. Every attempt to write a snapshot has a folder of its own,
-# which its commit row names, so a replay never touches what is committed. Readers take the newest committed snapshot, so they
-# see the old one until a new one is complete; nothing is deleted, and all reads and writes
-# go through Spark, so the folder may live on any file system Spark can write to.
-
-def _versions(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/versions"
-
-
-def _commits(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/commits"
-
-
-_COMMIT = "version string, folder string, at long"
-
-
-def _newest(spark, table_dir: str, before: str | None = None):
-    try:
-        commits = spark.read.schema(_COMMIT).parquet(_commits(table_dir))
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
-    return commits.agg(F.max(F.struct("version", "at", "folder"))).first()[0]
-
-
-def current_version(spark, table_dir: str, before: str | None = None) -> str | None:
-    """Id of the newest committed snapshot (older than ``before`` if given), or None."""
-    newest = _newest(spark, table_dir, before)
-    return newest and newest["version"]
-
-
-def new_version_id() -> str:
-    """A version id that sorts after those made earlier."""
-    return f"{time.time_ns():020d}"
-
-
-def write_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
-    """Writes ``df`` as a new snapshot of the versioned table at ``table_dir`` and commits
-    it; returns its id. A failed write commits nothing, so readers keep the old snapshot."""
-    vid = version or new_version_id()
-    folder = f"{vid}-{uuid.uuid4().hex}"
-    df.write.parquet(f"{_versions(table_dir)}/{folder}")
-    df.sparkSession.createDataFrame([(vid, folder, time.time_ns())], _COMMIT).coalesce(1).write.mode("append").parquet(
-        _commits(table_dir)
-    )
-    return vid
-
-
-def read_version(spark, table_dir: str, schema=None, before: str | None = None) -> DataFrame:
-    """The newest committed snapshot of a versioned table (older than ``before`` if given);
-    empty with ``schema`` when there is none."""
-    newest = _newest(spark, table_dir, before)
-    if newest is None:
-        if schema is None:
-            raise FileNotFoundError(f"no committed snapshot in {table_dir}")
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{_versions(table_dir)}/{newest['folder']}")
-
-
 def url_view_lines(counts: DataFrame) -> DataFrame:
     """URL window counts as ``UrlViewCount{url='..', count=.., windowStart=.., windowEnd=..}``."""
     return counts.select(

@@ -1 +1 @@
-"""Structured Streaming jobs: checkpointed queries, exactly-once sinks and upsert logs."""
+"""Structured Streaming jobs: checkpointed queries, exactly-once tables."""

@@ -6,8 +6,8 @@ Each job is a transform of a streaming DataFrame plus the writer that fits its o
 * per-window rankings run in ``foreachBatch`` over the windows a micro-batch closed, which
   are complete by construction (append mode emits each window once, when the watermark
   passes its end), so ranking there is exact and bounded by the closed windows;
-* running totals run in update mode into upsert logs; per-token numbering keeps its
-  per-word totals as snapshot tables keyed by micro-batch.
+* running totals run in update mode into tables of changed rows; per-token numbering keeps
+  its per-word totals as one table per micro-batch.
 
 Every writer is exactly-once across restarts from the same checkpoint.
 """

@@ -1,21 +1,20 @@
-"""Exactly-once table sinks for streaming queries.
-
-* Append sinks use Spark's Parquet file sink: its metadata log records which files belong
-  to which micro-batch, so a replayed batch never doubles rows.
-* Batch-keyed tables are written from ``foreachBatch`` into ``<root>/batch_id=<id>`` with
-  overwrite: a replayed micro-batch replaces exactly what its first attempt wrote.
-* Upsert logs are batch-keyed tables of changed rows; the table's current state is the
-  latest row per key. A compaction folds the log into a snapshot that later reads start
-  from, so reads stay proportional to the table, not to its history.
+"""Tables that jobs write run by run, or streams micro-batch by micro-batch.
+
+Every attempt to write a batch has a folder of its own, ``<root>/batch_id=<id>/attempt=<time>``,
+written by Spark's Parquet writer, which marks it with ``_SUCCESS`` once it is complete. Readers take
+the newest complete attempt of each batch, so a replayed batch replaces what its first attempt
+wrote, a failed one changes nothing, and nothing is ever deleted.
+
+Totals live in Spark's streaming state. A table holds them either whole, in its newest batch
+(complete mode), or as the rows that each batch changed, of which the newest per key count (update
+mode).
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,97 +24,65 @@ BATCH_COL = "batch_id"
 
 
 def parquet_append(path: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
-    """Writer configuration for an append-mode Parquet sink at ``path``."""
+    """Writer configuration for an append-mode Parquet sink at ``path``; Spark's file sink records
+    which files belong to which micro-batch."""
     return lambda w: w.format("parquet").option("path", path).outputMode("append")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Idempotent write of one micro-batch's rows under ``root``."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH_COL}={batch_id}")
+    """One attempt to write the rows of batch ``batch_id`` of the table at ``root``."""
+    df.write.parquet(f"{root}/{BATCH_COL}={batch_id}/attempt={time.time_ns()}")
+
+
+def write_run(df: DataFrame, root: str) -> None:
+    """``df`` as the newest batch of the table at ``root``: for readers of ``read_newest`` it replaces earlier runs."""
+    write_batch(df, root, time.time_ns())
+
+
+def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each batch's newest complete attempt, by batch id."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{BATCH_COL}=*/attempt=*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = [mark.getPath().getParent() for mark in marks]
+    number = lambda path: int(path.getName().partition("=")[2])
+    return {number(path.getParent()): path.toString() for path in sorted(attempts, key=number)}
+
+
+def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", root).parquet(*folders).select(*full.names)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_batch`` under ``root`` (empty when nothing was written)."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root)
-    except Exception as e:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], full)
-        raise
-
-
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Current state of an upsert log: for each key, the row of its newest batch."""
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    """All rows of the table at ``root`` with their ``batch_id`` (empty when nothing was written)."""
+    return _read(spark, root, list(complete_batches(spark, root).values()), schema)
+
+
+def read_newest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of the newest batch of the table at ``root`` (empty when nothing was written)."""
+    batches = complete_batches(spark, root)
+    return _read(spark, root, [batches[max(batches)]] if batches else [], schema).drop(BATCH_COL)
+
+
+def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key the row of its newest batch."""
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _snapshot_root(root: str) -> str:
-    # Names starting with "_" are skipped when Spark lists the batch folders beside it.
-    return f"{root.rstrip('/')}/_snapshots"
-
-
-_SNAPSHOT = "upto long, folder string, at long"
-
-
-def _latest_snapshot(spark: SparkSession, root: str, below: int | None = None):
-    try:
-        marks = spark.read.schema(_SNAPSHOT).parquet(f"{_snapshot_root(root)}/commits")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-    if below is not None:
-        marks = marks.where(F.col("upto") < below)
-    return marks.agg(F.max(F.struct("upto", "at", "folder"))).first()[0]
-
-
-def read_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current rows of an upsert log written by ``upsert_writer``: the newest compacted
-    snapshot, if any, overlaid with the batches written after it."""
-    return latest_per_key(_overlay(spark, root, schema), keys)
-
-
-def upsert_writer(root: str, keys: list[str] | None = None,
-                  compact_every: int | None = None) -> Callable[[DataStreamWriter], DataStreamWriter]:
-    """Writer configuration for update-mode output: each micro-batch's changed rows are
-    appended to the upsert log at ``root``, keyed by batch id. With ``keys`` and
-    ``compact_every``, every that many batches the log is folded into a snapshot, so reads
-    stay proportional to the table while the stream runs for a long time."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, root, batch_id)
-        if keys and compact_every and (batch_id + 1) % compact_every == 0:
-            compact_upserts(df.sparkSession, root, df.schema, keys)
-
-    return lambda w: w.outputMode("update").foreachBatch(write)
-
-
-def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> int | None:
-    """Folds the upsert log at ``root`` into a snapshot of its current rows, up to the newest
-    batch written so far; later reads start from it and skip the batches it covers. Returns
-    the batch id the snapshot covers (None for an empty log). Safe to run beside the writer:
-    batches written meanwhile have higher ids and stay in the log."""
-    upto = read_batches(spark, root, schema).agg(F.max(BATCH_COL)).first()[0]
-    if upto is None:
-        return None
-    current = latest_per_key(_overlay(spark, root, schema, upto), keys)
-    folder = f"{upto}-{uuid.uuid4().hex}"  # of this attempt alone: a replay leaves committed snapshots as they are
-    current.write.parquet(f"{_snapshot_root(root)}/{folder}")
-    spark.createDataFrame([(upto, folder, time.time_ns())], _SNAPSHOT).coalesce(1).write.mode("append").parquet(
-        f"{_snapshot_root(root)}/commits"
-    )
-    return upto
-
-
-def _overlay(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """The newest snapshot plus the batches after it (up to ``upto`` when given)."""
-    log = read_batches(spark, root, schema)
-    if upto is not None:
-        log = log.where(F.col(BATCH_COL) <= upto)
-    prev = _latest_snapshot(spark, root, upto)
-    if prev is not None:
-        snap = spark.read.schema(schema).parquet(f"{_snapshot_root(root)}/{prev['folder']}")
-        log = snap.withColumn(BATCH_COL, F.lit(prev["upto"]).cast("long")).unionByName(log.where(F.col(BATCH_COL) > prev["upto"]))
-    return log
+def read_changed(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current rows of a table written by ``changed_rows``."""
+    return latest_per_key(read_batches(spark, root, schema), keys).select(*schema.names)
+
+
+def changed_rows(root: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
+    """Writer configuration that keeps the rows each micro-batch changed (update mode)."""
+    return lambda w: w.outputMode("update").foreachBatch(lambda df, batch_id: write_batch(df, root, batch_id))
+
+
+def complete_rows(root: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
+    """Writer configuration that writes the whole result with every micro-batch (complete mode)."""
+    return lambda w: w.outputMode("complete").foreachBatch(lambda df, batch_id: write_batch(df, root, batch_id))

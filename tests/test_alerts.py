@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from streamtally.operators.feeds import HOT, REJECTED, screen
 from streamtally.operators.traces import stack_traces
 from streamtally.plans import tokens
-from streamtally.sinks import read_version
 from streamtally.sources.kafka import decode_messages
+from streamtally.streaming.tables import read_newest
 
 
 def test_traces_do_not_depend_on_the_size_of_sections(spark, sf001):
@@ -40,5 +40,5 @@ def test_screen_publishes_all_or_nothing(spark, tmp_path):
     table = str(tmp_path / "hot")
     assert tuple(tokens.publish_hot_tokens(feed.where("offset < 3"), table).first()) == ("published", 2, 1, 0, None, None, None)
     assert tuple(tokens.publish_hot_tokens(feed, table).first()) == ("failed", 3, 1, 1, "t", 0, 3)
-    assert read_version(spark, table).select(F.max("offset"), F.count("*")).first() == (1, 1)
+    assert read_newest(spark, table, feed.schema).select(F.max("offset"), F.count("*")).first() == (1, 1)
     assert tuple(tokens.publish_hot_tokens(feed.limit(0), table).first()) == ("published", 0, 0, 0, None, None, None)

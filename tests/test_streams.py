@@ -5,13 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.plans import jobs
-from streamtally.sinks import current_version, read_version
 from streamtally.sources.files import stream_text_folder
 from streamtally.sources.tables import stream_table
 from streamtally.streaming import jobs as J
 from streamtally.streaming.late import judge_clicks, read_counted_windows, read_late_clicks
 from streamtally.streaming.runner import run_available
-from streamtally.streaming.tables import parquet_append, read_batches, read_upserts, upsert_writer
+from streamtally.streaming.tables import changed_rows, complete_batches, parquet_append, read_batches, read_changed, read_newest, write_batch, write_run
 from streamtally.plans.streams import _counts_schema
 
 CLICK_SCHEMA = "user string, url string, time long, received_at timestamp"
@@ -83,29 +82,23 @@ def test_page_views_from_landed_text_files(spark, workdir):
     assert got == [(1709251195000, 1), (1709251200000, 1)]
 
 
-def test_failed_replay_leaves_the_committed_snapshot(spark, workdir):
-    from streamtally.sinks import write_version
-    table = os.path.join(workdir, "table")
-    write_version(spark.range(1000), table, "1")
+def test_failed_replay_leaves_the_table_as_it_was(spark, workdir):
+    table, numbers = os.path.join(workdir, "table"), spark.range(1000)
+    write_run(numbers, table)
     broken = spark.range(10).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
-    with pytest.raises(Exception, match="made to fail"):
-        write_version(broken, table, "1")
-    assert read_version(spark, table).count() == 1000
+    for batch_id in (max(complete_batches(spark, table)), time.time_ns()):
+        with pytest.raises(Exception, match="made to fail"):
+            write_batch(broken, table, batch_id)
+    assert read_newest(spark, table, numbers.schema).count() == 1000
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_replayed_compaction_keeps_the_log_readable(spark, workdir, adaptive):
-    from streamtally.streaming.tables import compact_upserts, write_batch
+def test_latest_rows_survive_replays(spark, workdir):
     schema, log = _counts_schema("word"), os.path.join(workdir, "log")
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    try:
-        write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), log, 0)
-        for _ in range(3):
-            compact_upserts(spark, log, schema, ["word"])
-        assert sorted(map(tuple, read_upserts(spark, log, schema, ["word"]).collect())) == [("a", 1), ("b", 2)]
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert read_changed(spark, log, schema, ["word"]).count() == 0
+    for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 9)]), (1, [("a", 3)]), (2, [("b", 4), ("c", 1)]), (10, [("a", 5)])]:
+        write_batch(spark.createDataFrame(rows, schema), log, batch_id)
+    assert sorted(map(tuple, read_changed(spark, log, schema, ["word"]).collect())) == [("a", 5), ("b", 4), ("c", 1)]
+    assert read_batches(spark, log, schema).where("batch_id = 1").collect()[0]["count"] == 3
 
 
 def test_closed_windows_survive_a_restart(spark, workdir):
@@ -129,11 +122,11 @@ def test_running_totals_update_and_per_record(spark, workdir):
     _land(spark, src, [[("f", 0, "a b a")], [("g", 0, "a"), ("f", 0, "a b a")]], LINE_SCHEMA)
     log = os.path.join(workdir, "log")
     totals = J.word_totals(J.line_tokens(stream_table(spark, src, 1)))
-    run_available(totals, upsert_writer(log), os.path.join(workdir, "ck"), 2)
+    run_available(totals, changed_rows(log), os.path.join(workdir, "ck"), 2)
     batches = read_batches(spark, log, _counts_schema("word")).collect()
     emitted = sorted((r.batch_id, r.word, r["count"]) for r in batches)
     assert emitted == [(0, "a", 2), (0, "b", 1), (1, "a", 3)]
-    latest = sorted((r.word, r["count"]) for r in read_upserts(spark, log, _counts_schema("word"), ["word"]).collect())
+    latest = sorted((r.word, r["count"]) for r in read_changed(spark, log, _counts_schema("word"), ["word"]).collect())
     assert latest == [("a", 3), ("b", 1)]
 
     out = os.path.join(workdir, "per_record")
@@ -205,12 +198,12 @@ def test_word_count_job_replaces_earlier_run(spark, workdir):
     with open(os.path.join(land, "x.txt"), "w") as f:
         f.write("x y x\n")
     jobs.word_count_job(spark, land, out)
-    first = current_version(spark, out)
+    first = set(complete_batches(spark, out))
     with open(os.path.join(land, "x.txt"), "a") as f:
         f.write("y\n")
     jobs.word_count_job(spark, land, out)
-    assert current_version(spark, out) != first
-    assert sorted((r.word, r["count"]) for r in read_version(spark, out).collect()) == [("x", 2), ("y", 2)]
+    assert set(complete_batches(spark, out)) > first
+    assert sorted((r.word, r["count"]) for r in jobs.read_word_counts(spark, out).collect()) == [("x", 2), ("y", 2)]
 
 
 def test_request_stream_writes_each_line_once_across_restarts(spark, workdir):
@@ -241,27 +234,19 @@ def test_ranked_windows_are_written_once_across_restarts(spark, workdir):
     assert got == [(-5000, 1, "b", 2), (-5000, 2, "a", 1), (0, 1, "b", 2), (0, 2, "a", 1)]
 
 
-def test_upsert_log_compaction_keeps_latest(spark, workdir):
-    from streamtally.streaming.tables import compact_upserts, write_batch
-    schema = _counts_schema("word")
-    log = os.path.join(workdir, "log")
-    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, 0)
-    write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)
-    write_batch(spark.createDataFrame([("a", 3)], schema), log, 1)  # a replayed batch replaces itself
-    assert compact_upserts(spark, log, schema, ["word"]) == 1
-    write_batch(spark.createDataFrame([("b", 4), ("c", 1)], schema), log, 2)
-    assert compact_upserts(spark, log, schema, ["word"]) == 2
-    write_batch(spark.createDataFrame([("a", 5)], schema), log, 3)
-    got = sorted(tuple(r) for r in read_upserts(spark, log, schema, ["word"]).collect())
-    assert got == [("a", 5), ("b", 4), ("c", 1)]
-
 def test_replayed_merge_batch_does_not_count_twice(spark, workdir):
-    table = os.path.join(workdir, "table")
-    merge = jobs.totals_merger(spark, table)
-    lines = spark.createDataFrame([("f", "a b a")], "file string, value string")
-    merge(lines, 0)
-    merge(spark.createDataFrame([("g", "b")], "file string, value string"), 1)
-    merge(spark.createDataFrame([("g", "b")], "file string, value string"), 1)  # replay after a crash
+    land, table = os.path.join(workdir, "land"), os.path.join(workdir, "table")
+    os.makedirs(land)
+    for name, text in (("one", "a b a\n"), ("two", "b\n")):
+        with open(os.path.join(land, name), "w") as f:
+            f.write(text)
+        jobs.word_count_merge(spark, land, table)
+    # As after a crash between writing the last batch and recording it: the next run replays it.
+    commits = os.path.join(table, "checkpoint", "commits")
+    last = max(name for name in os.listdir(commits) if name.isdigit())
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    jobs.word_count_merge(spark, land, table)
     got = sorted((r.word, r["count"]) for r in jobs.read_word_totals(spark, table).collect())
     assert got == [("a", 2), ("b", 2)]
 
@@ -288,17 +273,17 @@ def test_page_views_job_reads_text_folders(spark, workdir):
         f.write("2024-03-01 10:00:04.000 [t] INFO x - post /b\r -> 200\n")
         f.write("2024-03-01 10:00:06.000 [t] DEBUG x - get /c -> 200\n")
     jobs.page_views_job(spark, os.path.join(workdir, "logs"), out)
-    got = sorted((r.method, r.window_start, r["count"], r.first_ts_ms) for r in read_version(spark, out).collect())
+    got = sorted((r.method, r.window_start, r["count"], r.first_ts_ms) for r in jobs.read_page_views(spark, out).collect())
     t0, w = 1709287201000, 1709287200000  # 10:00:01.000 and the 10:00:00 window start
     assert got == [("get", w - 5000, 1, t0), ("get", w, 1, t0),
                    ("post", w - 5000, 1, t0 + 3000), ("post", w, 1, t0 + 3000)]
 
 
-def test_update_stream_with_compaction(spark, workdir):
-    src, log = os.path.join(workdir, "in"), os.path.join(workdir, "log")
-    _land(spark, src, [[("f", 0, "a b a")], [("g", 0, "a c")], [("h", 0, "b")]], LINE_SCHEMA)
-    totals = J.word_totals(J.line_tokens(stream_table(spark, src, 1)))
-    run_available(totals, upsert_writer(log, ["word"], compact_every=2), os.path.join(workdir, "ck"), 2)
-    got = sorted((r.word, r["count"]) for r in read_upserts(spark, log, _counts_schema("word"), ["word"]).collect())
-    assert got == [("a", 3), ("b", 2), ("c", 1)]
-    assert os.path.isdir(os.path.join(log, "_snapshots"))
+def test_word_count_stream_keeps_complete_totals(spark, workdir):
+    land, table, ck = (os.path.join(workdir, n) for n in ("land", "table", "ck"))
+    os.makedirs(land)
+    for name, text in (("one", "a b a\n"), ("two", "a c\n")):
+        with open(os.path.join(land, name), "w") as f:
+            f.write(text)
+        jobs.start_word_count_stream(spark, land, table, ck, available_now=True, partitions=2).awaitTermination()
+    assert sorted(map(tuple, jobs.read_word_counts(spark, table).collect())) == [("a", 3), ("b", 1), ("c", 1)]
