@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from streamtally.streaming import jobs as J
+from streamtally.streaming.alerts import SILENCE, follow_alerts, read_alerts
 from streamtally.streaming.runner import job_paths, run_available
 from streamtally.streaming.tables import changed_rows, parquet_append, read_batches, read_changed
 from streamtally.sources.tables import stream_table, table_path
@@ -237,3 +238,16 @@ def token_metrics_stream(
     return read_batches(spark, p.table(), _METRICS).drop("batch_id")
 
 
+def live_token_alerts(
+    spark: SparkSession,
+    folder: str,
+    silence: str = SILENCE,
+    delay: str = "0 seconds",
+    partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """When each token became hot and how that ended: it cooled down, fell silent, or lasts."""
+    p = job_paths(spark, "live_token_alerts")
+    records = _table_stream(spark, folder, "token_feed", max_files_per_trigger)
+    follow_alerts(records, p.table(), p.checkpoint, silence, delay, _parts(spark, partitions))
+    return read_alerts(spark, p.table())
