@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 GAP_MS = 30 * 60_000
 SLICE = ["user", "slice"]
-_ORDER = ["time", "received_at", "url"]
+CLICK_ORDER = ["time", "received_at", "url"]
 
 
 def floor_to(ms: Column | str, size_ms: int) -> Column:
@@ -25,25 +25,30 @@ def floor_to(ms: Column | str, size_ms: int) -> Column:
 def sliced_clicks(clicks: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Clicks with a user and a url, identical rows once, with their ``slice``."""
     named = clicks.where("user is not null and url is not null")
-    return named.select("user", *_ORDER).distinct().withColumn("slice", floor_to("time", gap_ms))
+    return named.select("user", *CLICK_ORDER).distinct().withColumn("slice", floor_to("time", gap_ms))
 
 
 def _slice_ends(sliced: DataFrame) -> DataFrame:
-    place = F.struct(*_ORDER)
+    place = F.struct(*CLICK_ORDER)
     return sliced.groupBy(*SLICE).agg(F.min(place).alias("first"), F.max(place).alias("last"))
 
 
-def sessions(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """One row per visit of ``sliced_clicks``: its first and last time, clicks, distinct pages, entry and exit."""
+def visit_starts(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """``user, slice, session_start``: the visit that each slice of ``sliced_clicks`` belongs to."""
     of_user = Window.partitionBy("user").orderBy("slice")
     pause = F.col("first.time") - F.lag("last.time").over(of_user)
     begins = F.when(F.coalesce(pause > gap_ms, F.lit(True)), F.col("first.time"))
-    starts = (
+    return (
         _slice_ends(sliced)
         .withColumn("begins", begins)
         .select(*SLICE, F.last("begins", ignorenulls=True).over(of_user).alias("session_start"))
     )
-    place = F.struct(*_ORDER)
+
+
+def sessions(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """One row per visit of ``sliced_clicks``: its first and last time, clicks, distinct pages, entry and exit."""
+    starts = visit_starts(sliced, gap_ms)
+    place = F.struct(*CLICK_ORDER)
     pages = sliced.groupBy(*SLICE, "url").agg(
         F.count(F.lit(1)).alias("clicks"), F.min(place).alias("first"), F.max(place).alias("last")
     )
@@ -58,7 +63,7 @@ def sessions(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 def steps(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """``user, from_url, to_url`` for every click of ``sliced_clicks`` that another follows in its visit."""
-    in_slice = Window.partitionBy(*SLICE).orderBy(*_ORDER)
+    in_slice = Window.partitionBy(*SLICE).orderBy(*CLICK_ORDER)
     inside = sliced.select("user", F.col("url").alias("from_url"), F.lead("url").over(in_slice).alias("to_url"))
     following = F.lead("first").over(Window.partitionBy("user").orderBy("slice"))
     across = (

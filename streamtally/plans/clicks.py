@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators.breaks import traffic_breaks
 from streamtally.operators.ranking import leaderboard_reports, top_n
 from streamtally.operators.running import running_count
 from streamtally.operators.sketches import distinct_sketch_estimate
@@ -94,3 +95,10 @@ def url_views_export(spark: SparkSession, folder: str, out_dir: str | None = Non
     export_text(url_view_lines(url_views(spark, folder)), target)
     return spark.read.option("lineSep", "\n").text(target)
 
+
+def page_traffic_breaks(spark: SparkSession, folder: str, threshold: float = 6.0, least_clicks: int = 10) -> DataFrame:
+    """Pages whose share of all clicks jumped or collapsed, with the hour and by how much."""
+    clicked = _clicks(spark, folder).select("url", "time")
+    return traffic_breaks(clicked, "url", "time", threshold, least_clicks).select(
+        "url", "break_at", F.col("count_before").alias("clicks_before"), F.col("count_after").alias("clicks_after"), "share_before", "share_after", "score"
+    )

@@ -64,3 +64,16 @@ SELECT 'UrlViewCount{{url=''' || url || ''', count=' || count || ', windowStart=
        || ', windowEnd=' || window_end || '}}' AS value
 FROM ({URL_VIEWS_SQL})
 """
+
+PAGE_TRAFFIC_BREAKS_SQL = """
+WITH hourly AS (SELECT url, floor(time / 3600000.0)::BIGINT * 3600000 AS hour, count(*) AS n FROM click_log WHERE url IS NOT NULL GROUP BY ALL),
+hours AS (SELECT hour, sum(sum(n)) OVER (ORDER BY hour) - sum(n) AS before, sum(sum(n)) OVER () AS total FROM hourly GROUP BY hour),
+urls AS (SELECT url, sum(n) AS n FROM hourly GROUP BY url HAVING sum(n) >= 10),
+counts AS (SELECT u.url, u.n, h.hour, h.before, h.total, coalesce(sum(c.n) OVER (PARTITION BY u.url ORDER BY h.hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS a
+           FROM urls u CROSS JOIN hours h LEFT JOIN hourly c ON c.url = u.url AND c.hour = h.hour),
+scored AS (SELECT *, CASE WHEN a > 0 THEN a * ln(a / before) ELSE 0 END + CASE WHEN n > a THEN (n - a) * ln((n - a) / (total - before)) ELSE 0 END
+                     - n * ln(n / total) AS score FROM counts WHERE before > 0),
+best AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY score DESC, hour) AS place FROM scored)
+SELECT url, hour AS break_at, a::BIGINT AS clicks_before, (n - a)::BIGINT AS clicks_after, a / before AS share_before, (n - a) / (total - before) AS share_after, score
+FROM best WHERE place = 1 AND score >= 6
+"""

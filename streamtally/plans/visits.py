@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtally.operators.funnels import steps_reached
+from streamtally.operators.importance import importances
 from streamtally.operators.sessions import GAP_MS, floor_to, sessions, sliced_clicks, steps
 from streamtally.sources.tables import read_table, table_path
 from streamtally.workspace import stored
@@ -46,3 +48,20 @@ def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("cohort_size", F.max(on_first_day).over(Window.partitionBy("cohort_start"))).select(
         "cohort_start", "day_start", "visitors", "cohort_size", (F.col("visitors") / F.col("cohort_size")).alias("retention")
     )
+
+
+def purchase_funnel(spark: SparkSession, folder: str, gap_ms: int = GAP_MS) -> DataFrame:
+    """How many visits of each UTC day go from a product to the cart and on to the checkout, in that order."""
+    funnel = [F.col("url").startswith("./prod?id="), F.col("url") == "./cart", F.col("url") == "./checkout"]
+    reached = steps_reached(_sliced(spark, folder, gap_ms), funnel, gap_ms)
+    reaching = [F.count_if(F.col("reached") >= k + 1).alias(f"step{k}") for k in range(len(funnel))]
+    days = reached.groupBy(floor_to("session_start", _DAY_MS).alias("day_start")).agg(F.count(F.lit(1)).alias("all"), *reaching)
+    return days.select("day_start", "all", F.posexplode(F.array(*[f"step{k}" for k in range(len(funnel))])).alias("place", "visits")).select(
+        "day_start", (F.col("place") + 1).alias("step"), "visits", (F.col("visits") / F.col("all")).alias("share")
+    )
+
+
+def page_importance(spark: SparkSession, folder: str, damping: float = 0.85, gap_ms: int = GAP_MS) -> DataFrame:
+    """How important each page is, where a page matters if visitors reach it from pages that matter."""
+    links = page_transitions(spark, folder, gap_ms).select("from_url", "to_url", "share")
+    return importances(links, "from_url", "to_url", "share", damping).withColumnRenamed("page", "url")

@@ -29,3 +29,16 @@ sizes AS (SELECT cohort_start, count(*) AS cohort_size FROM firsts GROUP BY coho
 SELECT cohort_start, day_start, count(*) AS visitors, cohort_size, count(*) / cohort_size AS retention
 FROM days JOIN firsts USING ("user") JOIN sizes USING (cohort_start) GROUP BY cohort_start, day_start, cohort_size
 """
+
+PURCHASE_FUNNEL_SQL = f"""{_VISITS},
+carts AS (SELECT *, min(CASE WHEN url LIKE './prod?id=%' THEN n END) OVER w AS looked FROM
+          (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY time, received_at, url) AS n FROM visits)
+          WINDOW w AS (PARTITION BY "user", visit)),
+paid AS (SELECT *, min(CASE WHEN url = './cart' AND n > looked THEN n END) OVER (PARTITION BY "user", visit) AS put FROM carts),
+done AS (SELECT floor(min(time) / 86400000.0)::BIGINT * 86400000 AS day_start,
+                CASE WHEN bool_or(url = './checkout' AND n > put) THEN 3 WHEN max(put) IS NOT NULL THEN 2
+                     WHEN max(looked) IS NOT NULL THEN 1 ELSE 0 END AS reached
+         FROM paid GROUP BY "user", visit)
+SELECT day_start, step::INT AS step, count(*) FILTER (reached >= step) AS visits, count(*) FILTER (reached >= step) / count(*) AS share
+FROM done, range(1, 4) AS steps(step) GROUP BY day_start, step
+"""

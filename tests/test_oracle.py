@@ -21,12 +21,14 @@ CASES = [
     ("top_urls_daily", clicks.top_urls_daily, clicks_sql.TOP_URLS_DAILY_SQL),
     ("top_urls_report", clicks.top_urls_report, clicks_sql.TOP_URLS_REPORT_SQL),
     ("unique_visitors_daily", clicks.unique_visitors_daily, clicks_sql.UNIQUE_VISITORS_DAILY_SQL),
+    ("page_traffic_breaks", clicks.page_traffic_breaks, clicks_sql.PAGE_TRAFFIC_BREAKS_SQL),
     ("running_url_count", clicks.running_url_count, clicks_sql.RUNNING_URL_COUNT_SQL),
     ("service_health_hourly", logs.service_health_hourly, logs_sql.SERVICE_HEALTH_HOURLY_SQL),
     ("exception_digest", logs.exception_digest, logs_sql.EXCEPTION_DIGEST_SQL),
     ("click_sessions", visits.click_sessions, visits_sql.CLICK_SESSIONS_SQL),
     ("page_transitions", visits.page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
     ("visitor_retention", visits.visitor_retention, visits_sql.VISITOR_RETENTION_SQL),
+    ("purchase_funnel", visits.purchase_funnel, visits_sql.PURCHASE_FUNNEL_SQL),
     ("word_tokens", words.word_tokens, words_sql.TOKENS_SQL),
     ("word_count", words.word_count, words_sql.WORD_COUNT_SQL),
     ("top_words", words.top_words, words_sql.TOP_WORDS_SQL),
