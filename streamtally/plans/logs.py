@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.windows import event_time
 from streamtally.operators import logs as L
+from streamtally.operators.summaries import SUMMARIES, quantiles_over, quantiles_per_hour
 from streamtally.operators.traces import stack_traces
 from streamtally.operators.windows import windowed_count
 from streamtally.sources.tables import read_table, table_path
+from streamtally.streaming.tables import read_batches, write_run
+from streamtally.workspace import new_work_dir
 
 KEY = ["file", "line_no"]
 
@@ -116,3 +119,23 @@ def service_health_hourly(spark: SparkSession, folder: str, tz: str = "UTC") ->
         percentile(50).alias("median_ms"),
         percentile(95).alias("p95_ms"),
     ).select("window_start", (F.col("window_start") + 3_600_000).alias("window_end"), "requests", "responses", "server_errors", "median_ms", "p95_ms")
+
+
+def add_response_hours(lines: DataFrame, table: str, tz: str = "UTC") -> None:
+    """Adds the response times in new log ``lines`` to the hourly summaries at ``table``; stored hours are not read."""
+    write_run(quantiles_per_hour(L.parse_responses(lines, tz).distinct(), "duration_ms", "ts_ms"), table)
+
+
+def response_times_at(spark: SparkSession, table: str, hours: int = 24) -> DataFrame:
+    """Responses and estimated percentiles of their times over the last ``hours``, at the end of every hour at ``table``."""
+    levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    found = quantiles_over(read_batches(spark, table, SUMMARIES), hours, levels)
+    return found.select(F.col("hour_end").alias("window_end"), F.col("n").alias("responses"), *levels)
+
+
+def response_times_rolling(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Summaries of the whole access log, written to ``table`` (by default a new one in the work
+    folder), and the response times of the last 24 hours read from them."""
+    table = table or new_work_dir(spark, "response_times")
+    add_response_hours(_lines(spark, folder), table)
+    return response_times_at(spark, table)

@@ -8,12 +8,14 @@ folder under the session's shared work folder, and returns what its sink then ho
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.streaming import jobs as J
 from streamtally.streaming.alerts import SILENCE, follow_alerts, read_alerts
 from streamtally.streaming.runner import job_paths, run_available
 from streamtally.streaming.tables import changed_rows, parquet_append, read_batches, read_changed
+from streamtally.streaming.visits import follow_carts, follow_visits, read_carts, read_visits_under_way
 from streamtally.sources.tables import stream_table, table_path
 
 _REQUESTS = T.StructType([
@@ -251,3 +253,26 @@ def live_token_alerts(
     records = _table_stream(spark, folder, "token_feed", max_files_per_trigger)
     follow_alerts(records, p.table(), p.checkpoint, silence, delay, _parts(spark, partitions))
     return read_alerts(spark, p.table())
+
+
+def token_board(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current market: the newest snapshot of every token that no tombstone has removed."""
+    p = job_paths(spark, "token_board")
+    writer = J.board_writer(p.table(), p.table("quarantine"))
+    run_available(_table_stream(spark, folder, "token_feed", max_files_per_trigger), lambda w: w.foreachBatch(writer), p.checkpoint)
+    board = J.newest_snapshots(read_batches(spark, p.table(), J.BOARD).drop("batch_id")).where("alive")
+    return board.select("token", *[f"at.{c}" for c in J.MESSAGE_ID], F.col("at.timestamp").alias("updated_at"), "price", "volume", "market_cap", "holders")
+
+
+def visits_under_way(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """How many visits are under way, and how many start, in each minute."""
+    p = job_paths(spark, "visits_under_way")
+    follow_visits(_table_stream(spark, folder, "click_log", max_files_per_trigger), p.table(), p.checkpoint)
+    return read_visits_under_way(spark, p.table())
+
+
+def abandoned_carts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Looks at the cart with the checkout that followed within a day, or none if the cart was left behind."""
+    p = job_paths(spark, "abandoned_carts")
+    follow_carts(_table_stream(spark, folder, "click_log", max_files_per_trigger), p.table(), p.checkpoint)
+    return read_carts(spark, p.table())

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.alerts import hot_runs
-from streamtally.operators.feeds import HOT, REJECTED, screen
+from streamtally.operators.asof import last_known
+from streamtally.operators.feeds import HOT, REJECTED, screen, screen_outcome, snapshot_metrics
+from streamtally.functions.json import is_finite
 from streamtally.operators.ranking import top_n
 from streamtally.operators.windows import windowed_count
 from streamtally.sources.kafka import decode_messages
@@ -15,6 +17,7 @@ from streamtally.streaming.tables import write_run
 from streamtally.workspace import new_work_dir, stored
 
 ID = ["topic", "partition", "offset"]
+_HOUR_US = 3_600_000_000
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +92,25 @@ def hot_token_screen_strict(spark: SparkSession, folder: str, table_dir: str | N
     """The screen that publishes all or nothing to ``table_dir`` (by default a new folder in the
     session's work folder): a report of its run over the whole feed."""
     return publish_hot_tokens(_messages(spark, folder), table_dir or new_work_dir(spark, "hot_token_screen_strict"))
+
+
+def hot_token_backtest(spark: SparkSession, folder: str, horizon: str = "24 hours") -> DataFrame:
+    """Each hot alert with its token's price at the start and ``horizon`` later, to test the screen."""
+    priced = screen_outcome(snapshot_metrics(_messages(spark, folder), others={"price": "price"}))
+    judged = stored(priced.select("key", *ID, "timestamp", "outcome", "volume", "price"), "hot_token_backtest")
+    alerts = hot_runs(judged).select("token", *ID, "started_at")
+    prices = judged.where(F.col("key").isNotNull() & is_finite(F.col("price")) & (F.col("price") > 0)).select(
+        "key", F.unix_micros("timestamp").alias("at"), F.struct(*ID).alias("place"), F.col("price").alias("value")
+    )
+    moments = F.array("started_at", F.col("started_at") + F.expr(f"INTERVAL {horizon}"))
+    lookups = alerts.select("*", F.posexplode(moments).alias("later", "moment")).select(
+        F.col("token").alias("key"), F.unix_micros("moment").alias("moment"), F.struct("token", *ID, "started_at", "later").alias("id")
+    )
+    until = judged.agg(F.max(F.unix_micros("timestamp")).alias("until"))
+    found = last_known(prices, lookups, _HOUR_US).join(F.broadcast(until), F.lit(True)).select("id.*", "value", (F.col("moment") <= F.col("until")).alias("known"))
+    start, after = F.col("later") == 0, (F.col("later") == 1) & F.col("known")
+    return (
+        found.groupBy("token", *ID, "started_at")
+        .agg(F.max(F.when(start, F.col("value"))).alias("price_at_start"), F.max(F.when(after, F.col("value"))).alias("price_after"))
+        .withColumn("growth", F.col("price_after") / F.col("price_at_start"))
+    )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from streamtally.operators.funnels import steps_reached
 from streamtally.operators.importance import importances
 from streamtally.operators.sessions import GAP_MS, floor_to, sessions, sliced_clicks, steps
+from streamtally.operators.summaries import SUMMARIES, distinct_over, distinct_per_hour
 from streamtally.sources.tables import read_table, table_path
-from streamtally.workspace import stored
+from streamtally.streaming.tables import read_batches, write_run
+from streamtally.workspace import new_work_dir, stored
 
 _DAY_MS = 86_400_000
 
@@ -65,3 +67,22 @@ def page_importance(spark: SparkSession, folder: str, damping: float = 0.85, gap
     """How important each page is, where a page matters if visitors reach it from pages that matter."""
     links = page_transitions(spark, folder, gap_ms).select("from_url", "to_url", "share")
     return importances(links, "from_url", "to_url", "share", damping).withColumnRenamed("page", "url")
+
+
+def add_visitor_hours(clicks: DataFrame, table: str) -> None:
+    """Adds the visitors of new ``clicks`` to the hourly summaries at ``table``; stored hours are not read."""
+    write_run(distinct_per_hour(clicks.where("user is not null and url is not null"), "user"), table)
+
+
+def active_visitors_at(spark: SparkSession, table: str) -> DataFrame:
+    """Estimated visitors of the last 24 hours and 7 days at the end of every hour in the summaries at ``table``."""
+    hours = read_batches(spark, table, SUMMARIES)
+    return distinct_over(hours, 24, "visitors_day").join(distinct_over(hours, 7 * 24, "visitors_week"), "hour_end").withColumnRenamed("hour_end", "window_end")
+
+
+def active_visitors(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Summaries of the whole click log, written to ``table`` (by default a new one in the work
+    folder), and the active visitors read from them."""
+    table = table or new_work_dir(spark, "active_visitors")
+    add_visitor_hours(read_table(spark, table_path(folder, "click_log")), table)
+    return active_visitors_at(spark, table)

@@ -42,3 +42,17 @@ done AS (SELECT floor(min(time) / 86400000.0)::BIGINT * 86400000 AS day_start,
 SELECT day_start, step::INT AS step, count(*) FILTER (reached >= step) AS visits, count(*) FILTER (reached >= step) / count(*) AS share
 FROM done, range(1, 4) AS steps(step) GROUP BY day_start, step
 """
+
+VISITS_UNDER_WAY_SQL = f"""{_VISITS},
+spans AS (SELECT floor(min(time) / 60000.0)::BIGINT AS first, floor(max(time) / 60000.0)::BIGINT AS last FROM visits GROUP BY "user", visit),
+minutes AS (SELECT first, unnest(range(first, last + 1)) AS m FROM spans)
+SELECT m * 60000 AS window_start, m * 60000 + 60000 AS window_end, count(*) AS visits, count(*) FILTER (m = first) AS started FROM minutes GROUP BY m
+"""
+
+ABANDONED_CARTS_SQL = """
+WITH clicks AS (SELECT DISTINCT "user", url, time FROM click_log WHERE "user" IS NOT NULL AND url IS NOT NULL),
+carts AS (SELECT c."user", c.time AS cart_at, min(p.time) AS checkout_at
+          FROM clicks c LEFT JOIN clicks p ON p."user" = c."user" AND p.url = './checkout' AND p.time BETWEEN c.time AND c.time + 86400000
+          WHERE c.url = './cart' GROUP BY ALL)
+SELECT * FROM carts WHERE checkout_at IS NOT NULL OR cart_at + 86400000 < (SELECT max(time) FROM click_log WHERE "user" IS NOT NULL AND url IS NOT NULL)
+"""

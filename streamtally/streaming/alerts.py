@@ -15,7 +15,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.types import _parse_datatype_string
 
 from streamtally.operators.feeds import HOT, REJECTED, screen
 from streamtally.sources.kafka import decode_messages
@@ -164,8 +163,7 @@ def follow_alerts(records: DataFrame, table: str, checkpoint: str, silence: str
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
     """The alerts at ``table`` as known by now; ``ended_at`` and ``ended_by`` are null while one runs."""
-    schema = _parse_datatype_string(f"token string, {_ALERT}")
     time = lambda name: F.timestamp_micros(name).alias(name)
-    return read_changed(spark, table, schema, ID).where("messages > 0").select(
+    return read_changed(spark, table, f"token string, {_ALERT}", ID).where("messages > 0").select(
         "token", *ID, time("started_at"), time("ended_at"), "ended_by", "messages", "peak_volume"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.functions.windows import event_time
-from streamtally.operators.feeds import HOT, REJECTED, screen
+from streamtally.operators.feeds import HOT, REJECTED, screen, snapshot_metrics
 from streamtally.operators.logs import parse_requests
 from streamtally.operators.ranking import leaderboard_reports, top_n
 from streamtally.operators.windows import windowed_count
@@ -266,3 +266,32 @@ def metrics_writer(table_root: str, quarantine_root: str):
         finally:
             parsed.unpersist()
     return write
+
+
+_BOARD_FIELDS = ["price", "volume", "market_cap", "holders"]
+BOARD = T.StructType([
+    T.StructField("token", T.StringType()), T.StructField("at", T.StructType([
+        T.StructField("timestamp", T.TimestampType()), *[T.StructField(n, t) for n, t in zip(MESSAGE_ID, (T.StringType(), T.IntegerType(), T.LongType()))],
+    ])), T.StructField("alive", T.BooleanType()), *[T.StructField(name, T.DoubleType()) for name in _BOARD_FIELDS],
+])
+
+
+def board_writer(board_root: str, quarantine_root: str):
+    """``foreachBatch`` function: the newest snapshot or tombstone of each token in the micro-batch to
+    the board, messages with a value that does not parse to the quarantine table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = snapshot_metrics(decode_messages(batch), others={"price": "price", "holders": "holders"}).persist()
+        try:
+            counts = parsed.where(F.col("key").isNotNull() & (F.col("_parsed") | F.col("value").isNull()))
+            write_batch(newest_snapshots(counts.select(
+                F.col("key").alias("token"), F.struct("timestamp", *MESSAGE_ID).alias("at"), F.col("_parsed").alias("alive"), *_BOARD_FIELDS
+            )), board_root, batch_id)
+            write_batch(parsed.where(F.col("value").isNotNull() & ~F.col("_parsed")).select(*MESSAGE_ID, "value"), quarantine_root, batch_id)
+        finally:
+            parsed.unpersist()
+    return write
+
+
+def newest_snapshots(rows: DataFrame) -> DataFrame:
+    """The last row of each token in the order of its messages, however they arrived."""
+    return rows.groupBy("token").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "token"]), "at").alias("_r")).select("token", "_r.*")

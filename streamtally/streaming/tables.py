@@ -29,9 +29,9 @@ def parquet_append(path: str) -> Callable[[DataStreamWriter], DataStreamWriter]:
     return lambda w: w.format("parquet").option("path", path).outputMode("append")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """One attempt to write the rows of batch ``batch_id`` of the table at ``root``."""
-    df.write.parquet(f"{root}/{BATCH_COL}={batch_id}/attempt={time.time_ns()}")
+    df.write.partitionBy(*(partition_by or [])).parquet(f"{root}/{BATCH_COL}={batch_id}/attempt={time.time_ns()}")
 
 
 def write_run(df: DataFrame, root: str) -> None:
@@ -48,19 +48,21 @@ def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return {number(path.getParent()): path.toString() for path in sorted(attempts, key=number)}
 
 
-def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructType | str) -> DataFrame:
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
     if not folders:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", root).parquet(*folders).select(*full.names)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """All rows of the table at ``root`` with their ``batch_id`` (empty when nothing was written)."""
     return _read(spark, root, list(complete_batches(spark, root).values()), schema)
 
 
-def read_newest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_newest(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """The rows of the newest batch of the table at ``root`` (empty when nothing was written)."""
     batches = complete_batches(spark, root)
     return _read(spark, root, [batches[max(batches)]] if batches else [], schema).drop(BATCH_COL)
@@ -73,9 +75,10 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_changed(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+def read_changed(spark: SparkSession, root: str, schema: T.StructType | str, keys: list[str]) -> DataFrame:
     """The current rows of a table written by ``changed_rows``."""
-    return latest_per_key(read_batches(spark, root, schema), keys).select(*schema.names)
+    changes = read_batches(spark, root, schema)
+    return latest_per_key(changes, keys).select(*[c for c in changes.columns if c != BATCH_COL])
 
 
 def changed_rows(root: str) -> Callable[[DataStreamWriter], DataStreamWriter]:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from streamtally.plans import clicks, clicks_sql, logs, logs_sql, visits, visits_sql, words, words_sql
+from streamtally.plans import clicks, clicks_sql, logs, logs_sql, streams, visits, visits_sql, words, words_sql
 from tests.oracle import diff, duck
 
 CASES = [
@@ -19,6 +19,10 @@ CASES = [
     (visits.click_sessions, visits_sql.CLICK_SESSIONS_SQL),
     (visits.page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
     (visits.visitor_retention, visits_sql.VISITOR_RETENTION_SQL),
+    (visits.purchase_funnel, visits_sql.PURCHASE_FUNNEL_SQL),
+    (clicks.page_traffic_breaks, clicks_sql.PAGE_TRAFFIC_BREAKS_SQL),
+    (streams.visits_under_way, visits_sql.VISITS_UNDER_WAY_SQL),
+    (streams.abandoned_carts, visits_sql.ABANDONED_CARTS_SQL),
     (words.word_count, words_sql.WORD_COUNT_SQL),
     (words.running_word_count, words_sql.RUNNING_WORD_COUNT_SQL),
 ]

@@ -29,6 +29,8 @@ CASES = [
     ("page_transitions", visits.page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
     ("visitor_retention", visits.visitor_retention, visits_sql.VISITOR_RETENTION_SQL),
     ("purchase_funnel", visits.purchase_funnel, visits_sql.PURCHASE_FUNNEL_SQL),
+    ("visits_under_way", streams.visits_under_way, visits_sql.VISITS_UNDER_WAY_SQL),
+    ("abandoned_carts", streams.abandoned_carts, visits_sql.ABANDONED_CARTS_SQL),
     ("word_tokens", words.word_tokens, words_sql.TOKENS_SQL),
     ("word_count", words.word_count, words_sql.WORD_COUNT_SQL),
     ("top_words", words.top_words, words_sql.TOP_WORDS_SQL),
