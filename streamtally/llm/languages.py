@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.tables import in_sample
+
 UNKNOWN = "und"
 PROFILE = 300  # n-grams in a profile
 LONGEST = 3  # letters in an n-gram
@@ -71,8 +73,8 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", label_column: str
     sizes = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, sample / n) * 1_000_000))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(2.0, sample / n))])
+    chosen = labelled.where(in_sample("text", share[F.col("lang")]))
     grams = chosen.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     profiles = grams.groupBy("lang").agg(F.expr(f"slice(sort_array(collect_list(struct(-n as n, gram))), 1, {PROFILE}).gram").alias("grams"))
     return {row["lang"]: np.array(row["grams"], np.int64).view(np.uint64) for row in profiles.collect()}

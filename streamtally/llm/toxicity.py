@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.shingles import mix, slices, word_hashes
+from streamtally.llm.tables import in_sample
 
 SAMPLE = 20_000  # labelled documents that the model is fitted on, at most about
 FEATURES = 1024
@@ -82,8 +83,7 @@ def learn_severity(docs: DataFrame, grades: DataFrame, id_column: str = "doc_id"
     are left out; without any, every severity is 0.
     """
     labelled = grades.select(F.col(id_column).alias("id"), F.col("grade").cast("int").alias("grade")).where("id is not null and grade is not null")
-    share = int(min(1.0, sample / max(1, labelled.count())) * 1_000_000)
-    labelled = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
+    labelled = labelled.where(in_sample("id", F.lit(min(2.0, sample / max(1, labelled.count())))))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     texts = texts.join(F.broadcast(labelled), "id").select("grade", "text")
 

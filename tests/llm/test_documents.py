@@ -81,7 +81,7 @@ def test_fingerprints_estimate_similarity(spark, texts):
 def test_recurring_lines_stay_in_the_first_document_only(spark):
     notice = "page 17 of 200 printed for the reader on day 3"
     docs = _docs(spark, [f"first line is mine alone\n{notice}", f"another line of my own\n{notice.replace('17', '18')}", None, "", "a b\na b"])
-    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_recurring_lines(docs).collect()}
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_recurring_lines(docs, least_documents=2).collect()}
     assert got == {
         0: (f"first line is mine alone\n{notice}", 2, 0),
         1: ("another line of my own", 2, 1),
@@ -95,14 +95,14 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
 def test_rows_of_numbers_recur_only_if_equal(spark):
     long = "1 2 3 4 5 6 7 8 9 10 11 12"
     docs = _docs(spark, ["12 15 18\n| 3 | 4 |\n" + long, "7 90 4\n| 5 | 6 |\n" + long.replace("7", "70").replace("2", "20"), f"12 15 18\n{long}\n8 8 8"])
-    got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    got = [r.text for r in drop_recurring_lines(docs, least_documents=2).orderBy("doc_id").collect()]
     assert got == [r.text for r in docs.orderBy("doc_id").limit(2).collect()] + ["8 8 8"]
 
 
 def test_recurring_lines_without_spaces(spark):
     lines = ["这是一段在许多网页上反复出现的版权说明文字。", "name\tprice\tcolour", "https://example.com/a/long/address", "Read more"]
     docs = _docs(spark, ["\n".join([*lines, "", "}", f"own{i}"]) for i in range(2)])
-    got = [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+    got = [r.text for r in drop_recurring_lines(docs, least_documents=2).orderBy("doc_id").collect()]
     assert got == ["\n".join([*lines, "", "}", "own0"]), "\n}\nown1"]
 
 
