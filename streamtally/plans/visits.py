@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtally.operators import paths
 from streamtally.operators.funnels import steps_reached
 from streamtally.operators.importance import importances
 from streamtally.operators.sessions import GAP_MS, floor_to, sessions, sliced_clicks, steps
@@ -69,6 +70,11 @@ def page_importance(spark: SparkSession, folder: str, damping: float = 0.85, gap
     return importances(links, "from_url", "to_url", "share", damping).withColumnRenamed("page", "url")
 
 
+def frequent_paths(spark: SparkSession, folder: str, one_in: int = 1000, gap_ms: int = GAP_MS) -> DataFrame:
+    """Typical paths through the site: every sequence of pages, of any length, that one in ``one_in`` visits follows."""
+    return paths.frequent_paths(_sliced(spark, folder, gap_ms), one_in, gap_ms)
+
+
 def add_visitor_hours(clicks: DataFrame, table: str) -> None:
     """Adds the visitors of new ``clicks`` to the hourly summaries at ``table``; stored hours are not read."""
     write_run(distinct_per_hour(clicks.where("user is not null and url is not null"), "user"), table)
