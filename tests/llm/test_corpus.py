@@ -1,12 +1,13 @@
 """Mixing, packing, vectors and URL rules, on small rows made up for the tests."""
 
+import math
 import os
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from streamtally.llm.mixing import cycling_weights, mix_sources
+from streamtally.llm.mixing import balance, cycling_weights, mix_sources
 from streamtally.llm.near_vectors import near_vectors
 from streamtally.llm.packing import hilbert_key, pack_documents
 from streamtally.llm.url_rules import Rule, judge_urls
@@ -25,6 +26,39 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0), cycling_weights(docs.limit(0))).count() == 0
 
 
+def test_balance_equals_a_plain_solver(spark):
+    rng = np.random.default_rng(4)
+    sizes = {name: [int(x) for x in rng.lognormal(4, 1.5, 200)] for name in "abcdef"}
+    sizes["f"] = [1, 50_000, 70]
+    shares = dict(zip("abcdef", [0.02, 0.6, 1.0, 1.7, 3.0, 2.9]))
+
+    def given(name, tilt):
+        return sum(n * min(3.0, (1 + n) ** tilt) for n in sizes[name])
+
+    rows = spark.createDataFrame([(name, n) for name in sizes for n in sizes[name]], "source string, size long")
+    targets = spark.createDataFrame([(name, sum(sizes[name]), sum(sizes[name]) * shares[name]) for name in sizes], "source string, source_size long, target double")
+    for row in balance(rows, targets).collect():
+        low, high = -60.0, math.log(3) / math.log(2) + 1e-9
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if given(row.source, middle) < row.target else (low, middle)
+        assert abs(given(row.source, row.tilt) - row.target) <= 1e-6 * row.target
+        assert row.source == "e" or abs(row.tilt - high) < 1e-5
+
+
+def test_mix_tilts_long_documents(spark):
+    rows = [(i, "w " * (10 if i % 2 else 1000), "small" if i % 4 < 2 else "large") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("small", 1), ("large", 3)], "source string, weight int")
+    mixed = mix_sources(docs, weights)
+    rates = {(r.source, r.size): r.rate for r in mixed.groupBy("source", "size").agg(F.avg("copies").alias("rate")).collect()}
+    for source, share in ("small", 0.5), ("large", 1.5):
+        tilt = math.log(rates[source, 1000]) / math.log(1001)
+        assert abs(rates[source, 1000] - share) < 0.01
+        assert abs(rates[source, 10] - 11**tilt) < 0.05
+    assert sorted(mixed.collect()) == sorted(mix_sources(docs, weights).collect())
+
+
 def test_hilbert_neighbours_differ_by_one_step():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     order = np.argsort(hilbert_key(cells, 3))
