@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.operators import paths
 from streamtally.operators.funnels import steps_reached
 from streamtally.operators.importance import importances
+from streamtally.operators.partners import top_partners
 from streamtally.operators.sessions import GAP_MS, floor_to, sessions, sliced_clicks, steps
 from streamtally.operators.summaries import SUMMARIES, distinct_over, distinct_per_hour
 from streamtally.sources.tables import read_table, table_path
@@ -75,6 +76,14 @@ def frequent_paths(spark: SparkSession, folder: str, one_in: int = 1000, gap_ms:
     return paths.frequent_paths(_sliced(spark, folder, gap_ms), one_in, gap_ms)
 
 
+def also_viewed(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Recommendations: for each product the ``n`` others that most of its visitors also looked at."""
+    product = F.regexp_extract("url", r"^\./prod\?id=([0-9]+)", 1)
+    clicks = read_table(spark, table_path(folder, "click_log")).where(F.col("user").isNotNull() & F.col("url").startswith("./prod?id="))
+    found = top_partners(clicks.select("user", product.alias("item")).where("item <> ''"), n)
+    return found.select(F.col("item").alias("product"), "rank", F.col("partner").alias("also_viewed"), "common")
+
+
 def add_visitor_hours(clicks: DataFrame, table: str) -> None:
     """Adds the visitors of new ``clicks`` to the hourly summaries at ``table``; stored hours are not read."""
     write_run(distinct_per_hour(clicks.where("user is not null and url is not null"), "user"), table)

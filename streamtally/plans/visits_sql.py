@@ -56,3 +56,13 @@ carts AS (SELECT c."user", c.time AS cart_at, min(p.time) AS checkout_at
           WHERE c.url = './cart' GROUP BY ALL)
 SELECT * FROM carts WHERE checkout_at IS NOT NULL OR cart_at + 86400000 < (SELECT max(time) FROM click_log WHERE "user" IS NOT NULL AND url IS NOT NULL)
 """
+
+ALSO_VIEWED_SQL = r"""
+WITH views AS (SELECT DISTINCT "user", regexp_extract(url, '^\./prod\?id=([0-9]+)', 1) AS product FROM click_log
+               WHERE "user" IS NOT NULL AND regexp_matches(url, '^\./prod\?id=[0-9]')),
+visitors AS (SELECT product AS also_viewed, count(*) AS visitors FROM views GROUP BY product),
+pairs AS (SELECT a.product, b.product AS also_viewed, count(*) AS common FROM views a JOIN views b USING ("user")
+          WHERE a.product <> b.product GROUP BY ALL HAVING count(*) > 1)
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY common DESC, visitors, also_viewed)::INT AS rank, also_viewed, common
+FROM pairs JOIN visitors USING (also_viewed) QUALIFY rank <= 5
+"""

@@ -18,7 +18,7 @@ BATCH = [
     streams.log_requests_stream, streams.page_views_stream, streams.url_views_stream, streams.top_urls_stream,
     streams.running_url_count_stream, streams.url_view_counts_merge, streams.running_word_count_per_record_stream,
     streams.hot_token_screen_stream, streams.token_metrics_stream,
-    visits.purchase_funnel, visits.page_importance, visits.active_visitors, visits.frequent_paths, clicks.page_traffic_breaks,
+    visits.purchase_funnel, visits.page_importance, visits.active_visitors, visits.frequent_paths, visits.also_viewed, clicks.page_traffic_breaks,
     logs.response_times_rolling, tokens.hot_token_backtest, streams.live_token_alerts, streams.token_board,
     streams.visits_under_way, streams.abandoned_carts,
 ]

@@ -20,6 +20,7 @@ CASES = [
     (visits.page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
     (visits.visitor_retention, visits_sql.VISITOR_RETENTION_SQL),
     (visits.purchase_funnel, visits_sql.PURCHASE_FUNNEL_SQL),
+    (visits.also_viewed, visits_sql.ALSO_VIEWED_SQL),
     (clicks.page_traffic_breaks, clicks_sql.PAGE_TRAFFIC_BREAKS_SQL),
     (streams.visits_under_way, visits_sql.VISITS_UNDER_WAY_SQL),
     (streams.abandoned_carts, visits_sql.ABANDONED_CARTS_SQL),

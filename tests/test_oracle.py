@@ -29,6 +29,7 @@ CASES = [
     ("page_transitions", visits.page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
     ("visitor_retention", visits.visitor_retention, visits_sql.VISITOR_RETENTION_SQL),
     ("purchase_funnel", visits.purchase_funnel, visits_sql.PURCHASE_FUNNEL_SQL),
+    ("also_viewed", visits.also_viewed, visits_sql.ALSO_VIEWED_SQL),
     ("visits_under_way", streams.visits_under_way, visits_sql.VISITS_UNDER_WAY_SQL),
     ("abandoned_carts", streams.abandoned_carts, visits_sql.ABANDONED_CARTS_SQL),
     ("word_tokens", words.word_tokens, words_sql.TOKENS_SQL),
