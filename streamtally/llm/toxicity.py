@@ -54,20 +54,26 @@ def _present(features: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tupl
 def fit_grades(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: np.ndarray, steps: int = 600) -> SeverityModel:
     """Weights shared by all thresholds, fitted to grades 0, 1, 2, ... of texts with binary features.
 
-    Maximises the likelihood of "grade above threshold k" for every k at once, with a penalty on
-    large weights, by gradient steps of adaptive size (Adam).
+    A grade's probability is what lies between its two thresholds. The likelihood of all grades, with
+    a penalty on large weights, is maximised by gradient steps of adaptive size (Adam). Grades below 0
+    count as 0.
     """
+    grades = np.maximum(grades, 0)
     levels = max(1, int(grades.max(initial=0)))
-    above = grades[:, None] > np.arange(levels)
+    above, row = grades[:, None] > np.arange(levels), np.arange(len(grades))
     share = (above.sum(0) + 0.5) / (len(grades) + 1)
     values = np.concatenate([np.zeros(len(features)), np.log(1 / share - 1)])
     speed, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         weights, thresholds = values[: len(features)], np.sort(values[len(features) :])
         scores = np.bincount(rows, weights[columns], len(grades))
-        error = SeverityModel(features, weights, thresholds).above(scores) - above
-        slope = np.bincount(columns, error.sum(1)[rows], len(features)) + 0.1 * weights
-        slope = np.concatenate([slope, -error.sum(0)]) / len(grades)
+        reached = np.pad(SeverityModel(features, weights, thresholds).above(scores), ((0, 0), (1, 1)))
+        reached[:, 0] = 1
+        lower, upper = reached[row, grades], reached[row, grades + 1]
+        likely = np.maximum(lower - upper, 1e-12)
+        slope = np.bincount(columns, (lower + upper - 1)[rows], len(features)) + 0.1 * weights
+        shift = np.bincount(grades, lower * (1 - lower) / likely, levels + 2) - np.bincount(grades + 1, upper * (1 - upper) / likely, levels + 2)
+        slope = np.concatenate([slope, shift[1:-1]]) / len(grades)
         speed = 0.9 * speed + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope**2
         values = values - 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)

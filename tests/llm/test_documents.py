@@ -12,7 +12,7 @@ from streamtally.llm.languages import identify_languages, learn_profiles
 from streamtally.llm.licences import find_licences
 from streamtally.llm.line_templates import drop_recurring_lines
 from streamtally.llm.near_documents import near_duplicates
-from streamtally.llm.toxicity import grade_severity, learn_severity
+from streamtally.llm.toxicity import fit_grades, grade_severity, learn_severity
 
 SCHEMA = "doc_id long, text string, id string, size string, component string"
 
@@ -195,6 +195,24 @@ def test_licences_by_their_published_wording(spark):
     assert got == [[name] for name in PUBLISHED]
 
 
+def test_fitted_grades_are_the_most_likely():
+    rng = np.random.default_rng(6)
+    held = rng.random((500, 3)) < 0.4
+    grades = np.digitize(held @ [1.5, -1.0, 0.5] + rng.logistic(size=500), [0.0, 1.0, 2.5])
+    rows, columns = np.nonzero(held)
+    model = fit_grades(rows, columns, grades, np.arange(3, dtype=np.uint64), steps=3000)
+
+    def loss(values):
+        above = 1 / (1 + np.exp(values[3:] - (held @ values[:3])[:, None]))
+        above = np.column_stack([np.ones(500), above, np.zeros(500)])
+        own = np.arange(500)
+        return 0.05 * (values[:3] ** 2).sum() - np.log(above[own, grades] - above[own, grades + 1]).sum()
+
+    best = np.concatenate([model.weights, model.thresholds])
+    for step in np.concatenate([np.eye(6), -np.eye(6)]) * 0.05:
+        assert loss(best) < loss(best + step)
+
+
 def test_severity_rises_with_the_learned_grade(spark):
     rng = random.Random(5)
     grades = [i % 3 for i in range(600)]
