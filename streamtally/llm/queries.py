@@ -67,10 +67,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of them.
 
     Documents whose crc32 of the id's text leaves 2 when divided by 4 are held out of learning, so
-    that the predictions on them measure the profiles' accuracy.
+    that the predictions on them measure the profiles' accuracy; one without an id is not held out.
     """
     docs = _table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     found = identify_languages(docs, learn_profiles(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
