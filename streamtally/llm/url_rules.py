@@ -25,8 +25,15 @@ class Rule(NamedTuple):
         return ("*" if self.text.startswith("*") else "*.") + self.text.lstrip("*") + "**"
 
 
-#: Hosts that advertise bets, casinos, pills and adult content, by a word in their name.
-SPAM = [Rule(f"*{word}*.*/", True) for word in ("casino", "bets", "pills", "adult", "porn", "spam-", "ads-")]
+#: Parts of a host's name, between dots and dashes, that stand for bets, pills and adult content.
+SPAM_PARTS = ("bets", "betting", "pills", "porn", "xxx")
+#: Beginnings of a host's name or of one of its domains.
+SPAM_STARTS = ("ads-", "spam-", "adult-x", "adult-video", "adult-chat", "adult-dating")
+SPAM = (
+    [Rule("*casino*.", True)]
+    + [Rule(f"*{before}{part}{after}", True) for part in SPAM_PARTS for before in ".-" for after in ".-"]
+    + [Rule(f"*.{start}", True) for start in SPAM_STARTS]
+)
 
 
 class Automaton:

@@ -114,3 +114,11 @@ def test_longest_url_rule_decides(spark):
     pages = spark.createDataFrame([(url, "x") for url in cases], "url string, host string")
     assert {r.url: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()} == cases
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_general_url_rules_spare_harmless_hosts(spark):
+    harmless = ["heads-up.org", "downloads-mirror.org", "alphabets.org", "adult-education.org", "spills.org", "example.org/casino/free-bets.html"]
+    spam = ["big-casino.net", "www.casinos.example.com/a", "free-bets.example.com/", "cheap.pills.example.com?q", "m.ads-track.example.com/x", "SPAM-farm.example.com"]
+    pages = spark.createDataFrame([(f"https://{host}",) for host in harmless + spam], "url string")
+    got = {r.url[8:]: r.verdict for r in judge_urls(pages, []).collect()}
+    assert got == dict.fromkeys(harmless, "allow") | dict.fromkeys(spam, "block")
