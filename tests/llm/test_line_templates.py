@@ -34,6 +34,16 @@ def test_footers_and_long_passages_go(spark):
     assert _left(spark, texts) == texts[:1] + [f"Own text {k}." for k in range(1, 12)] + [texts[12], "Other."]
 
 
+def test_long_lines_that_differ_in_few_tokens_go(spark):
+    names = ["Ada", "Ben", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hal", "Ida", "Jon", "Kim", "Lea"]
+    footer = "This page was last edited by {} and its text may be copied under the terms of use"
+    own = "The river that {0} crossed in {0} year was {0} wide and {0} deep where {0} lived"
+    texts = [f"Own text of {name}.\n{footer.format(name)}\n{own.format(name)}" for name in names]
+    left = _left(spark, texts)
+    assert left == texts[:1] + [f"Own text of {name}.\n{own.format(name)}" for name in names[1:]]
+    assert _left(spark, texts[:9]) == texts[:9]  # too few documents
+
+
 def test_equals_brute_force(spark):
     rng = random.Random(8)
     words = ["alpha", "beta", "page 3", "page 44", "2024-01-02", "2025/11/30", "7", "9", "of 12", "of 5", ""]
