@@ -23,9 +23,11 @@ def floor_to(ms: Column | str, size_ms: int) -> Column:
 
 
 def sliced_clicks(clicks: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """Clicks with a user and a url, identical rows once, with their ``slice``."""
-    named = clicks.where("user is not null and url is not null")
-    return named.select("user", *CLICK_ORDER).distinct().withColumn("slice", floor_to("time", gap_ms))
+    """Clicks with a user and a url, identical rows once, with their ``slice``.
+
+    They are partitioned by slice, so what is grouped by slice next needs no further shuffle."""
+    named = clicks.where("user is not null and url is not null").select("user", *CLICK_ORDER, floor_to("time", gap_ms).alias("slice"))
+    return named.repartition(*SLICE).distinct().select("user", *CLICK_ORDER, "slice")
 
 
 def _slice_ends(sliced: DataFrame) -> DataFrame:
@@ -36,10 +38,10 @@ def _slice_ends(sliced: DataFrame) -> DataFrame:
 def visit_starts(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """``user, slice, session_start``: the visit that each slice of ``sliced_clicks`` belongs to."""
     of_user = Window.partitionBy("user").orderBy("slice")
-    pause = F.col("first.time") - F.lag("last.time").over(of_user)
-    begins = F.when(F.coalesce(pause > gap_ms, F.lit(True)), F.col("first.time"))
+    pause = F.col("first") - F.lag("last").over(of_user)
+    begins = F.when(F.coalesce(pause > gap_ms, F.lit(True)), F.col("first"))
     return (
-        _slice_ends(sliced)
+        sliced.groupBy(*SLICE).agg(F.min("time").alias("first"), F.max("time").alias("last"))
         .withColumn("begins", begins)
         .select(*SLICE, F.last("begins", ignorenulls=True).over(of_user).alias("session_start"))
     )
@@ -48,16 +50,15 @@ def visit_starts(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 def sessions(sliced: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """One row per visit of ``sliced_clicks``: its first and last time, clicks, distinct pages, entry and exit."""
     starts = visit_starts(sliced, gap_ms)
-    place = F.struct(*CLICK_ORDER)
-    pages = sliced.groupBy(*SLICE, "url").agg(
-        F.count(F.lit(1)).alias("clicks"), F.min(place).alias("first"), F.max(place).alias("last")
-    )
+    at = F.struct("time", "received_at")
+    pages = sliced.groupBy(*SLICE, "url").agg(F.count(F.lit(1)).alias("clicks"), F.min(at).alias("first"), F.max(at).alias("last"))
+    place = lambda end: F.struct(f"{end}.*", "url")
     return pages.join(starts, SLICE).groupBy("user", "session_start").agg(
         F.max("last.time").alias("session_end"),
         F.sum("clicks").alias("clicks"),
         F.count_distinct("url").alias("pages"),
-        F.min("first")["url"].alias("entry_url"),
-        F.max("last")["url"].alias("exit_url"),
+        F.min(place("first"))["url"].alias("entry_url"),
+        F.max(place("last"))["url"].alias("exit_url"),
     )
 
 

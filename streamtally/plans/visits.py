@@ -25,7 +25,8 @@ def _sliced(spark: SparkSession, folder: str, gap_ms: int) -> DataFrame:
 
 def click_sessions(spark: SparkSession, folder: str, gap_ms: int = GAP_MS) -> DataFrame:
     """Visits separated by more than ``gap_ms`` without a click, with entry page, exit page and size."""
-    return sessions(_sliced(spark, folder, gap_ms), gap_ms).select(
+    sliced = sliced_clicks(read_table(spark, table_path(folder, "click_log")), gap_ms)
+    return sessions(sliced, gap_ms).select(
         "user", "session_start", "session_end", "clicks", "pages", "entry_url", "exit_url"
     )
 

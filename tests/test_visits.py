@@ -55,3 +55,9 @@ def test_importances_of_a_long_chain(spark):
         raw.append(1 + 0.85 * raw[-1])
     assert np.allclose([got[i] for i in range(61)], np.array(raw) / sum(raw), rtol=3e-4)
     assert importances(chain.limit(0), "a", "b", "w").count() == 0
+
+
+def test_clicks_are_shuffled_once_by_slice(spark):
+    clicks = spark.createDataFrame([("a", "./home", 1, None)], "user string, url string, time long, received_at timestamp")
+    pages = sliced_clicks(clicks).groupBy("user", "slice", "url").count()
+    assert pages._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
