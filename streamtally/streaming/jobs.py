@@ -28,8 +28,9 @@ from streamtally.operators.words import tokenize
 from streamtally.sinks import labelled
 from streamtally.sources.kafka import decode_messages, read_kafka
 from streamtally.sources.tables import stream_table
-from streamtally.streaming.runner import run_to_end, start
-from streamtally.streaming.tables import parquet_append, write_batch
+from streamtally.streaming.runner import run_to_end, start, state_partitions
+from streamtally.streaming.tables import latest_per_key, parquet_append, read_batches, write_batch
+from streamtally.workspace import shuffle_partitions
 
 LINE_KEY = ["file", "line_no"]
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -103,11 +104,27 @@ def rank_writer(root: str, n: int = 2, report: bool = False):
     return write
 
 
-def url_window_totals(click_stream: DataFrame, size: str = "10 seconds", slide: str | None = "5 seconds") -> DataFrame:
-    """Running clicks per URL and window without a watermark: no click is ever too late,
-    and update mode re-emits a window's total whenever a late click changes it."""
-    clicks = click_stream.where(F.col("url").isNotNull()).withColumn("ts", event_time("time"))
-    return windowed_count(clicks, ["url"], "ts", size, slide).select("url", "count", "window_start", "window_end")
+URL_WINDOW = ["url", "window_start", "window_end"]
+_CLICKS_PER_TASK = 500_000
+
+
+def url_window_upserts(root: str, schema: T.StructType, size: str = "10 seconds", slide: str | None = "5 seconds"):
+    """``foreachBatch`` function that upserts clicks per URL and window into the table of changed rows at ``root``.
+
+    No click is ever too late: the windows that a micro-batch touches are written anew, with the counts
+    that earlier batches left. The table itself holds the totals, so no state has to fit in memory, and
+    a batch is spread over as many tasks as its clicks need."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clicks = batch.where(F.col("url").isNotNull()).withColumn("ts", event_time("time"))
+        with state_partitions(spark, max(shuffle_partitions(spark), clicks.count() // _CLICKS_PER_TASK)):
+            counts = windowed_count(clicks, ["url"], "ts", size, slide)
+            if batch_id > 0:
+                earlier = read_batches(spark, root, schema).where(F.col("batch_id") < batch_id)
+                earlier = latest_per_key(earlier, URL_WINDOW).withColumnRenamed("count", "before")
+                counts = counts.join(earlier, URL_WINDOW, "left").withColumn("count", F.col("count") + F.coalesce("before", F.lit(0)))
+            write_batch(counts.select("url", "count", "window_start", "window_end"), root, batch_id)
+    return write
 
 
 def url_totals(click_stream: DataFrame) -> DataFrame:

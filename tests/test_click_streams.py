@@ -1,10 +1,11 @@
 """Streams that correct themselves: any split of the clicks and messages into batches gives the same tables."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
-from streamtally.plans import streams, visits_sql
+from streamtally.plans import clicks_sql, streams, visits_sql
 from streamtally.sources.tables import stream_table
 from streamtally.streaming.visits import follow_carts, follow_visits, read_carts, read_visits_under_way
 from tests.oracle import diff, duck
@@ -29,6 +30,16 @@ def test_visits_and_carts_from_shuffled_batches(spark, data_dir, workdir):
         assert rows > 0 and (only_spark, only_sql) == ([], [])
 
 
+def test_window_counts_over_batches(spark, data_dir, workdir):
+    small = os.path.join(data_dir, "sf0.001")
+    for _ in _split(spark, f"{small}/click_log.parquet", f"{workdir}/click_log.parquet", 3):
+        pass
+    got = streams.url_view_counts_merge(spark, workdir, max_files_per_trigger=1)
+    rows, _, only_spark, only_sql = diff(got, duck(small), clicks_sql.URL_VIEWS_SQL)
+    assert rows > 0 and (only_spark, only_sql) == ([], [])
+    assert not glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/streamtally/url_view_counts_merge/*/checkpoint/state/*")
+
+
 def test_board_holds_the_newest_snapshots(spark, workdir):
     # Messages made up for the test: (key, offset, second, text).
     sent = [("A", 1, 5, '{"price": 2, "volumn24": "1,000"}'), ("A", 2, 4, '{"price": 1}'), ("B", 3, 1, '{"price": 7}'), ("B", 4, 9, None),
