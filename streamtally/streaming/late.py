@@ -24,28 +24,35 @@ _COUNTED = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("window_start", T.LongType()),
     T.StructField("window_end", T.LongType()), T.StructField("count", T.LongType()),
 ])
-_MARKS = T.StructType([T.StructField("latest", T.LongType())])
+_MARKS = T.StructType([T.StructField("latest", T.LongType()), T.StructField("before", T.LongType())])
+
+
+_CLICKS_PER_TASK = 250_000
 
 
 def late_click_judge(root: str, size_ms: int = 10_000, slide_ms: int = 5_000):
-    """``foreachBatch`` function writing counts, dropped clicks and the batch's mark under ``root``."""
+    """``foreachBatch`` function writing counts, dropped clicks and the batch's mark under ``root``.
+
+    The mark holds the largest time up to the batch and up to the one before, so each batch reads one
+    mark only; a batch is spread over as many tasks as its clicks need."""
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = read_batches(spark, f"{root}/marks", _MARKS).where(F.col("batch_id").isin(batch_id - 1, batch_id - 2))
-        marks = {row["batch_id"]: row["latest"] for row in before.collect()}
+        mark = read_batches(spark, f"{root}/marks", _MARKS, batch_id - 1).first()
+        before, closed = (mark["latest"], mark["before"]) if mark else (None, None)
         batch = batch.persist()
         try:
+            clicks, newest = batch.agg(F.count("*"), F.max("time")).first()
             last = F.floor(F.col("time") / slide_ms).cast("long") * slide_ms
             starts = F.sequence(last - (size_ms // slide_ms - 1) * slide_ms, last, F.lit(slide_ms).cast("long"))
             pairs = batch.where("url is not null").select("*", F.explode(starts).alias("window_start"))
             pairs = pairs.withColumn("window_end", F.col("window_start") + size_ms)
-            closed = F.lit(marks.get(batch_id - 2)).cast("long")
-            late = F.coalesce(F.col("window_end") <= closed, F.lit(False))
-            counted = pairs.where(~late).groupBy("url", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
-            write_batch(counted, f"{root}/counted", batch_id)
+            late = F.coalesce(F.col("window_end") <= F.lit(closed).cast("long"), F.lit(False))
+            counted = pairs.where(~late).select("url", "window_start", "window_end").repartition(clicks // _CLICKS_PER_TASK + 1, "url", "window_start")
+            write_batch(counted.groupBy("url", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count")), f"{root}/counted", batch_id)
             write_batch(pairs.where(late).select(*DROPPED.names), f"{root}/dropped", batch_id)
-            latest = F.greatest(F.max("time"), F.lit(marks.get(batch_id - 1)).cast("long"))
-            write_batch(batch.agg(latest.alias("latest")), f"{root}/marks", batch_id)
+            latest = max((t for t in (before, newest) if t is not None), default=None)
+            mark = spark.range(0, 1, 1, 1).select(F.lit(latest).cast("long").alias("latest"), F.lit(before).cast("long").alias("before"))
+            write_batch(mark, f"{root}/marks", batch_id)
         finally:
             batch.unpersist()
     return judge
