@@ -8,7 +8,7 @@ from streamtally.plans import jobs
 from streamtally.sources.files import stream_text_folder
 from streamtally.sources.tables import stream_table
 from streamtally.streaming import jobs as J
-from streamtally.streaming.late import judge_clicks, read_counted_windows, read_late_clicks
+from streamtally.streaming.late import judge_clicks, late_click_judge, read_counted_windows, read_late_clicks
 from streamtally.streaming.runner import run_available
 from streamtally.streaming.tables import changed_rows, complete_batches, parquet_append, read_batches, read_changed, read_newest, write_batch, write_run
 from streamtally.plans.streams import _counts_schema
@@ -55,6 +55,24 @@ def test_late_clicks_are_dropped_alike_with_and_without_stops(spark, workdir, st
     assert dropped == [("late", 0), ("old", -5000), ("old", 0)]
 
 
+def test_judging_late_clicks_costs_few_jobs_and_survives_batches_without_clicks(spark, workdir):
+    batches = [LATE_BATCHES[0], [], *LATE_BATCHES[2:]]
+    found = []
+    for stops in (False, True):
+        root = os.path.join(workdir, f"stops-{stops}")
+        judge = late_click_judge(root)
+        spark.sparkContext.setJobGroup(root, "late clicks")
+        for k, rows in enumerate(batches):
+            judge = late_click_judge(root) if stops else judge
+            judge(spark.createDataFrame(rows, CLICK_SCHEMA), k)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(root)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert stops or len(jobs) <= 3 * len(batches)
+        found.append([sorted(map(tuple, read(spark, root).collect())) for read in (read_counted_windows, read_late_clicks)])
+    assert found[0] == found[1]
+    assert sorted((row[1], row[4]) for row in found[0][1]) == [("late", 0), ("old", -5000), ("old", 0)]
+
+
 def test_out_of_order_requests_count_alike_in_one_or_many_batches(spark, workdir):
     # Log lines made up for the test; second 11 arrives after second 13 while its window is open.
     lines = [(f"2024-03-01 00:00:{s:02d}.000 [main] INFO  a.B - get url -> /x",) for s in (12, 13, 11, 40, 59)]
