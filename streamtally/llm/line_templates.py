@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.tables import sent_if_small
 from streamtally.workspace import stored
 
 LEADING_TOKENS = 3
@@ -42,22 +43,21 @@ def _branch(line: Column) -> Column:
     return F.when(tokens >= TOKENS_PER_SLOT, F.xxhash64(tokens, F.substring_index(line, " ", LEADING_TOKENS)))
 
 
-def similar_lines(leaves: DataFrame, docs: DataFrame, least_documents: int) -> DataFrame:
+def similar_lines(leaves: DataFrame, lines: DataFrame, least_documents: int) -> DataFrame:
     """`leaf, near`: the lines that differ from a template of their branch in one token of ten at most.
 
-    `leaves` has the place (id, row, place) of each line with its `leaf` and `branch`, `docs` the texts
-    (id, row, text). Branches with too few lines for a template are left out. The others' lines are cut
-    into one piece more than tokens may differ, so that lines within the bound share a piece. The first
-    leaf of those that share one is the template, with which the others are compared token by token.
+    `leaves` has the `leaf` and `branch` of every line, `lines` the `line` itself. Branches with too few
+    lines for a template are left out before any text is shuffled, and of equal leaves one line is kept.
+    The lines are cut into one piece more than tokens may differ, so that lines within the bound share a
+    piece. The first leaf of those that share one is the template, with which the others are compared
+    token by token.
     """
-    found = leaves.where("branch is not null").groupBy("branch", "leaf").agg(
-        F.count("*").alias("lines"), *[F.first(name).alias(name) for name in ("id", "row", "place")]
-    )
-    found = stored(found, "line_templates")
-    busy = found.groupBy("branch").agg(F.sum("lines").alias("lines"), F.count("*").alias("leaves")).where((F.col("lines") >= least_documents) & (F.col("leaves") > 1))
-    places = stored(found.drop("lines").join(stored(busy.select("branch"), "line_templates"), "branch"), "line_templates")
-    lines = docs.join(places, ["id", "row"]).groupBy("branch", "leaf").agg(F.first(F.get(F.split("text", "\n"), F.col("place"))).alias("line"))
-    lines = stored(lines.select("branch", "leaf", F.split(_opened(F.col("line")), " ").alias("tokens")), "line_templates")
+    busy = leaves.where("branch is not null").groupBy("branch").agg(F.count("*").alias("lines"), (F.min("leaf") < F.max("leaf")).alias("differ"))
+    busy = stored(busy.where((F.col("lines") >= least_documents) & F.col("differ")).select("branch"), "line_templates")
+    lines = lines.select("line", _branch(F.col("line")).alias("branch")).join(sent_if_small(busy), "branch")
+    lines = lines.select("branch", template(F.col("line")).alias("leaf"), _opened(F.col("line")).alias("line"))
+    lines = lines.groupBy("branch", "leaf").agg(F.first("line").alias("line"))
+    lines = stored(lines.select("branch", "leaf", F.split("line", " ").alias("tokens")), "line_templates")
 
     slots = F.floor(F.size("tokens") / TOKENS_PER_SLOT).cast("int")
     length = F.ceil(F.size("tokens") / (slots + 1)).cast("int")
@@ -112,7 +112,7 @@ def drop_recurring_lines(
     lines = lines.where(F.octet_length(F.rtrim("line")) >= LEAST_BYTES)
     leaves = lines.select("id", "row", "place", (token_count(F.col("line")) >= LONG_PASSAGE).alias("long"), template(F.col("line")).alias("leaf"), _branch(F.col("line")).alias("branch"))
     leaves = stored(leaves, "line_templates")
-    near = stored(similar_lines(leaves, rows, least_documents), "line_templates")
+    near = stored(similar_lines(leaves, lines, least_documents), "line_templates")
     near = leaves.join(near, "leaf").select("id", "row", "place", F.lit(False).alias("long"), F.xxhash64("near").alias("leaf"))
     leaves = leaves.drop("branch").unionByName(near)
     held = leaves.groupBy("leaf", "id").agg(F.max("long").alias("long")).groupBy("leaf")
