@@ -19,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.shingles import SLICE_BYTES, run_hashes, runs, slices
+from streamtally.llm.shingles import run_hashes, runs, slices
 from streamtally.llm.tables import sent_if_small
 from streamtally.workspace import stored
 
 BEST = 20
 BLOCK = 128  # documents unpacked at once
 SHARD_BYTES = 32_000_000  # of text, about; a longer document makes a shard of its own
+TERMS_AT_ONCE = 500_000  # occurrences of a shard's terms sorted at once, about, which bounds a task's memory
+HASHED_BYTES = 500_000  # text hashed at once; a longer document is hashed by itself
 QUERIES_AT_ONCE = 64
 
 # Letters and digits of ASCII, and all bytes of other characters.
@@ -67,12 +69,23 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def _shard(terms: np.ndarray, lengths: np.ndarray, ids: pa.Array, documents: int, occurrences: int) -> Iterator[dict]:
-    """The columns of a shard's lists, from its documents' terms in reading order."""
+    """The columns of a shard's lists, from its documents' terms in reading order, one range of terms after another."""
     order = pc.sort_indices(ids).to_numpy().astype(np.int64)  # documents are numbered by id, so that equal scores rank by number
-    number = np.empty(len(order), np.int64)
+    number = np.empty(len(order), np.int32)
     number[order] = np.arange(len(order))
     owner = np.repeat(number, lengths)
-    if (np.diff(order) < 0).any():
+    slowing = 75 + 25 * lengths[order].astype(np.int64) * documents // max(1, occurrences)
+    ranges = -(-len(terms) // TERMS_AT_ONCE)
+    for k in range(ranges):
+        chosen = (terms >= np.uint64(k * 2**64 // ranges)) & (terms <= np.uint64((k + 1) * 2**64 // ranges - 1))
+        if chosen.any():
+            yield _term_lists(terms[chosen], owner[chosen], slowing)
+    yield {"ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids.take(pa.array(order)))}
+
+
+def _term_lists(terms: np.ndarray, owner: np.ndarray, slowing: np.ndarray) -> dict:
+    """The columns of the lists of `terms`, where `owner` is the number of each occurrence's document."""
+    if (np.diff(owner) < 0).any():
         moved = np.argsort(owner, kind="stable")
         terms, owner = terms[moved], owner[moved]
     moved = np.argsort(terms, kind="stable")
@@ -81,10 +94,9 @@ def _shard(terms: np.ndarray, lengths: np.ndarray, ids: pa.Array, documents: int
     new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
     at = np.flatnonzero(new)
     often, terms, owner = np.diff(np.append(at, len(new))), terms[at], owner[at]
-    slowing = 75 + 25 * lengths[order].astype(np.int64) * documents // max(1, occurrences)
     worth = 1_000_000_000 * often // (1000 * often + 12 * slowing[owner])
 
-    first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])[: len(terms)])
+    first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]]))
     sizes = np.diff(np.append(first, len(terms)))
     blocks = -(-sizes // BLOCK)
     start = np.flatnonzero((np.arange(len(terms)) - np.repeat(first, sizes)) % BLOCK == 0)
@@ -93,17 +105,15 @@ def _shard(terms: np.ndarray, lengths: np.ndarray, ids: pa.Array, documents: int
     data, where = _packed(np.column_stack([gaps, worth]).ravel())
     begin, end = where[2 * start], where[2 * np.append(start[1:], len(terms))]
     offsets = pa.array(where[2 * np.append(first, len(terms))].astype(np.int32))
-    if len(terms):
-        yield {
-            "term": pa.array(terms[first].view(np.int64)),
-            "found": pa.array(sizes),
-            "top": pa.array(np.maximum.reduceat(worth, first)),
-            "lasts": _lists(owner[np.append(start[1:], len(terms)) - 1], blocks),
-            "tops": _lists(np.maximum.reduceat(worth, start), blocks),
-            "ends": _lists(end - np.repeat(begin[np.cumsum(blocks) - blocks], blocks), blocks),
-            "data": pa.Array.from_buffers(pa.binary(), len(first), [None, offsets.buffers()[1], pa.py_buffer(data)]),
-        }
-    yield {"ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids.take(pa.array(order)))}
+    return {
+        "term": pa.array(terms[first].view(np.int64)),
+        "found": pa.array(sizes),
+        "top": pa.array(np.maximum.reduceat(worth, first)),
+        "lasts": _lists(owner[np.append(start[1:], len(terms)) - 1], blocks),
+        "tops": _lists(np.maximum.reduceat(worth, start), blocks),
+        "ends": _lists(end - np.repeat(begin[np.cumsum(blocks) - blocks], blocks), blocks),
+        "data": pa.Array.from_buffers(pa.binary(), len(first), [None, offsets.buffers()[1], pa.py_buffer(data)]),
+    }
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shard_bytes: int = SHARD_BYTES) -> Index:
@@ -131,6 +141,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
         def finished() -> Iterator[pa.RecordBatch]:
             terms, lengths, ids = (np.concatenate([p[k] for p in parts]) if k < 2 else pa.concat_arrays([p[k] for p in parts]) for k in range(3))
+            parts.clear()
             for columns in _shard(terms, lengths, ids, documents, occurrences):
                 rows = len(next(iter(columns.values())))
                 columns["shard"] = pa.array([shard] * rows)
@@ -140,13 +151,14 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             whole = {"shard": pa.int64(), "term": pa.int64(), "found": pa.int64(), "top": pa.int64()}
             lists = {name: pa.list_(pa.int32()) for name in ("lasts", "tops", "ends")}
             types = pa.schema({**whole, **lists, "data": pa.binary(), "ids": pa.list_(batch["id"].type)})
-            for first, data, bounds in slices(batch["text"], min(shard_bytes, SLICE_BYTES)):
+            for first, data, bounds in slices(batch["text"], min(shard_bytes, HASHED_BYTES)):
                 start, end, ends = runs(data, bounds, _TERM)
-                parts.append((run_hashes(data, start, end), np.diff(ends), batch["id"].slice(first, len(bounds) - 1)))
+                ids = batch["id"].take(pa.array(np.arange(first, first + len(bounds) - 1)))  # a slice would keep the batch's texts in memory
+                parts.append((run_hashes(data, start, end), np.diff(ends), ids))
                 held += len(data)
                 if held >= shard_bytes:
                     yield from finished()
-                    shard, held, parts = shard + 1, 0, []
+                    shard, held = shard + 1, 0
         if parts:
             yield from finished()
 

@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamtally.llm import search as S
@@ -67,6 +69,38 @@ def test_without_documents_or_queries(spark):
     assert S.search(S.build_index(docs.limit(0)), queries).count() == 0
 
 
+def _made_shard(terms, documents):
+    rng = np.random.default_rng(11)
+    words = rng.integers(0, 2**64, 100_000, dtype=np.uint64)
+    lengths = np.full(documents, terms // documents)
+    ids = pa.array(rng.permutation(documents))
+    return words[rng.zipf(1.3, lengths.sum()) % len(words)], lengths, ids, documents, terms
+
+
+def test_lists_do_not_depend_on_how_many_terms_are_sorted_at_once(monkeypatch):
+    def lists():
+        *parts, ids = S._shard(*_made_shard(50_000, 500))
+        rows = [row for part in parts for row in zip(*(part[name].to_pylist() for name in part))]
+        return len(parts), sorted(rows), ids["ids"].to_pylist()
+
+    parts, *whole = lists()
+    monkeypatch.setattr(S, "TERMS_AT_ONCE", 3_000)
+    more_parts, *ranges = lists()
+    assert parts == 1 and more_parts > 10
+    assert ranges == whole
+
+
+def test_a_shard_is_indexed_in_little_memory():
+    made = _made_shard(5_000_000, 5_000)
+    tracemalloc.start()
+    try:
+        for _ in S._shard(*made):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 3 * made[0].nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_numbers_come_back():
     values = np.array([0, 1, 127, 128, 16383, 16384, 10**6, 2**28, 2**31 - 1])
     data, at = S._packed(values)
