also_viewed: drop pairs seen by one visitor before counting

Symptom: most of the time goes into counting pairs of products, nearly all of which one visitor saw and which are then thrown away.
Evidence: over 0.04 GB the stage that counts pairs took 72 of the job's task seconds (69 s JVM CPU) and 795 MB in its largest task; 38.6 of 41 million pairs were distinct, 1.7 million had two visitors or more.
Fix: sort each product's partners side by side, so that single pairs are seen and dropped before the hash aggregation. Products with over 1,000 visitors are counted as before, so no row grows with a popular product.
Effect: at 1 GB of input CPU 2436 -> 1788 s, shuffle 3.28 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 900 -> 806 MB; at 6 GB of input CPU 14260 -> 9507 s, shuffle 22.21 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.92 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 1845 -> 1853 MB; with hot keys, at 1 GB of input CPU 1456 -> 1163 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -18,21 +18,23 @@ from streamtally.operators.running import running_count
 from streamtally.workspace import shuffle_partitions, stored
 
 MOST_PAIRED = 2_000
+MOST_LISTED = 1_000
 _PAIRS_PER_TASK = 5_000_000
 
 
-def top_partners(views: DataFrame, n: int = 5, most_paired: int = MOST_PAIRED) -> DataFrame:
+def top_partners(views: DataFrame, n: int = 5, most_paired: int = MOST_PAIRED, most_listed: int = MOST_LISTED) -> DataFrame:
     """``item, rank, partner, common``: the ``n`` items with most users in common with each item of
     ``views`` (user, item), at least two; ties go to the partner with fewer users, then by its text.
 
     Users with more than ``most_paired`` items count as busy. An item's busy users have to fit in a row,
-    so raise the bound with the data if they are more than a few thousand.
+    so raise the bound with the data if they are more than a few thousand. What the users of an item with
+    up to ``most_listed`` of them saw besides is sorted in one row.
     """
     tasks = shuffle_partitions(views.sparkSession)
     views = stored(views.select("user", "item").distinct(), "partners")
     users_of = views.groupBy("item").agg(F.count("*").alias("users")).where("users > 1").withColumn("all", F.lit(0))
     places = running_count(users_of, "all", [F.col("users"), F.col("item")], tasks, "place")
-    places = stored(places.select("item", F.col("place").cast("int").alias("place")), "partners")
+    places = stored(places.select("item", "users", F.col("place").cast("int").alias("place")), "partners")
     views = stored(views.join(places, "item").select("user", F.col("place").alias("item")), "partners")
     items_of = stored(views.groupBy("user").agg(F.count("*").alias("items")).where("items > 1"), "partners")
 
@@ -41,12 +43,22 @@ def top_partners(views: DataFrame, n: int = 5, most_paired: int = MOST_PAIRED) -
     lists = views.join(few, "user", "left_semi").groupBy("user").agg(F.sort_array(F.collect_list("item")).alias("items"))
     starts = lists.select("items", F.posexplode("items").alias("at", "a")).where("at + 1 < size(items)")
     starts = starts.select("a", F.expr("slice(items, at + 2, size(items))").alias("others")).repartition(max(tasks, int(pairs / _PAIRS_PER_TASK)), "a")
-    pairs = starts.select("a", F.explode("others").alias("b")).groupBy("a", "b").agg(F.count("*").alias("paired"))
 
     # The busy users of each item, those with fewest items first.
     busy = views.join(items_of.where(F.col("items") > most_paired), "user")
     busy = busy.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("items", "user"))).alias("busy"))
     busy = stored(busy.select("item", F.col("busy.user").alias("busy")), "partners")
+
+    # Most pairs have one user in common. In an item's sorted partners they stand alone and go before pairs are
+    # counted, unless busy users may add to them. The many lists of a popular item stay apart and are counted in full.
+    popular = places.where(F.col("users") > most_listed).agg(F.min("place")).first()[0]
+    apart = F.when(F.col("a") >= F.lit(popular), F.monotonically_increasing_id())
+    partners = starts.groupBy("a", apart.alias("apart")).agg(F.sort_array(F.flatten(F.collect_list("others"))).alias("others"))
+    partners = partners.join(busy.select(F.col("item").alias("a"), F.lit(True).alias("has_busy")), "a", "left")
+    pairs = partners.select("*", F.posexplode("others").alias("at", "b")).where(
+        "has_busy or apart is not null or b = get(others, at - 1) or b = get(others, at + 1)"
+    )
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("paired"))
     shared = F.coalesce(F.size(F.array_intersect("busy_a", "busy_b")), F.lit(0))
     pairs = (
         pairs.join(busy.select(F.col("item").alias("a"), F.col("busy").alias("busy_a")), "a", "left")
